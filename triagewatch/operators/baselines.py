@@ -33,9 +33,11 @@ def global_max_closure(clean: DataFrame) -> DataFrame:
     return clean.agg(F.max("closure_ts").alias("_max_closure"))
 
 
-def with_global_max(clean: DataFrame) -> DataFrame:
+def with_global_max(clean: DataFrame, global_max: DataFrame | None = None) -> DataFrame:
+    """Attach M (``_max_closure``); ``global_max`` supplies it when ``clean`` is only part of the log."""
+    m = global_max if global_max is not None else global_max_closure(clean)
     # A one-row side: the broadcast is bounded by construction.
-    return clean.crossJoin(F.broadcast(global_max_closure(clean)))
+    return clean.crossJoin(F.broadcast(m))
 
 
 def shift_split(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFrame:
@@ -48,9 +50,9 @@ def shift_split(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFra
     ).drop("_max_closure")
 
 
-def _fallback_aggregates(clean: DataFrame) -> DataFrame:
+def _fallback_aggregates(clean: DataFrame, global_max: DataFrame | None = None) -> DataFrame:
     """Per analyst: counts needed by the escalation and closure-rate fallbacks."""
-    x = with_global_max(clean)
+    x = with_global_max(clean, global_max)
     cutoff = F.unix_micros("_max_closure") - F.lit(S.FALLBACK_CUTOFF_HOURS * MICROS_PER_HOUR)
     older = F.unix_micros("closure_ts") < cutoff
     esc = F.col("escalation_flag")
@@ -72,13 +74,13 @@ def _hourly(n, first, last):
     return n / F.greatest(F.lit(1.0), F.lit(24.0) * _whole_days(first, last))
 
 
-def rate_fallbacks(clean: DataFrame, profiles: DataFrame) -> DataFrame:
+def rate_fallbacks(clean: DataFrame, profiles: DataFrame, global_max: DataFrame | None = None) -> DataFrame:
     """Per analyst of the log: escalation and closure-rate baselines with their sources.
 
     ``profiles`` holds one row per analyst with baseline_escalation_rate and
     baseline_hourly_closures (null fields fall through to the log).
     """
-    agg = _fallback_aggregates(clean)
+    agg = _fallback_aggregates(clean, global_max)
     prof = profiles.select(
         "analyst_id",
         F.col("baseline_escalation_rate").alias("_p_esc"),

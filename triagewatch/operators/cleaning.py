@@ -47,9 +47,18 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_log(raw: DataFrame) -> DataFrame:
-    """Validated, de-duplicated and corrected log (the input of every signal)."""
-    valid = valid_rows(raw)
+VERSION_COLUMNS = ["alert_id", "analyst_id", "triage_ts", "closure_ts", "siem_provider", "closure_type",
+                   "severity_assigned", "severity_verified", "enrichment_actions", "escalation_flag",
+                   "ai_accepted", "context_switch_count", "mitre_tactic", "notes", "ingested_at",
+                   "closure_timestamp"]
+
+
+def latest_versions(valid: DataFrame) -> DataFrame:
+    """One row per (alert_id, analyst_id, triage_ts): the winning version, raw notes and time text kept.
+
+    The result can be merged again with newer versions (streaming upserts): the
+    pick is a max over an ordered struct, so merging is associative and idempotent.
+    """
     pick = F.max(
         F.struct(
             F.col("ingested_at").alias("k_ingested_at"),
@@ -75,11 +84,22 @@ def clean_log(raw: DataFrame) -> DataFrame:
         F.col("w.k_ai_accepted").alias("ai_accepted"),
         F.col("w.k_context_switch_count").alias("context_switch_count"),
         F.col("w.k_mitre_tactic").alias("mitre_tactic"),
-        F.coalesce(F.col("w.k_notes"), F.lit("")).alias("notes"),
+        F.col("w.k_notes").alias("notes"),
         F.col("w.k_ingested_at").alias("ingested_at"),
+        F.col("w.k_closure_text").alias("closure_timestamp"),
     )
 
 
+def to_clean(versions: DataFrame) -> DataFrame:
+    """Clean-log columns from winning versions (null notes become '')."""
+    return versions.withColumn("notes", F.coalesce(F.col("notes"), F.lit(""))).select(*CLEAN_COLUMNS)
+
+
+def clean_log(raw: DataFrame) -> DataFrame:
+    """Validated, de-duplicated and corrected log (the input of every signal)."""
+    return to_clean(latest_versions(valid_rows(raw)))
+
+
 def fill_notes(clean: DataFrame) -> DataFrame:
     """Notes as loaded (null -> '') with a blank flag (empty or only white space)."""
     return clean.select(

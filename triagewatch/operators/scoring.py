@@ -33,10 +33,14 @@ PROFILE_SCORE_FIELDS = [
 
 
 def signal_table(clean: DataFrame, rate_profiles: DataFrame, window_minutes: float = S.WINDOW_MINUTES,
-                 block_minutes: float | None = None) -> DataFrame:
-    """Clean log + all rolling signals.  ``rate_profiles`` supplies the baseline rates."""
+                 block_minutes: float | None = None, global_max: DataFrame | None = None) -> DataFrame:
+    """Clean log + all rolling signals.  ``rate_profiles`` supplies the baseline rates.
+
+    ``global_max`` (one row, ``_max_closure``) is needed when ``clean`` holds only
+    some analysts of the log, as in incremental streaming updates.
+    """
     sums = SG.window_sums(clean, window_minutes, block_minutes)
-    rates = BL.rate_fallbacks(clean, rate_profiles).select("analyst_id", "esc_rate", "closure_rate")
+    rates = BL.rate_fallbacks(clean, rate_profiles, global_max).select("analyst_id", "esc_rate", "closure_rate")
     x = sums.join(rates, "analyst_id", "left")
     x = x.withColumns(SG.arrival_signals(x)).withColumns(SG.peer_signals()).withColumns(SG.rate_signals())
     x = SG.contextual_entropy(clean, x, window_minutes)
