@@ -55,3 +55,14 @@ def iso_utc_text(ts: Column) -> Column:
 
 def minus_hours(ts: Column, hours: float) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) - F.lit(int(hours * MICROS_PER_HOUR)))
+
+
+# The same parse in SQL (DuckDB dialect), for reference statements of the reports.
+ISO_INSTANT_SQL_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
+
+
+def parse_instant_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{ISO_INSTANT_SQL_PATTERN}') "
+        f"THEN make_timestamp(epoch_us(TRY_CAST({col} AS TIMESTAMPTZ))) END"
+    )

@@ -146,11 +146,7 @@ def ingest_exports(spark, base_dir):
 # ---- preparation and signals ----------------------------------------------
 
 def prepare_log(spark, base_dir):
-    from triagewatch.operators import frames
-
-    x = frames.with_previous(clean(spark, base_dir).select(*S.ROW_COLUMNS), ["closure_ts"])
-    gap = (F.unix_micros("closure_ts") - F.unix_micros("prev1_closure_ts")) / 1e6
-    return x.select(*S.ROW_COLUMNS, "seq", gap.alias("prev_gap_seconds"))
+    return SG.prepare_log(clean(spark, base_dir))
 
 
 def triage_duration(spark, base_dir):

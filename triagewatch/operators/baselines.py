@@ -184,3 +184,121 @@ def unmatched_analysts(clean: DataFrame, current: DataFrame) -> DataFrame:
     return per.join(current.select("analyst_id"), "analyst_id", "left_anti").select(
         "analyst_id", F.col("rows").cast("long"), "first_closure", "last_closure"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+def _clean_cte() -> str:
+    from triagewatch.operators.cleaning import CLEAN_ALERT_LOG_SQL
+
+    return f"clean AS ({CLEAN_ALERT_LOG_SQL})"
+
+
+CURRENT_PROFILE_CTE = """profile AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY analyst_id ORDER BY calibrated_at DESC) AS rn
+    FROM analyst_baselines) b WHERE rn = 1)"""
+
+CURRENT_BASELINES_SQL = f"""
+WITH {CURRENT_PROFILE_CTE},
+versions AS (SELECT analyst_id, count(DISTINCT calibrated_at) AS versions FROM analyst_baselines GROUP BY analyst_id)
+SELECT p.analyst_id, make_timestamp(epoch_us(p.calibrated_at)) AS calibrated_at, v.versions::BIGINT AS versions,
+       {", ".join("p." + f for f in S.BASELINE_FIELDS)}
+FROM profile p JOIN versions v USING (analyst_id)
+"""
+
+
+def rates_cte() -> str:
+    """CTEs clean, profile and rates (esc_rate, esc_source, closure_rate, closure_source per analyst)."""
+    return f"""{_clean_cte()},
+{CURRENT_PROFILE_CTE},
+gmax AS (SELECT max(closure_ts) AS mx FROM clean),
+fb AS (
+  SELECT analyst_id, count(*) AS n_all, count(*) FILTER (WHERE escalation_flag) AS esc_all,
+         count(*) FILTER (WHERE closure_ts < mx - INTERVAL 1 DAY) AS n_old,
+         count(*) FILTER (WHERE escalation_flag AND closure_ts < mx - INTERVAL 1 DAY) AS esc_old,
+         min(closure_ts) FILTER (WHERE closure_ts < mx - INTERVAL 1 DAY) AS first_old,
+         max(closure_ts) FILTER (WHERE closure_ts < mx - INTERVAL 1 DAY) AS last_old
+  FROM clean, gmax GROUP BY analyst_id),
+rates AS (
+  SELECT fb.analyst_id,
+         CASE WHEN p.baseline_escalation_rate IS NOT NULL THEN p.baseline_escalation_rate
+              WHEN n_old > 0 THEN esc_old / n_old ELSE esc_all / n_all END AS esc_rate,
+         CASE WHEN p.baseline_escalation_rate IS NOT NULL THEN 'profile'
+              WHEN n_old > 0 THEN 'history' ELSE 'all' END AS esc_source,
+         CASE WHEN p.baseline_hourly_closures IS NOT NULL THEN p.baseline_hourly_closures
+              WHEN n_old > 0 THEN n_old / greatest(1.0, 24.0 * floor((epoch_us(last_old) - epoch_us(first_old)) / 86400000000.0))
+              ELSE 15.0 END AS closure_rate,
+         CASE WHEN p.baseline_hourly_closures IS NOT NULL THEN 'profile'
+              WHEN n_old > 0 THEN 'history' ELSE 'default' END AS closure_source
+  FROM fb LEFT JOIN profile p USING (analyst_id))"""
+
+
+ESCALATION_RATE_FALLBACK_SQL = f"WITH {rates_cte()} SELECT analyst_id, esc_rate AS rate, esc_source AS source FROM rates"
+CLOSURE_RATE_FALLBACK_SQL = f"WITH {rates_cte()} SELECT analyst_id, closure_rate AS rate, closure_source AS source FROM rates"
+
+SHIFT_SPLIT_SQL = f"""
+WITH {_clean_cte()}, gmax AS (SELECT max(closure_ts) AS mx FROM clean)
+SELECT alert_id, analyst_id, triage_ts, closure_ts,
+       CASE WHEN closure_ts >= mx - INTERVAL 8 HOUR THEN 'active' ELSE 'history' END AS part,
+       mx - INTERVAL 8 HOUR AS shift_start
+FROM clean, gmax
+"""
+
+BASELINE_WITH_DEFAULTS_SQL = f"""
+WITH {_clean_cte()}, {CURRENT_PROFILE_CTE}
+SELECT a.analyst_id, p.analyst_id IS NULL AS is_default,
+       CASE WHEN p.analyst_id IS NULL THEN 180.0 ELSE p.mean_triage_interval END AS mean_triage_interval,
+       CASE WHEN p.analyst_id IS NULL THEN 60.0 ELSE p.std_triage_interval END AS std_triage_interval,
+       CASE WHEN p.analyst_id IS NULL THEN 6.0 ELSE p.mean_enrichment_depth END AS mean_enrichment_depth,
+       CASE WHEN p.analyst_id IS NULL THEN 1.0 ELSE p.std_enrichment_depth END AS std_enrichment_depth,
+       CASE WHEN p.analyst_id IS NULL THEN 0.05 ELSE p.mean_uninvestigated_closures END AS mean_uninvestigated_closures,
+       CASE WHEN p.analyst_id IS NULL THEN 0.02 ELSE p.std_uninvestigated_closures END AS std_uninvestigated_closures
+FROM (SELECT DISTINCT analyst_id FROM clean) a LEFT JOIN profile p USING (analyst_id)
+"""
+
+AFI_UNMATCHED_SQL = f"""
+WITH {_clean_cte()}
+SELECT analyst_id, count(*)::BIGINT AS rows, min(closure_ts) AS first_closure, max(closure_ts) AS last_closure
+FROM clean WHERE analyst_id NOT IN (SELECT analyst_id FROM analyst_baselines)
+GROUP BY analyst_id
+"""
+
+
+def baseline_profiles_sql() -> str:
+    """Profiles calibrated from history, with the signals recomputed on history rows only."""
+    from triagewatch.operators.cleaning import CLEAN_ALERT_LOG_SQL
+
+    return f"""
+WITH full_clean AS ({CLEAN_ALERT_LOG_SQL}),
+gmax AS (SELECT max(closure_ts) AS mx FROM full_clean),
+hist AS (
+  SELECT c.* FROM full_clean c, gmax
+  WHERE c.closure_ts < mx - INTERVAL 8 HOUR
+     OR NOT EXISTS (SELECT 1 FROM full_clean, gmax g2 WHERE closure_ts < g2.mx - INTERVAL 8 HOUR)),
+sig AS (
+  SELECT r.analyst_id, r.alert_id, r.triage_ts, any_value(r.closure_ts) AS closure_ts,
+         any_value(r.escalation_flag) AS escalation_flag,
+         avg((epoch_us(q.closure_ts) - epoch_us(q.triage_ts)) / 1e6) AS triage_interval,
+         avg(q.enrichment_actions) AS enrichment_depth,
+         count(*) FILTER (WHERE q.closure_type = 'dismissed' AND q.enrichment_actions = 0
+                          AND regexp_full_match(q.notes, '[\\s\\p{{Z}}\\x{{85}}\\x{{0B}}]*')) AS uninvestigated_closures
+  FROM hist r JOIN hist q ON q.analyst_id = r.analyst_id
+   AND epoch_us(q.closure_ts) > epoch_us(r.closure_ts) - 3600000000
+   AND (q.closure_ts < r.closure_ts OR (q.closure_ts = r.closure_ts AND (q.triage_ts < r.triage_ts
+        OR (q.triage_ts = r.triage_ts AND q.alert_id <= r.alert_id))))
+  GROUP BY r.analyst_id, r.alert_id, r.triage_ts)
+SELECT analyst_id,
+       avg(triage_interval) AS mean_triage_interval,
+       greatest(0.0001, coalesce(stddev_samp(triage_interval), 0)) AS std_triage_interval,
+       avg(uninvestigated_closures) AS mean_uninvestigated_closures,
+       greatest(0.0001, coalesce(stddev_samp(uninvestigated_closures), 0)) AS std_uninvestigated_closures,
+       avg(enrichment_depth) AS mean_enrichment_depth,
+       greatest(0.0001, coalesce(stddev_samp(enrichment_depth), 0)) AS std_enrichment_depth,
+       avg(CASE WHEN escalation_flag THEN 1.0 ELSE 0.0 END) AS baseline_escalation_rate,
+       count(*) / greatest(1.0, 24.0 * floor((epoch_us(max(closure_ts)) - epoch_us(min(closure_ts))) / 86400000000.0))
+         AS baseline_hourly_closures
+FROM sig GROUP BY analyst_id
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagewatch.functions.timefmt import parse_instant
+from triagewatch.functions.timefmt import parse_instant, parse_instant_sql
 from triagewatch.operators.validation import is_valid
 
 CLEAN_COLUMNS = [
@@ -114,16 +114,6 @@ def fill_notes(clean: DataFrame) -> DataFrame:
 # Reference statement of the clean log in portable SQL (DuckDB dialect), used by
 # the tests as an independent formulation: row_number over the key instead of the
 # ordered-struct aggregate.
-ISO_INSTANT_SQL_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
-
-
-def parse_instant_sql(col: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match({col}, '{ISO_INSTANT_SQL_PATTERN}') "
-        f"THEN make_timestamp(epoch_us(TRY_CAST({col} AS TIMESTAMPTZ))) END"
-    )
-
-
 VALID_ROW_SQL = """
 alert_id IS NOT NULL AND analyst_id IS NOT NULL AND triage_ts IS NOT NULL AND closure_ts IS NOT NULL
 AND closure_type IN ('dismissed', 'investigated', 'escalated')

@@ -221,3 +221,19 @@ def report_start(max_ts, min_ts, mode: str):
     if mode == "all":
         return min_ts
     raise ValueError(f"unknown report window mode {mode!r}")
+
+
+def baseline_histogram_sql() -> str:
+    """Reference SQL (DuckDB) of the history histogram."""
+    from triagewatch.operators.cleaning import CLEAN_ALERT_LOG_SQL
+
+    return f"""
+WITH clean AS ({CLEAN_ALERT_LOG_SQL}),
+h AS (SELECT c.* FROM clean c WHERE closure_ts < (SELECT max(closure_ts) FROM clean) - INTERVAL 8 HOUR),
+counts AS (SELECT analyst_id, enrichment_actions, count(*) AS rows FROM h GROUP BY ALL)
+SELECT analyst_id, enrichment_actions, rows::BIGINT AS rows,
+       coalesce(sum(rows) OVER (PARTITION BY analyst_id ORDER BY enrichment_actions
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS cum_below,
+       rows / sum(rows) OVER (PARTITION BY analyst_id) AS share
+FROM counts
+"""

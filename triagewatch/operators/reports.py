@@ -444,3 +444,220 @@ def arrival_lateness(clean: DataFrame, block_minutes: float = 360) -> DataFrame:
         F.count_if("_ooo").alias("out_of_order"),
     ).select("analyst_id", "closure_date", F.col("rows").cast("long"), F.col("late_rows").cast("long"),
              "max_delay_seconds", F.col("out_of_order").cast("long"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the reference scored statement.
+# ---------------------------------------------------------------------------
+
+def _scored_cte() -> str:
+    from triagewatch.operators.scoring import scored_sql
+
+    return f"scored AS ({scored_sql()})"
+
+
+def _profile_cte() -> str:
+    from triagewatch.operators.baselines import CURRENT_PROFILE_CTE
+
+    return CURRENT_PROFILE_CTE
+
+
+_LAST = "row_number() OVER (PARTITION BY analyst_id ORDER BY closure_ts DESC, triage_ts DESC, alert_id DESC)"
+
+REPORT_WINDOW_SQL = f"""
+WITH {_scored_cte()}
+SELECT alert_id, analyst_id, triage_ts, closure_ts, afi_score, triage_interval, enrichment_depth FROM scored
+WHERE closure_ts >= (SELECT max(closure_ts) FROM scored) - INTERVAL 8 HOUR
+"""
+
+LATEST_PER_ANALYST_SQL = f"""
+WITH {_scored_cte()},
+last AS (SELECT * FROM (SELECT *, {_LAST} AS rn FROM scored) x WHERE rn = 1),
+nn AS (SELECT analyst_id, context_switch_count FROM (
+         SELECT *, {_LAST} AS rn FROM scored WHERE context_switch_count IS NOT NULL) y WHERE rn = 1)
+SELECT l.analyst_id, l.closure_ts, l.afi_score, l.triage_interval, l.enrichment_depth,
+       nn.context_switch_count AS last_nonnull_context_switch_count
+FROM last l LEFT JOIN nn USING (analyst_id)
+"""
+
+DISTINCT_ANALYSTS_SQL = f"""
+WITH {_scored_cte()}
+SELECT row_number() OVER (ORDER BY analyst_id)::INTEGER AS position, analyst_id, count(*)::BIGINT AS rows
+FROM scored GROUP BY analyst_id
+"""
+
+SPEED_QUALITY_SQL = f"""
+WITH {_scored_cte()},
+last AS (SELECT analyst_id, afi_score FROM (SELECT *, {_LAST} AS rn FROM scored) x WHERE rn = 1),
+m AS (SELECT analyst_id, avg(triage_interval) AS mean_triage, avg(enrichment_depth) AS mean_enrichment
+      FROM scored GROUP BY analyst_id)
+SELECT m.analyst_id,
+       row_number() OVER (ORDER BY mean_enrichment DESC, mean_triage ASC, m.analyst_id)::INTEGER AS position,
+       mean_triage, mean_enrichment, l.afi_score AS last_afi,
+       CASE WHEN l.afi_score > 70 THEN 'red' WHEN l.afi_score > 50 THEN 'amber' ELSE 'green' END AS colour,
+       (CASE WHEN mean_triage < 180 THEN 'fast' ELSE 'slow' END) || '_' ||
+       (CASE WHEN mean_enrichment >= 3.0 THEN 'high' ELSE 'low' END) AS quadrant
+FROM m JOIN last l USING (analyst_id)
+"""
+
+ANALYST_CARD_MEAN_SQL = f"""
+WITH {_scored_cte()}
+SELECT analyst_id, avg(afi_score) AS mean_afi, avg(triage_interval) AS mean_triage_interval,
+       avg(uninvestigated_closures) AS mean_uninvestigated_closures, avg(enrichment_depth) AS mean_enrichment_depth,
+       avg(escalation_deviations) AS mean_escalation_deviations, avg(hourly_closure_rate) AS mean_hourly_closure_rate
+FROM scored WHERE closure_ts >= (SELECT max(closure_ts) FROM scored) - INTERVAL 24 HOUR
+GROUP BY analyst_id
+"""
+
+ANALYST_CARD_SQL = f"""
+WITH {_scored_cte()}, {_profile_cte()},
+last AS (SELECT * FROM (SELECT *, {_LAST} AS rn FROM scored) x WHERE rn = 1),
+d AS (
+  SELECT l.analyst_id,
+         CASE WHEN coalesce(p.mean_triage_interval, 180.0) <= 0 THEN 0.0 ELSE
+           (l.triage_interval - coalesce(p.mean_triage_interval, 180.0)) / coalesce(p.mean_triage_interval, 180.0) * 100
+         END AS td,
+         CASE WHEN coalesce(p.mean_enrichment_depth, 6.0) <= 0 THEN 0.0 ELSE
+           (l.enrichment_depth - coalesce(p.mean_enrichment_depth, 6.0)) / coalesce(p.mean_enrichment_depth, 6.0) * 100
+         END AS ed,
+         l.uninvestigated_closures * 100.0 AS up
+  FROM last l LEFT JOIN profile p USING (analyst_id))
+SELECT analyst_id, td AS triage_delta_pct, ed AS enrich_delta_pct,
+       CASE WHEN td > 15 THEN 'worse' WHEN td < -5 THEN 'better' ELSE 'normal' END AS triage_flag,
+       CASE WHEN ed < -15 THEN 'worse' WHEN ed > 5 THEN 'better' ELSE 'normal' END AS enrich_flag,
+       up AS uninvestigated_pct,
+       CASE WHEN up > 20 THEN 'red' WHEN up > 10 THEN 'amber' ELSE 'normal' END AS uninvestigated_flag
+FROM d
+"""
+
+_SLICE_CTE = """slice AS (
+  SELECT s.*, least(greatest((epoch_us(s.closure_ts) - (epoch_us(m.mx) - 28800000000)) / 3600000000.0, 0.5), 8.0)
+           AS hours_into_shift
+  FROM scored s JOIN (SELECT analyst_id, max(closure_ts) AS mx FROM scored GROUP BY analyst_id) m USING (analyst_id)
+  WHERE epoch_us(s.closure_ts) >= epoch_us(m.mx) - 28800000000)"""
+
+ANALYST_SHIFT_SLICE_SQL = f"""
+WITH {_scored_cte()}, {_SLICE_CTE}
+SELECT alert_id, analyst_id, triage_ts, closure_ts, afi_score, hours_into_shift FROM slice
+"""
+
+_OFI_CTE = f"""{_SLICE_CTE},
+{_profile_cte()},
+vol AS (
+  SELECT r.alert_id, r.analyst_id, r.triage_ts, count(*) AS n FROM slice r JOIN slice q
+    ON q.analyst_id = r.analyst_id AND q.closure_ts <= r.closure_ts
+   AND epoch_us(q.closure_ts) > epoch_us(r.closure_ts) - 3600000000
+  GROUP BY r.alert_id, r.analyst_id, r.triage_ts),
+ofi AS (
+  SELECT s.alert_id, s.analyst_id, s.triage_ts, s.closure_ts, s.hours_into_shift,
+         least(100.0, s.hours_into_shift / 8 * 100) AS shift_score,
+         least(100.0, v.n / 15 * 100) AS volume_score,
+         CASE WHEN coalesce(p.mean_triage_interval, 180.0) <= 0 THEN 0.0
+              ELSE 100 * greatest(0.0, 1 - s.triage_interval / coalesce(p.mean_triage_interval, 180.0)) END
+           AS rushing_score
+  FROM slice s JOIN vol v USING (alert_id, analyst_id, triage_ts) LEFT JOIN profile p USING (analyst_id))"""
+
+OFI_SCORE_SQL = f"""
+WITH {_scored_cte()}, {_OFI_CTE}
+SELECT alert_id, analyst_id, triage_ts, closure_ts, shift_score, volume_score, rushing_score,
+       0.3 * shift_score + 0.3 * volume_score + 0.4 * rushing_score AS ofi
+FROM ofi
+"""
+
+CWI_SCORE_SQL = f"""
+WITH {_scored_cte()}, {_OFI_CTE}
+SELECT alert_id, analyst_id, triage_ts, closure_ts,
+       least(100.0, (0.3 * shift_score + 0.3 * volume_score + 0.4 * rushing_score)
+             * (1 + 0.15 / (1 + exp(-(hours_into_shift - 6) / 1.5)))) AS cwi
+FROM ofi
+"""
+
+SIGNAL_STRIP_SQL = f"""
+WITH {_scored_cte()}, {_profile_cte()},
+last AS (SELECT * FROM (SELECT *, {_LAST} AS rn FROM scored) x WHERE rn = 1),
+long AS (
+  SELECT l.analyst_id, 'triage_interval' AS signal, l.triage_interval AS value,
+         coalesce(p.mean_triage_interval, 180.0) AS baseline, coalesce(p.std_triage_interval, 60.0) AS sd
+  FROM last l LEFT JOIN profile p USING (analyst_id)
+  UNION ALL
+  SELECT l.analyst_id, 'uninvestigated_closures', l.uninvestigated_closures::DOUBLE,
+         coalesce(p.mean_uninvestigated_closures, 0.05), coalesce(p.std_uninvestigated_closures, 0.02)
+  FROM last l LEFT JOIN profile p USING (analyst_id)
+  UNION ALL
+  SELECT l.analyst_id, 'enrichment_depth', l.enrichment_depth,
+         coalesce(p.mean_enrichment_depth, 6.0), coalesce(p.std_enrichment_depth, 1.0)
+  FROM last l LEFT JOIN profile p USING (analyst_id)
+  UNION ALL SELECT analyst_id, 'escalation_deviations', escalation_deviations, 0.0, 1.0 FROM last
+  UNION ALL SELECT analyst_id, 'hourly_closure_rate', hourly_closure_rate, 1.0, 1.0 FROM last)
+SELECT analyst_id, signal, value, baseline,
+       CASE WHEN sd IS NULL OR sd <= 0 THEN 0.0 ELSE (value - baseline) / sd END AS z,
+       abs(CASE WHEN sd IS NULL OR sd <= 0 THEN 0.0 ELSE (value - baseline) / sd END) > 1.96 AS significant
+FROM long
+"""
+
+TACTIC_ENTROPY_SQL = f"""
+WITH {_scored_cte()},
+w AS (
+  SELECT s.* FROM scored s JOIN (SELECT analyst_id, max(closure_ts) AS t FROM scored GROUP BY analyst_id) m
+    USING (analyst_id)
+  WHERE epoch_us(s.closure_ts) > epoch_us(m.t) - 3600000000),
+c AS (SELECT analyst_id, mitre_tactic, count(*) AS c FROM w WHERE mitre_tactic IS NOT NULL GROUP BY ALL),
+e AS (SELECT analyst_id, -sum(c / tot * log2(c / tot)) + 0.0 AS tactic_entropy
+      FROM (SELECT *, sum(c) OVER (PARTITION BY analyst_id) AS tot FROM c) x GROUP BY analyst_id)
+SELECT analyst_id, count(*)::BIGINT AS window_rows, coalesce(any_value(e.tactic_entropy), 0.0) AS tactic_entropy
+FROM w LEFT JOIN e USING (analyst_id) GROUP BY analyst_id
+"""
+
+AFI_BAND_REPORT_SQL = f"""
+WITH {_scored_cte()}
+SELECT alert_id, analyst_id, triage_ts, closure_ts, afi_score,
+       CASE WHEN afi_score < 50 THEN 'NOMINAL' WHEN afi_score < 70 THEN 'ELEVATED'
+            WHEN afi_score < 90 THEN 'HIGH' ELSE 'CRITICAL' END AS band
+FROM scored
+"""
+
+AFI_BAND_ENGINE_SQL = f"""
+WITH {_scored_cte()}
+SELECT alert_id, analyst_id, triage_ts, closure_ts, afi_score,
+       CASE WHEN afi_score <= 49 THEN 'NOMINAL' WHEN afi_score <= 69 THEN 'ELEVATED'
+            WHEN afi_score <= 89 THEN 'HIGH' ELSE 'CRITICAL' END AS band
+FROM scored
+"""
+
+AUTONOMY_LEVEL_SQL = f"""
+WITH {_scored_cte()},
+l AS (SELECT *, CASE WHEN afi_score <= 49 THEN 0 WHEN afi_score <= 69 THEN 1 WHEN afi_score <= 89 THEN 2 ELSE 3 END
+             AS level FROM scored)
+SELECT alert_id, analyst_id, triage_ts, closure_ts, level::INTEGER AS level,
+       [{", ".join(repr(t) for t in AUTONOMY_TITLES)}][level + 1] AS title
+FROM l
+"""
+
+FOCUS_RECORD_SQL = f"""
+WITH {_scored_cte()},
+win AS (SELECT * FROM scored WHERE closure_ts >= (SELECT max(closure_ts) FROM scored) - INTERVAL 8 HOUR),
+in_win AS (SELECT * FROM (SELECT *, {_LAST} AS rn FROM win) x WHERE rn = 1),
+overall AS (SELECT * FROM (SELECT *, {_LAST} AS rn FROM scored) x WHERE rn = 1)
+SELECT o.analyst_id, coalesce(w.afi_score, o.afi_score) AS focus_afi,
+       CASE WHEN w.analyst_id IS NULL THEN o.closure_ts ELSE w.closure_ts END AS latest_closure
+FROM overall o LEFT JOIN in_win w USING (analyst_id)
+"""
+
+ARRIVAL_LATENESS_SQL = """
+WITH clean AS ({clean}),
+x AS (
+  SELECT *, (epoch_us(ingested_at) - epoch_us(closure_ts)) / 1e6 AS delay,
+         max(closure_ts) OVER (PARTITION BY analyst_id ORDER BY ingested_at
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS seen
+  FROM clean)
+SELECT analyst_id, CAST(closure_ts AS DATE) AS closure_date, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE delay > 3600)::BIGINT AS late_rows, max(delay) AS max_delay_seconds,
+       count(*) FILTER (WHERE closure_ts < seen)::BIGINT AS out_of_order
+FROM x GROUP BY ALL
+"""
+
+
+def arrival_lateness_sql() -> str:
+    from triagewatch.operators.cleaning import CLEAN_ALERT_LOG_SQL
+
+    return ARRIVAL_LATENESS_SQL.replace("{clean}", CLEAN_ALERT_LOG_SQL)

@@ -139,3 +139,111 @@ def score_table(signals: DataFrame, profiles: DataFrame, block_minutes: float |
 
 def scored_alerts(scores: DataFrame) -> DataFrame:
     return scores.select(*SCORED_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): the scored table as one statement over the
+# self-join signal statement, the current profiles and the rate fallbacks.
+# ---------------------------------------------------------------------------
+
+def _round_sql(expr: str, digits: int) -> str:
+    """Half-up rounding of the exact binary value, as Spark's round does (17 significant digits
+    identify a double exactly enough to decide the half)."""
+    return f"round(CAST(printf('%.17g', ({expr})::DOUBLE) AS DECIMAL(38, 18)), {digits})::DOUBLE"
+
+
+def scored_sql(window_minutes: float = S.WINDOW_MINUTES) -> str:
+    from triagewatch.operators.baselines import rates_cte
+    from triagewatch.operators.signals import signals_sql
+
+    def z(value, field, negate=False):
+        diff = f"(coalesce(p.mean_{field}, 0) - {value})" if negate else f"({value} - coalesce(p.mean_{field}, 0))"
+        return (f"CASE WHEN p.analyst_id IS NULL THEN NULL WHEN coalesce(p.std_{field}, 1) <= 0 THEN 0.0 "
+                f"ELSE {diff} / coalesce(p.std_{field}, 1) END")
+
+    hep = ("least(99.9, 2.0 * CASE WHEN afi_score > 50 THEN exp((afi_score - 50) / 25) ELSE 1.0 END"
+           " * CASE WHEN context_switching IS NULL THEN 1.0 ELSE 1 + 0.08 * greatest(0.0, context_switching - 3) END"
+           " * (1 + 0.8 * automation_bias_index))")
+    return f"""
+WITH {rates_cte()},
+sig AS ({signals_sql(window_minutes)}),
+zs AS (
+  SELECT s.*, p.analyst_id IS NOT NULL AS has_profile, p.mean_triage_interval AS p_mean_triage,
+         abs(s.escalation_share - r.esc_rate) AS escalation_deviations,
+         CASE WHEN r.closure_rate IS NULL OR r.closure_rate = 0 THEN 1.0
+              ELSE s.arrival_rows / r.closure_rate END AS hourly_closure_rate,
+         {z('s.triage_interval', 'triage_interval')} AS z_triage,
+         {z('s.uninvestigated_closures', 'uninvestigated_closures')} AS z_uninvestigated,
+         {z('s.enrichment_depth', 'enrichment_depth', negate=True)} AS z_enrichment
+  FROM sig s LEFT JOIN rates r USING (analyst_id) LEFT JOIN profile p USING (analyst_id)),
+sq AS (
+  SELECT *, escalation_deviations / 0.15 AS z_escalation, (hourly_closure_rate - 1.0) / 0.5 AS z_closure,
+         hour(closure_ts) BETWEEN 2 AND 6 AS night
+  FROM zs),
+sg AS (
+  SELECT *, 1 / (1 + exp(-z_triage)) AS s_triage, 1 / (1 + exp(-z_uninvestigated)) AS s_uninvestigated,
+         1 / (1 + exp(-z_enrichment)) AS s_enrichment, 1 / (1 + exp(-z_escalation)) AS s_escalation,
+         1 / (1 + exp(-z_closure)) AS s_closure
+  FROM sq),
+af AS (
+  SELECT *, CASE WHEN NOT has_profile THEN 0.0 ELSE least(greatest(100 * (0.25 * s_triage + 0.25 * s_uninvestigated
+            + 0.20 * s_enrichment + 0.15 * s_escalation + 0.15 * s_closure)
+            * CASE WHEN night THEN 1.2 ELSE 1.0 END, 0.0), 100.0) END AS afi_score
+  FROM sg),
+lg AS (
+  SELECT *, lag(afi_score, 1) OVER w AS p1, lag(afi_score, 2) OVER w AS p2
+  FROM af WINDOW w AS (PARTITION BY analyst_id ORDER BY closure_ts, triage_ts, alert_id)),
+br AS (
+  SELECT *, least(greatest(0.40 * afi_score
+            + 35.0 * CASE WHEN coalesce(p_mean_triage, 180.0) > 0
+                          THEN greatest(0.0, 1 - triage_interval / coalesce(p_mean_triage, 180.0)) ELSE 0.0 END
+            + 25.0 * uninvestigated_closures, 0.0), 100.0) AS bri
+  FROM lg)
+SELECT alert_id, analyst_id, triage_ts, closure_ts, siem_provider, closure_type, mitre_tactic,
+       triage_interval, uninvestigated_closures::BIGINT AS uninvestigated_closures, enrichment_depth,
+       escalation_deviations, hourly_closure_rate, automation_bias_index,
+       context_switching AS context_switch_count, contextual_entropy,
+       round(coalesce(CASE mitre_tactic {" ".join(f"WHEN '{k}' THEN {v}" for k, v in S.TACTIC_WEIGHTS.items())}
+                      END, 2.0) * 10.0, 2) AS mitre_workload,
+       afi_score,
+       CASE WHEN p1 IS NULL THEN 0.0 ELSE 15 * (afi_score - p1) END AS fatigue_velocity,
+       CASE WHEN p1 IS NULL THEN 0.0 WHEN p2 IS NULL THEN 15 * (afi_score - p1)
+            ELSE 15 * (afi_score - p1) - 15 * (p1 - p2) END AS fatigue_acceleration,
+       {_round_sql(hep, 2)} AS hep_score,
+       {_round_sql("bri", 1)} AS burnout_risk_index,
+       {_round_sql("bri / 100 * 15 * 445", 2)} AS financial_risk_exposure,
+       has_profile, night, z_triage, z_uninvestigated, z_enrichment, z_escalation, z_closure,
+       s_triage, s_uninvestigated, s_enrichment, s_escalation, s_closure,
+       coalesce(p1, 50.0) AS afi_lag1, coalesce(p2, 50.0) AS afi_lag2
+FROM br
+"""
+
+
+def _from_scored(columns: str) -> str:
+    return f"SELECT alert_id, analyst_id, triage_ts, closure_ts, {columns} FROM ({scored_sql()}) s"
+
+
+SCORED_ALERTS_SQL = f"SELECT {', '.join(SCORED_COLUMNS)} FROM ({scored_sql()}) s"
+ZSCORE_SIGNALS_SQL = _from_scored("has_profile, z_triage, z_uninvestigated, z_enrichment, z_escalation, z_closure")
+SIGMOID_SIGNALS_SQL = _from_scored("s_triage, s_uninvestigated, s_enrichment, s_escalation, s_closure")
+AFI_SCORE_SQL = _from_scored("night, afi_score")
+FATIGUE_VELOCITY_SQL = _from_scored("fatigue_velocity, fatigue_acceleration")
+AFI_LAGS_SQL = _from_scored("afi_lag1, afi_lag2")
+HEP_SCORE_SQL = _from_scored("hep_score")
+BURNOUT_RISK_SQL = _from_scored("burnout_risk_index, financial_risk_exposure")
+ESCALATION_DEVIATIONS_SQL = _from_scored("escalation_deviations")
+HOURLY_CLOSURE_RATE_SQL = _from_scored("hourly_closure_rate")
+
+
+def window_minutes_30_sql() -> str:
+    from triagewatch.operators.baselines import rates_cte
+    from triagewatch.operators.signals import signals_sql
+
+    return f"""
+WITH {rates_cte()}, sig AS ({signals_sql(30)})
+SELECT s.alert_id, s.analyst_id, s.triage_ts, s.closure_ts, s.triage_interval, s.enrichment_depth,
+       s.uninvestigated_closures::BIGINT AS uninvestigated_closures,
+       CASE WHEN r.closure_rate IS NULL OR r.closure_rate = 0 THEN 1.0 ELSE s.arrival_rows / r.closure_rate END
+         AS hourly_closure_rate
+FROM sig s LEFT JOIN rates r USING (analyst_id)
+"""

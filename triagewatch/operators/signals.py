@@ -149,7 +149,8 @@ def signals_sql(window_minutes: float = S.WINDOW_MINUTES) -> str:
     return f"""
 WITH clean AS ({CLEAN_ALERT_LOG_SQL}),
 pairs AS (
-  SELECT r.alert_id, r.analyst_id, r.triage_ts, r.closure_ts,
+  SELECT r.alert_id, r.analyst_id, r.triage_ts, r.closure_ts, r.siem_provider AS r_siem,
+         r.closure_type AS r_type, r.mitre_tactic AS r_tactic,
          q.alert_id AS q_alert, q.triage_ts AS q_tri, q.closure_ts AS q_clo,
          q.enrichment_actions AS q_enr, q.escalation_flag AS q_esc, q.ai_accepted AS q_ai,
          q.context_switch_count AS q_sw, q.closure_type AS q_type, q.notes AS q_notes,
@@ -173,6 +174,7 @@ entropy AS (
 ),
 agg AS (
   SELECT alert_id, analyst_id, triage_ts, any_value(closure_ts) AS closure_ts,
+         any_value(r_siem) AS siem_provider, any_value(r_type) AS closure_type, any_value(r_tactic) AS mitre_tactic,
          count(*) FILTER (WHERE in_arrival) AS arrival_rows,
          count(*) AS peer_rows,
          avg((epoch_us(q_clo) - epoch_us(q_tri)) / 1e6) FILTER (WHERE in_arrival) AS triage_interval,
@@ -192,3 +194,52 @@ FROM agg a JOIN entropy e USING (alert_id, analyst_id, triage_ts)
 
 def keyed_sql(inner: str, columns: str) -> str:
     return f"SELECT alert_id, analyst_id, triage_ts, closure_ts, {columns} FROM ({inner}) s"
+
+
+def _per_row(columns: str, window_minutes: float = S.WINDOW_MINUTES) -> str:
+    return f"SELECT alert_id, analyst_id, triage_ts, closure_ts, {columns} FROM ({signals_sql(window_minutes)}) s"
+
+
+TRIAGE_INTERVAL_SQL = _per_row("triage_interval")
+ENRICHMENT_DEPTH_SQL = _per_row("enrichment_depth")
+UNINVESTIGATED_CLOSURES_SQL = _per_row("uninvestigated_closures::BIGINT AS uninvestigated_closures")
+AUTOMATION_BIAS_SQL = _per_row("automation_bias_index")
+CONTEXT_SWITCHING_SQL = _per_row("context_switching")
+CONTEXTUAL_ENTROPY_SQL = _per_row("contextual_entropy")
+WINDOW_PEER_COUNTS_SQL = _per_row("arrival_rows::BIGINT AS arrival_rows, peer_rows::BIGINT AS peer_rows")
+
+
+def _clean_rows(columns: str) -> str:
+    from triagewatch.operators.cleaning import CLEAN_ALERT_LOG_SQL
+
+    return f"SELECT alert_id, analyst_id, triage_ts, closure_ts, {columns} FROM ({CLEAN_ALERT_LOG_SQL}) c"
+
+
+TRIAGE_DURATION_SQL = _clean_rows("(epoch_us(closure_ts) - epoch_us(triage_ts)) / 1e6 AS duration_seconds")
+SHORTCUT_FLAG_SQL = _clean_rows(
+    "CASE WHEN closure_type = 'dismissed' AND enrichment_actions = 0 "
+    "AND regexp_full_match(notes, '[\\s\\p{Z}\\x{85}\\x{0B}]*') THEN 1 ELSE 0 END AS is_shortcut")
+BLIND_ACCEPTANCE_FLAG_SQL = _clean_rows(
+    "CASE WHEN ai_accepted = 1 AND enrichment_actions = 0 THEN 1 ELSE 0 END AS is_blind")
+MITRE_WORKLOAD_SQL = _clean_rows(
+    "mitre_tactic, round(coalesce(CASE mitre_tactic " + " ".join(
+        f"WHEN '{k}' THEN {v}" for k, v in S.TACTIC_WEIGHTS.items()
+    ) + " END, 2.0) * 1.0 * 10.0, 2) AS mitre_workload")
+
+
+def prepare_log(clean: DataFrame) -> DataFrame:
+    """Per-analyst closure order: 1-based position and gap to the previous closure (seconds)."""
+    x = frames.with_previous(clean.select(*S.ROW_COLUMNS), ["closure_ts"])
+    gap = (F.unix_micros("closure_ts") - F.unix_micros("prev1_closure_ts")) / F.lit(float(MICROS_PER_SECOND))
+    return x.select(*S.ROW_COLUMNS, "seq", gap.alias("prev_gap_seconds"))
+
+
+def prepare_log_sql() -> str:
+    from triagewatch.operators.cleaning import CLEAN_ALERT_LOG_SQL
+
+    return f"""
+SELECT alert_id, analyst_id, triage_ts, closure_ts, (row_number() OVER w)::BIGINT AS seq,
+       (epoch_us(closure_ts) - epoch_us(lag(closure_ts) OVER w)) / 1e6 AS prev_gap_seconds
+FROM ({CLEAN_ALERT_LOG_SQL}) c
+WINDOW w AS (PARTITION BY analyst_id ORDER BY closure_ts, triage_ts, alert_id)
+"""

@@ -190,3 +190,108 @@ def repeated_deliveries(raw: DataFrame) -> DataFrame:
         F.col("versions").cast("long").alias("versions"),
         "corrected",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating each report directly over alert_log.
+# ---------------------------------------------------------------------------
+
+def _bad_instant_sql(col: str) -> str:
+    from triagewatch.functions.timefmt import parse_instant_sql
+
+    return f"({col} IS NOT NULL AND ({parse_instant_sql(col)}) IS NULL)"
+
+
+_DOMAIN_SQL = """(
+  (closure_type IS NOT NULL AND closure_type NOT IN ('dismissed', 'investigated', 'escalated'))
+  OR (severity_assigned IS NOT NULL AND severity_assigned NOT IN ('low', 'medium', 'high', 'critical'))
+  OR (severity_verified IS NOT NULL AND severity_verified NOT IN ('low', 'medium', 'high', 'critical')))"""
+_REQUIRED_NULL_SQL = """(analyst_id IS NULL OR alert_id IS NULL OR triage_timestamp IS NULL
+  OR closure_timestamp IS NULL OR closure_type IS NULL OR severity_assigned IS NULL OR severity_verified IS NULL)"""
+_BAD_TS_SQL = f"({_bad_instant_sql('triage_timestamp')} OR {_bad_instant_sql('closure_timestamp')})"
+
+VALIDATION_REPORT_SQL = f"""
+WITH c AS (
+  SELECT 0::BIGINT AS missing_column,
+         count(*) FILTER (WHERE enrichment_actions IS NULL) AS enrichment_not_integer,
+         count(*) FILTER (WHERE escalation_flag IS NULL) AS flag_not_boolean,
+         count(*) FILTER (WHERE {_REQUIRED_NULL_SQL}) AS required_null,
+         count(*) FILTER (WHERE notes IS NULL) AS notes_filled,
+         count(*) FILTER (WHERE {_DOMAIN_SQL}) AS bad_domain,
+         count(*) FILTER (WHERE enrichment_actions < 0) AS negative_enrichment,
+         count(*) FILTER (WHERE {_BAD_TS_SQL}) AS bad_timestamp
+  FROM alert_log),
+r AS (
+  SELECT 1 AS rule_order, 'missing_column' AS rule, missing_column AS violations, true AS is_error FROM c
+  UNION ALL SELECT 2, 'enrichment_not_integer', enrichment_not_integer, true FROM c
+  UNION ALL SELECT 3, 'flag_not_boolean', flag_not_boolean, true FROM c
+  UNION ALL SELECT 4, 'required_null', required_null, true FROM c
+  UNION ALL SELECT 5, 'notes_filled', notes_filled, false FROM c
+  UNION ALL SELECT 6, 'bad_domain', bad_domain, true FROM c
+  UNION ALL SELECT 7, 'negative_enrichment', negative_enrichment, true FROM c
+  UNION ALL SELECT 8, 'bad_timestamp', bad_timestamp, true FROM c)
+SELECT rule_order::INTEGER AS rule_order, rule, violations::BIGINT AS violations, is_error,
+       coalesce(rule_order = (SELECT min(rule_order) FROM r WHERE is_error AND violations > 0), false) AS first_failing
+FROM r
+"""
+
+QUARANTINE_ROWS_SQL = f"""
+SELECT * EXCLUDE (ingested_at, reasons), make_timestamp(epoch_us(ingested_at)) AS ingested_at, reasons FROM (
+  SELECT *, list_filter([
+      CASE WHEN {_DOMAIN_SQL} THEN 'bad_domain' END,
+      CASE WHEN {_BAD_TS_SQL} THEN 'bad_timestamp' END,
+      CASE WHEN enrichment_actions IS NULL THEN 'enrichment_not_integer' END,
+      CASE WHEN escalation_flag IS NULL THEN 'flag_not_boolean' END,
+      CASE WHEN enrichment_actions < 0 THEN 'negative_enrichment' END,
+      CASE WHEN {_REQUIRED_NULL_SQL} THEN 'required_null' END], lambda x: x IS NOT NULL) AS reasons
+  FROM alert_log) q
+WHERE len(reasons) > 0
+"""
+
+DOMAIN_VIOLATIONS_SQL = """
+SELECT column_name, value, count(*)::BIGINT AS rows FROM (
+  SELECT 'closure_type' AS column_name, closure_type AS value FROM alert_log
+   WHERE closure_type NOT IN ('dismissed', 'investigated', 'escalated')
+  UNION ALL SELECT 'severity_assigned', severity_assigned FROM alert_log
+   WHERE severity_assigned NOT IN ('low', 'medium', 'high', 'critical')
+  UNION ALL SELECT 'severity_verified', severity_verified FROM alert_log
+   WHERE severity_verified NOT IN ('low', 'medium', 'high', 'critical')) v
+GROUP BY column_name, value
+"""
+
+BAD_TIMESTAMPS_SQL = f"""
+SELECT alert_id, analyst_id, make_timestamp(epoch_us(ingested_at)) AS ingested_at, 'triage_timestamp' AS column_name,
+       triage_timestamp AS value FROM alert_log WHERE {_bad_instant_sql('triage_timestamp')}
+UNION ALL
+SELECT alert_id, analyst_id, make_timestamp(epoch_us(ingested_at)), 'closure_timestamp', closure_timestamp
+FROM alert_log WHERE {_bad_instant_sql('closure_timestamp')}
+"""
+
+NULL_COUNTS_SQL = """
+SELECT column_name, nulls::BIGINT AS nulls, (SELECT count(*) FROM alert_log)::BIGINT AS rows FROM (
+  UNPIVOT (SELECT """ + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in S.ALERT_LOG_COLUMNS
+) + """ FROM alert_log) ON COLUMNS(*) INTO NAME column_name VALUE nulls) u
+"""
+
+REPEATED_DELIVERIES_SQL = """
+WITH per_alert AS (
+  SELECT alert_id, count(*) AS rows,
+         count(DISTINCT (alert_id, analyst_id, siem_provider, triage_timestamp, closure_timestamp, closure_type,
+                         severity_assigned, severity_verified, enrichment_actions, escalation_flag, ai_accepted,
+                         context_switch_count, mitre_tactic, notes, ingested_at)) AS d_all,
+         count(DISTINCT (alert_id, analyst_id, siem_provider, triage_timestamp, closure_timestamp, closure_type,
+                         severity_assigned, severity_verified, enrichment_actions, escalation_flag, ai_accepted,
+                         context_switch_count, mitre_tactic, notes)) AS d_content,
+         count(DISTINCT (analyst_id, triage_timestamp, closure_timestamp)) AS versions
+  FROM alert_log GROUP BY alert_id HAVING count(*) > 1),
+groups AS (
+  SELECT alert_id, bool_or(n > 1) AS corrected FROM (
+    SELECT alert_id, analyst_id, triage_timestamp, closure_timestamp,
+           count(DISTINCT (siem_provider, closure_type, severity_assigned, severity_verified, enrichment_actions,
+                           escalation_flag, ai_accepted, context_switch_count, mitre_tactic, notes)) AS n
+    FROM alert_log GROUP BY ALL) g GROUP BY alert_id)
+SELECT p.alert_id, p.rows::BIGINT AS rows, (p.rows - p.d_all)::BIGINT AS copies,
+       (p.d_all - p.d_content)::BIGINT AS redeliveries, p.versions::BIGINT AS versions, g.corrected
+FROM per_alert p JOIN groups g USING (alert_id)
+"""
