@@ -130,7 +130,10 @@ FROM (
   SELECT *, row_number() OVER (
            PARTITION BY alert_id, analyst_id, triage_ts
            ORDER BY ingested_at DESC, closure_timestamp DESC NULLS LAST, closure_type DESC NULLS LAST,
-                    notes DESC NULLS LAST) AS rn
+                    notes DESC NULLS LAST, siem_provider DESC NULLS LAST, severity_assigned DESC NULLS LAST,
+                    severity_verified DESC NULLS LAST, enrichment_actions DESC NULLS LAST,
+                    escalation_flag DESC NULLS LAST, ai_accepted DESC NULLS LAST,
+                    context_switch_count DESC NULLS LAST, mitre_tactic DESC NULLS LAST) AS rn
   FROM (SELECT *, {parse_instant_sql('triage_timestamp')} AS triage_ts,
                   {parse_instant_sql('closure_timestamp')} AS closure_ts
         FROM alert_log) parsed
