@@ -26,7 +26,7 @@ from triagewatch.operators import scoring as SC
 from triagewatch.operators import signals as SG
 from triagewatch.operators import validation as V
 from triagewatch.plans import batch_run, ingest, learning, reporting
-from triagewatch.session import checkpoint_dir, use_utc
+from triagewatch.session import checkpoint_dir, materialize, use_utc
 from triagewatch.sources import exports as EX
 from triagewatch.sources import tables
 
@@ -44,7 +44,8 @@ def raw_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.clean_log(raw_log(spark, base_dir))
+    """The clean log, computed once per job (materialized) since most reports read it several times."""
+    return materialize(C.clean_log(raw_log(spark, base_dir)))
 
 
 def current_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,8 +63,10 @@ def signal_rows(spark: SparkSession, base_dir: str, window_minutes: float = S.WI
 
 
 def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signals and scores; the signal table is materialized before the per-analyst lag pass."""
     cur = current_profiles(spark, base_dir)
-    return SC.score_table(SC.signal_table(clean(spark, base_dir), cur), cur)
+    signals = materialize(SC.signal_table(clean(spark, base_dir), cur))
+    return materialize(SC.score_table(signals, cur))
 
 
 def scored(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,18 +22,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Only when the setting is absent (local runs and tests) a fresh scratch folder
-    is created and registered, so lineage cuts never land on a machine-local path
-    on a real cluster.
+    is registered with the context, so lineage cuts never land on a machine-local
+    path on a real cluster.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = sc.getConf().get(CHECKPOINT_CONF, None)
     if not path:
         path = tempfile.mkdtemp(prefix="triagewatch-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "triagewatch") -> SparkSession:
@@ -54,3 +54,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "triag
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return use_utc(spark)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Stage outputs that several later branches read (the clean log, the signal
+    table, the scores) are materialized so each is computed once per job and an
+    executor lost later re-reads the checkpoint instead of recomputing upstream.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
