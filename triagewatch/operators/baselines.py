@@ -130,17 +130,36 @@ def closure_rate_fallback(clean: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def calibrate_profiles(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS,
                        window_minutes: float = S.WINDOW_MINUTES) -> DataFrame:
-    """Baseline profile per analyst from history: means and spreads of three signals and two rates."""
-    split = shift_split(clean, shift_hours)
+    """Baseline profile per analyst from history: means and spreads of three signals and two rates.
+
+    The three signals are arrival-frame signals recomputed on history rows alone.
+    """
+    hist = _history_or_all(shift_split(clean, shift_hours))
+    sums = SG.window_sums(hist, window_minutes)
+    return profiles_from_signals(sums.withColumns(SG.arrival_signals(sums)))
+
+
+def calibrate_from_log_signals(signals: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFrame:
+    """Profiles from signals already computed on the whole log.
+
+    An arrival frame only looks back in time, and every active-shift row closes
+    after every history row, so a history row's signals are the same whether the
+    active rows are present or not: the whole-log signal table can be reused.
+    """
+    return profiles_from_signals(_history_or_all(shift_split(signals, shift_hours)))
+
+
+def _history_or_all(split: DataFrame) -> DataFrame:
+    """History rows; all rows when the log has no history at all."""
     has_history = split.agg(F.count_if(F.col("part") == "history").alias("_n_hist"))
-    hist = (
-        split.crossJoin(F.broadcast(has_history))
+    return (
+        split.crossJoin(F.broadcast(has_history))  # one-row side
         .where((F.col("part") == "history") | (F.col("_n_hist") == 0))
         .drop("part", "shift_start", "_n_hist")
     )
-    sums = SG.window_sums(hist, window_minutes)
-    sig = sums.withColumns(SG.arrival_signals(sums))
 
+
+def profiles_from_signals(sig: DataFrame) -> DataFrame:
     def spread(c):
         return F.greatest(F.lit(1e-4), F.stddev_samp(c))
 

@@ -22,6 +22,7 @@ from triagewatch.functions.timefmt import MICROS_PER_MINUTE, iso_utc_text
 from triagewatch.operators import baselines as BL
 from triagewatch.operators import frames
 from triagewatch.operators import ranksum as RS
+from triagewatch.session import materialize
 
 WINDOW_COLUMNS = ["alert_id", "analyst_id", "triage_ts", "closure_ts", "n1", "n2", "u1", "window_mean", "p_value"]
 ANOMALY_COLUMNS = ["Timestamp", "Analyst", "Signal", "Deviation", "p_value", "State"]
@@ -95,11 +96,14 @@ def degradation_windows(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS,
         F.max(F.when(F.col("b") > 0, F.col("v"))).alias("_h_max"),
     ).where(F.col("n2") >= S.DEGRADATION_MIN_HISTORY)
 
-    rows = (
+    # The active region (one shift plus one window) is read by three branches below;
+    # it is materialized once.
+    rows = materialize(
         region.join(per_analyst.select("analyst_id"), "analyst_id", "left_semi")
         .join(hist.select("analyst_id", "v", "u", "b"), ["analyst_id", "v"])
         .withColumn("is_probe", F.col("part") == "active")
     )
+    per_analyst = materialize(per_analyst)
     sums = frames.rolling_sums(
         rows,
         peer={

@@ -22,10 +22,6 @@ per-block pass with a small per-(analyst, block) summary table.
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,70 +149,76 @@ def with_previous(
 # First k rows of the peer frame in (triage_ts, alert_id) order
 # ---------------------------------------------------------------------------
 
-_TOPK_SCHEMA = T.StructType(
-    [
+def _topk_schema(k: int) -> T.StructType:
+    fields = [
         T.StructField("analyst_id", T.StringType()),
         T.StructField("alert_id", T.StringType()),
         T.StructField("_t_key", T.LongType()),
         T.StructField("_kind", T.IntegerType()),
-        T.StructField("ks_t", T.ArrayType(T.LongType())),
-        T.StructField("ks_id", T.ArrayType(T.StringType())),
-        T.StructField("ks_w", T.ArrayType(T.DoubleType())),
     ]
-)
-_TOPK_COLUMNS = [f.name for f in _TOPK_SCHEMA.fields]
+    for i in range(k):
+        fields += [
+            T.StructField(f"t{i}", T.LongType()),
+            T.StructField(f"id{i}", T.StringType()),
+            T.StructField(f"w{i}", T.DoubleType()),
+        ]
+    return T.StructType(fields)
 
 
-def _running_top_k(k: int):
+def _running_top_k(k: int, report_kind: int | None = None):
     """mapInPandas body: cumulative k smallest (t, id) per (analyst, block) stream.
 
     Input rows arrive sorted by (analyst, block, time, kind); kind 0 marks a probe
     (reports the current list, contributes nothing) and kind 1 a data row.  Rows
     sharing (analyst, block, time, kind) form a tie group: the whole group enters
     before any of its rows reports.  State is a k-element list, so memory stays
-    bounded whatever the size of a block.
+    bounded whatever the size of a block.  Lists are reported as k fixed
+    (t, id, w) column triples, null-padded; with ``report_kind`` only rows of
+    that kind report.
     """
+    names = [f.name for f in _topk_schema(k).fields]
+    pad = [None] * (3 * k)
+
+    def run(batches):
+        import bisect
+
+        import pandas as pd
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = None
-        top: list[tuple[int, str, float]] = []
-        pending: list[tuple] = []
+        top = []
+        flat = pad
+        pending = []
         pending_key = None
-        out_rows: list[tuple] = []
+        out = []
 
         def flush():
-            if pending:
-                ts = [e[0] for e in top]
-                ids = [e[1] for e in top]
-                ws = [e[2] for e in top]
-                for a, alert, tkey, kind in pending:
-                    out_rows.append((a, alert, tkey, kind, ts, ids, ws))
-                pending.clear()
+            for a, alert, tkey, kind in pending:
+                if report_kind is None or kind == report_kind:
+                    out.append((a, alert, tkey, kind, *flat))
+            pending.clear()
 
         for pdf in batches:
-            cols = [pdf[c].tolist() for c in ("analyst_id", "_blk", "_time", "_kind", "alert_id", "_t_key", "_w")]
+            cols = [pdf[c].to_numpy().tolist() for c in ("analyst_id", "_blk", "_time", "_kind", "alert_id", "_t_key", "_w")]
             for a, blk, tm, kind, alert, tkey, w in zip(*cols):
-                g = (a, blk)
-                if g != group:
+                if (a, blk) != group:
                     flush()
-                    group, top, pending_key = g, [], None
+                    group, top, flat, pending_key = (a, blk), [], pad, None
                 key = (tm, kind)
                 if key != pending_key:
                     flush()
                     pending_key = key
-                if kind == 1:
-                    entry = (int(tkey), alert, float(w))
-                    if len(top) < k or entry < top[-1]:
-                        bisect.insort(top, entry)
-                        if len(top) > k:
-                            top.pop()
-                pending.append((a, alert, int(tkey), int(kind)))
-            if len(out_rows) >= 10000:
-                yield pd.DataFrame(out_rows, columns=_TOPK_COLUMNS)
-                out_rows.clear()
+                if kind == 1 and (len(top) < k or (tkey, alert) < top[-1][:2]):
+                    bisect.insort(top, (tkey, alert, w))
+                    if len(top) > k:
+                        top.pop()
+                    flat = [x for e in top for x in e] + [None] * (3 * (k - len(top)))
+                pending.append((a, alert, tkey, kind))
+            if len(out) >= 20000:
+                yield pd.DataFrame(out, columns=names)
+                out.clear()
         flush()
-        if out_rows:
-            yield pd.DataFrame(out_rows, columns=_TOPK_COLUMNS)
+        if out:
+            yield pd.DataFrame(out, columns=names)
 
     return run
 
@@ -243,10 +245,11 @@ def first_k_in_peer_window(
     blk = F.floor(F.col("_c") / F.lit(w_us)).cast("long")
     data = base.select(partition, "alert_id", "_t_key", "_w", blk.alias("_blk"),
                        F.col("_c").alias("_time"), F.lit(1).alias("_kind"))
+    schema = _topk_schema(k)
     prefix = (
         data.repartition(partition, "_blk")
         .sortWithinPartitions(partition, "_blk", "_time", "_kind")
-        .mapInPandas(_running_top_k(k), _TOPK_SCHEMA)
+        .mapInPandas(_running_top_k(k), schema)
     )
     # Descending time over the previous block; a probe at t - W must not see rows
     # closing exactly at t - W, so probes sort before data rows of equal time.
@@ -257,18 +260,22 @@ def first_k_in_peer_window(
         .unionByName(probes)
         .repartition(partition, "_blk")
         .sortWithinPartitions(partition, "_blk", "_time", "_kind")
-        .mapInPandas(_running_top_k(k), _TOPK_SCHEMA)
-        .where(F.col("_kind") == 0)
+        .mapInPandas(_running_top_k(k, report_kind=0), schema)
     )
     key = [partition, "alert_id", "_t_key"]
-    pre = prefix.select(*key, F.arrays_zip("ks_t", "ks_id", "ks_w").alias("pre"))
-    suf = suffix.select(*key, F.arrays_zip("ks_t", "ks_id", "ks_w").alias("suf"))
-    empty = F.array().cast("array<struct<ks_t:bigint,ks_id:string,ks_w:double>>")
+
+    def as_list(df, name):
+        items = F.array(*[F.struct(F.col(f"t{i}").alias("t"), F.col(f"id{i}").alias("id"), F.col(f"w{i}").alias("w"))
+                          for i in range(k)])
+        return df.select(*key, F.filter(items, lambda e: e["t"].isNotNull()).alias(name))
+
+    pre, suf = as_list(prefix, "pre"), as_list(suffix, "suf")
+    empty = F.array().cast("array<struct<t:bigint,id:string,w:double>>")
     both = F.concat(F.col("pre"), F.coalesce(F.col("suf"), empty))
     merged = pre.join(suf, on=key, how="left").select(*key, F.slice(F.array_sort(both), 1, k).alias("_first"))
     return merged.select(
         partition,
         "alert_id",
         F.timestamp_micros("_t_key").alias("triage_ts"),
-        F.transform("_first", lambda e: e["ks_w"]).alias("first_w"),
+        F.transform("_first", lambda e: e["w"]).alias("first_w"),
     )

@@ -135,6 +135,8 @@ def forest_pipeline() -> Pipeline:
         minInstancesPerNode=S.FOREST_MIN_LEAF,
         featureSubsetStrategy="sqrt",
         seed=S.FOREST_SEED,
+        # memory for split statistics per pass: more tree nodes are split per scan of the data
+        maxMemoryInMB=1024,
     )
     return Pipeline(stages=[assembler, forest])
 

@@ -32,6 +32,22 @@ PROFILE_SCORE_FIELDS = [
 ]
 
 
+def signal_sums(clean: DataFrame, window_minutes: float = S.WINDOW_MINUTES,
+                block_minutes: float | None = None) -> DataFrame:
+    """Clean log + every rolling signal that needs no baseline (frame sums, entropy, workload)."""
+    sums = SG.window_sums(clean, window_minutes, block_minutes)
+    x = sums.withColumns(SG.arrival_signals(sums)).withColumns(SG.peer_signals())
+    x = SG.contextual_entropy(clean, x, window_minutes)
+    return x.withColumn("mitre_workload", SG.mitre_workload(F.col("mitre_tactic")))
+
+
+def with_rates(sums: DataFrame, clean: DataFrame, rate_profiles: DataFrame,
+               global_max: DataFrame | None = None) -> DataFrame:
+    """Attach the baseline-rate signals (escalation deviation, hourly closure rate)."""
+    rates = BL.rate_fallbacks(clean, rate_profiles, global_max).select("analyst_id", "esc_rate", "closure_rate")
+    return sums.join(rates, "analyst_id", "left").withColumns(SG.rate_signals())
+
+
 def signal_table(clean: DataFrame, rate_profiles: DataFrame, window_minutes: float = S.WINDOW_MINUTES,
                  block_minutes: float | None = None, global_max: DataFrame | None = None) -> DataFrame:
     """Clean log + all rolling signals.  ``rate_profiles`` supplies the baseline rates.
@@ -39,12 +55,8 @@ def signal_table(clean: DataFrame, rate_profiles: DataFrame, window_minutes: flo
     ``global_max`` (one row, ``_max_closure``) is needed when ``clean`` holds only
     some analysts of the log, as in incremental streaming updates.
     """
-    sums = SG.window_sums(clean, window_minutes, block_minutes)
-    rates = BL.rate_fallbacks(clean, rate_profiles, global_max).select("analyst_id", "esc_rate", "closure_rate")
-    x = sums.join(rates, "analyst_id", "left")
-    x = x.withColumns(SG.arrival_signals(x)).withColumns(SG.peer_signals()).withColumns(SG.rate_signals())
-    x = SG.contextual_entropy(clean, x, window_minutes)
-    return x.withColumn("mitre_workload", SG.mitre_workload(F.col("mitre_tactic")))
+    sums = signal_sums(clean, window_minutes, block_minutes)
+    return with_rates(sums, clean, rate_profiles, global_max)
 
 
 def with_profile(x: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,11 +58,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "triag
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once as a Parquet table in the checkpoint folder and read it back.
 
     Stage outputs that several later branches read (the clean log, the signal
-    table, the scores) are materialized so each is computed once per job and an
-    executor lost later re-reads the checkpoint instead of recomputing upstream.
+    table, the scores) are written once, which cuts their lineage: later stages
+    and retried tasks re-read the table instead of recomputing upstream.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "triagewatch-stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
