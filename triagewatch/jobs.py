@@ -334,7 +334,7 @@ def fatigue_model_cv(spark, base_dir):
 
 def train_fatigue_model(spark, base_dir):
     return learning.train_fatigue_model(spark, features(spark, base_dir),
-                                        job_dir(spark, "train_fatigue_model", base_dir), evaluate=False)
+                                        job_dir(spark, "train_fatigue_model", base_dir), evaluate=True)
 
 
 def forecast_summary(spark, base_dir):

@@ -175,6 +175,16 @@ def profiles_from_signals(sig: DataFrame) -> DataFrame:
     )
 
 
+def upsert_profiles(stored: DataFrame, fresh: DataFrame, calibrated_at) -> DataFrame:
+    """Profile store after a calibration: each recalibrated analyst's profile replaces its
+    earlier one; analysts not recalibrated keep theirs."""
+    new = fresh.withColumn("calibrated_at", F.lit(calibrated_at).cast("timestamp")).select(
+        "analyst_id", "calibrated_at", *S.BASELINE_FIELDS)
+    kept = stored.select("analyst_id", "calibrated_at", *S.BASELINE_FIELDS).join(
+        new.select("analyst_id"), "analyst_id", "left_anti")
+    return kept.unionByName(new)
+
+
 def baseline_with_defaults(clean: DataFrame, current: DataFrame) -> DataFrame:
     """Current profile per analyst of the log, or the default profile when none is stored."""
     analysts = clean.select("analyst_id").distinct()

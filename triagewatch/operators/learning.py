@@ -188,20 +188,31 @@ def _long_metrics(evaluation: str, m: DataFrame) -> DataFrame:
     return m.select(F.lit(evaluation).alias("evaluation"), F.inline(entries))
 
 
-def evaluate(features: DataFrame, k: int = 5) -> DataFrame:
-    """Metrics on the 70/30 split and the mean over k stratified folds."""
+def evaluate(features: DataFrame, k: int = 5, parallelism: int = 6) -> DataFrame:
+    """Metrics on the 70/30 split and the mean over k stratified folds.
+
+    The k + 1 fits are independent, so they are submitted from a small thread
+    pool and Spark interleaves their jobs (the same idea as MLlib's
+    cross-validator ``parallelism``).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     features = features.cache()
-    split = stratified_split(features)
-    train, test = split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
-    results = [_long_metrics("split", metrics(predict(fit_forest(train), test)))]
+    split = stratified_split(features).cache()
     folds = stratified_folds(features, k).cache()
-    per_fold = []
-    for f in range(k):
-        model = fit_forest(folds.where(F.col("fold") != f))
-        per_fold.append(metrics(predict(model, folds.where(F.col("fold") == f))))
-    allf = per_fold[0]
-    for m in per_fold[1:]:
-        allf = allf.unionByName(m)
-    mean = allf.agg(*[F.avg(c).alias(c) for c in ("accuracy", "precision", "recall", "f1")])
-    results.append(_long_metrics("cv", mean))
-    return results[0].unionByName(results[1])
+    tasks = [(split.where(F.col("part") == "train"), split.where(F.col("part") == "test"))]
+    tasks += [(folds.where(F.col("fold") != f), folds.where(F.col("fold") == f)) for f in range(k)]
+
+    def run(pair):
+        train, test = pair
+        return metrics(predict(fit_forest(train), test)).first().asDict()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, tasks))
+    names = ["accuracy", "precision", "recall", "f1"]
+    rows = [("split", n, float(results[0][n])) for n in names]
+    rows += [("cv", n, float(sum(r[n] for r in results[1:]) / k)) for n in names]
+    spark = features.sparkSession
+    for df in (split, folds):
+        df.unpersist()
+    return spark.createDataFrame(rows, "evaluation string, metric string, value double")

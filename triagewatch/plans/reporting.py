@@ -50,6 +50,9 @@ def refresh(spark: SparkSession, scored: DataFrame, anomalies: DataFrame, curren
         path = os.path.join(out_dir, name)
         sinks.write_table(table, path)
         written.append((name, path))
+    # one queue-rebalance message per analyst, as JSON lines for a message shipper
+    (sinks.read_table(spark, os.path.join(out_dir, "rebalance_payload")).select("payload")
+     .write.mode("overwrite").text(os.path.join(out_dir, "rebalance_messages")))
     out = None
     for name, path in written:
         part = sinks.read_table(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(
