@@ -87,3 +87,16 @@ def test_window_plan_partitions_by_analyst_and_block(sample):
     plan = frames.rolling_sums(df, arrival={"n": F.lit(1)}, peer={"p": F.lit(1)})._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(analyst_id" in plan and "_blk" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_adaptive_blocks_narrow_for_busy_analysts(sample):
+    df, pdf = sample
+    table = frames.block_widths(df, 60, target_rows=10)
+    widths = {r.analyst_id: r._block_us for r in table.collect()}
+    assert set(widths.values()) == {3600 * 10**6}
+    got = frames.rolling_sums(df, arrival={"arr_n": F.lit(1), "arr_v": F.col("v")},
+                              peer={"peer_n": F.lit(1), "peer_v": F.col("v")}, block_minutes=table).toPandas()
+    want = brute(pdf).drop(columns=["first_w"])
+    m = want.merge(got, on="alert_id", suffixes=("", "_got"))
+    for c in ["arr_n", "arr_v", "peer_n", "peer_v"]:
+        assert (m[c] == m[c + "_got"]).all()

@@ -20,6 +20,7 @@ from triagewatch import schema as S
 from triagewatch.operators import baselines as BL
 from triagewatch.operators import cleaning as C
 from triagewatch.operators import degradation as D
+from triagewatch.operators import frames
 from triagewatch.operators import learning as L
 from triagewatch.operators import reports as R
 from triagewatch.operators import scoring as SC
@@ -58,15 +59,24 @@ def export_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_export_files(spark, base_dir)
 
 
+def blocks(log: DataFrame, window_minutes: float = S.WINDOW_MINUTES) -> DataFrame:
+    """Per-analyst time-block widths for the frame passes of one job (one row per analyst)."""
+    return materialize(frames.block_widths(log, window_minutes))
+
+
 def signal_rows(spark: SparkSession, base_dir: str, window_minutes: float = S.WINDOW_MINUTES) -> DataFrame:
-    return SC.signal_table(clean(spark, base_dir), current_profiles(spark, base_dir), window_minutes)
+    log = clean(spark, base_dir)
+    return SC.signal_table(log, current_profiles(spark, base_dir), window_minutes,
+                           block_minutes=blocks(log, window_minutes))
 
 
 def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signals and scores; the signal table is materialized before the per-analyst lag pass."""
     cur = current_profiles(spark, base_dir)
-    signals = materialize(SC.signal_table(clean(spark, base_dir), cur))
-    return materialize(SC.score_table(signals, cur))
+    log = clean(spark, base_dir)
+    widths = blocks(log)
+    signals = materialize(SC.signal_table(log, cur, block_minutes=widths))
+    return materialize(SC.score_table(signals, cur, block_minutes=widths))
 
 
 def scored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +84,7 @@ def scored(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    windows = D.degradation_windows(clean(spark, base_dir))
+    windows = degradation_windows(spark, base_dir)
     return D.degradation_anomalies(D.degradation_states(windows, current_profiles(spark, base_dir)))
 
 
@@ -275,7 +285,8 @@ def score_alerts_run(spark, base_dir):
 # ---- degradation ------------------------------------------------------------------
 
 def degradation_windows(spark, base_dir):
-    return D.degradation_windows(clean(spark, base_dir))
+    log = clean(spark, base_dir)
+    return D.degradation_windows(log, block_minutes=blocks(log))
 
 
 def mann_whitney(spark, base_dir):
@@ -287,7 +298,7 @@ def baseline_histogram(spark, base_dir):
 
 
 def degradation_states(spark, base_dir):
-    return D.degradation_states(D.degradation_windows(clean(spark, base_dir)), current_profiles(spark, base_dir))
+    return D.degradation_states(degradation_windows(spark, base_dir), current_profiles(spark, base_dir))
 
 
 def degradation_anomalies(spark, base_dir):

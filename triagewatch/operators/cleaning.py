@@ -9,7 +9,7 @@ the shuffle on the key instead of sorting every version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagewatch.functions.timefmt import parse_instant, parse_instant_sql
@@ -53,25 +53,42 @@ VERSION_COLUMNS = ["alert_id", "analyst_id", "triage_ts", "closure_ts", "siem_pr
                    "closure_timestamp"]
 
 
-def version_order():
-    """Winner first: latest ingested_at, then the greatest texts (nulls lowest), then the other
-    fields, so the pick among versions is a total order and therefore deterministic."""
-    return [F.col("ingested_at").desc()] + [
-        F.col(name).desc_nulls_last()
-        for name in ["closure_timestamp", "closure_type", "notes"] + _TAIL + ["closure_ts"]
-    ]
-
-
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per (alert_id, analyst_id, triage_ts): the winning version, raw notes and time text kept.
 
-    A single shuffle on the key and one sort per key group (keys are high
-    cardinality and spread evenly).  Re-applying it to a union of old and new
-    versions gives the same winner, which makes streaming merges idempotent.
+    The winner is the ``max`` of a struct led by the ranking fields (latest
+    ingested_at, then the greatest texts with nulls lowest, then the remaining
+    fields, so the order is total and the pick deterministic).  As an aggregate
+    it combines map-side, so even a key repeated on a large share of all rows
+    (a re-delivery storm) arrives at its reducer as one row per map task.
+    Re-applying it to old and new versions gives the same winner, which makes
+    streaming merges idempotent.
     """
-    w = Window.partitionBy("alert_id", "analyst_id", "triage_ts").orderBy(*version_order())
-    ranked = valid.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") == 1).select(*VERSION_COLUMNS)
+    pick = F.max(
+        F.struct(
+            F.col("ingested_at").alias("k_ingested_at"),
+            F.col("closure_timestamp").alias("k_closure_text"),
+            F.col("closure_type").alias("k_closure_type"),
+            F.col("notes").alias("k_notes"),
+            *[F.col(c).alias(f"k_{c}") for c in _TAIL],
+            F.col("closure_ts").alias("v_closure_ts"),
+        )
+    ).alias("w")
+    latest = valid.groupBy("alert_id", "analyst_id", "triage_ts").agg(pick)
+    return latest.select(
+        "alert_id",
+        "analyst_id",
+        "triage_ts",
+        F.col("w.v_closure_ts").alias("closure_ts"),
+        *[F.col(f"w.k_{c}").alias(c) for c in ["siem_provider"]],
+        F.col("w.k_closure_type").alias("closure_type"),
+        *[F.col(f"w.k_{c}").alias(c) for c in ["severity_assigned", "severity_verified", "enrichment_actions",
+                                               "escalation_flag", "ai_accepted", "context_switch_count",
+                                               "mitre_tactic"]],
+        F.col("w.k_notes").alias("notes"),
+        F.col("w.k_ingested_at").alias("ingested_at"),
+        F.col("w.k_closure_text").alias("closure_timestamp"),
+    )
 
 
 def to_clean(versions: DataFrame) -> DataFrame:

@@ -29,11 +29,14 @@ from pyspark.sql import types as T
 from triagewatch.functions.timefmt import MICROS_PER_MINUTE
 
 DEFAULT_BLOCK_MINUTES = 360
+# Rows per (analyst, block) partition that adaptive sizing aims at.
+TARGET_BLOCK_ROWS = 2_000_000
 
 _C = "_c_us"
 _T = "_t_us"
 _BLK = "_blk"
 _OWN = "_own"
+_BW = "_block_us"
 
 
 def _window_us(window_minutes: float) -> int:
@@ -45,17 +48,54 @@ def _block_us(window_minutes: float, block_minutes: float | None) -> int:
     return max(_window_us(block), _window_us(window_minutes))
 
 
+def block_widths(df: DataFrame, window_minutes: float, partition: str = "analyst_id",
+                 max_block_minutes: float = DEFAULT_BLOCK_MINUTES,
+                 target_rows: int = TARGET_BLOCK_ROWS) -> DataFrame:
+    """Per analyst a block width (micro-seconds): a whole number of windows, at most
+    ``max_block_minutes``, small enough that a block holds about ``target_rows`` rows.
+
+    A busy account gets narrow blocks (down to one window) and so spreads over
+    many tasks; sparse analysts keep wide blocks, where fewer rows are halo copies.
+    """
+    w_us = _window_us(window_minutes)
+    per = df.groupBy(partition).agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.max(F.unix_micros("closure_ts")) - F.min(F.unix_micros("closure_ts"))).alias("_span"),
+    )
+    max_windows = max(1, int(_block_us(window_minutes, max_block_minutes) // w_us))
+    rows_per_window = F.col("_n") * F.lit(float(w_us)) / F.greatest(F.col("_span"), F.lit(w_us)).cast("double")
+    windows = F.floor(F.lit(float(target_rows)) / F.greatest(rows_per_window, F.lit(1.0)))
+    k = F.least(F.greatest(windows, F.lit(1)), F.lit(max_windows)).cast("long")
+    return per.select(partition, (k * F.lit(w_us)).alias(_BW))
+
+
+def _with_block(df: DataFrame, window_minutes: float, block_minutes, partition: str) -> DataFrame:
+    """Attach ``_c_us``, the block width and the block index.
+
+    ``block_minutes`` is a fixed width in minutes (None: the default), or a
+    per-analyst width table from ``block_widths`` (computed once per job and
+    shared by every frame pass of that job).
+    """
+    x = df.withColumn(_C, F.unix_micros("closure_ts"))
+    if isinstance(block_minutes, DataFrame):
+        # one row per analyst: adaptive execution broadcasts it when it is small
+        x = x.join(block_minutes.select(partition, _BW), partition)
+    else:
+        x = x.withColumn(_BW, F.lit(_block_us(window_minutes, block_minutes)))
+    return x.withColumn(_BLK, F.floor(F.col(_C) / F.col(_BW)).cast("long"))
+
+
 def with_halo(df: DataFrame, window_minutes: float, block_minutes: float | None = None,
-              ts: str = "closure_ts") -> DataFrame:
+              ts: str = "closure_ts", partition: str = "analyst_id") -> DataFrame:
     """Owned rows plus halo copies of the rows in the last window of each block."""
-    w_us, b_us = _window_us(window_minutes), _block_us(window_minutes, block_minutes)
-    base = df.withColumn(_C, F.unix_micros(ts)).withColumn(_BLK, F.floor(F.col(_C) / F.lit(b_us)).cast("long"))
+    w_us = _window_us(window_minutes)
+    base = _with_block(df, window_minutes, block_minutes, partition)
     halo = (
-        base.where(F.col(_C) - F.col(_BLK) * F.lit(b_us) >= F.lit(b_us - w_us))
+        base.where(F.col(_C) - F.col(_BLK) * F.col(_BW) >= F.col(_BW) - F.lit(w_us))
         .withColumn(_BLK, F.col(_BLK) + 1)
         .withColumn(_OWN, F.lit(False))
     )
-    return base.withColumn(_OWN, F.lit(True)).unionByName(halo)
+    return base.withColumn(_OWN, F.lit(True)).unionByName(halo).drop(_BW)
 
 
 def rolling_sums(
@@ -75,7 +115,7 @@ def rolling_sums(
     """
     arrival, peer = arrival or {}, peer or {}
     w_us = _window_us(window_minutes)
-    x = with_halo(df, window_minutes, block_minutes).withColumn(_T, F.unix_micros("triage_ts"))
+    x = with_halo(df, window_minutes, block_minutes, partition=partition).withColumn(_T, F.unix_micros("triage_ts"))
     measures = {**arrival, **peer}
     x = x.withColumns({f"_m_{n}": e for n, e in measures.items()})
     part = [partition, _BLK]
@@ -104,9 +144,7 @@ def with_previous(
     and its last two values to later blocks through a per-(analyst, block)
     summary; only that small table is scanned per analyst.
     """
-    b_us = _block_us(60, block_minutes)
-    x = df.withColumn(_C, F.unix_micros("closure_ts")).withColumn(_T, F.unix_micros("triage_ts"))
-    x = x.withColumn(_BLK, F.floor(F.col(_C) / F.lit(b_us)).cast("long"))
+    x = _with_block(df, 60, block_minutes, partition).withColumn(_T, F.unix_micros("triage_ts")).drop(_BW)
     part = [partition, _BLK]
     w = Window.partitionBy(*part).orderBy(_C, _T, "alert_id")
     cols = {"_rn": F.row_number().over(w), "_cnt": F.count(F.lit(1)).over(Window.partitionBy(*part))}
