@@ -354,15 +354,19 @@ def rebalance_payload(focus: DataFrame, flags: DataFrame | None = None) -> DataF
 
 
 def panel_payload(recs: DataFrame, focus: DataFrame, scored: DataFrame, mode: str = "8h") -> DataFrame:
+    """Values shown in the advice panel.  The latest row is taken in the focus window, or over
+    all rows for an analyst with no row in it (the same fallback as the focus record)."""
     win = report_window(scored, mode)
-    last = win.groupBy("analyst_id").agg(latest_struct("hep_score", "financial_risk_exposure").alias("r"))
+    in_win = win.groupBy("analyst_id").agg(latest_struct("hep_score", "financial_risk_exposure").alias("w"))
+    overall = scored.groupBy("analyst_id").agg(latest_struct("hep_score", "financial_risk_exposure").alias("o"))
     x = recs.select("analyst_id", "state", "hep").join(focus.select("analyst_id", "focus_afi"), "analyst_id")
-    x = x.join(last, "analyst_id", "left")
+    x = x.join(in_win, "analyst_id", "left").join(overall, "analyst_id", "left")
+    last = F.coalesce(F.col("w"), F.col("o"))
     return x.select(
         "analyst_id",
         F.col("state").isin("HIGH", "CRITICAL").alias("show_payload"),
-        F.coalesce(F.col("r.hep_score"), F.col("hep")).alias("hep_shown"),
-        F.coalesce(F.col("r.financial_risk_exposure"), F.col("focus_afi") * 44.5).alias("dollars_shown"),
+        F.coalesce(last["hep_score"], F.col("hep")).alias("hep_shown"),
+        F.coalesce(last["financial_risk_exposure"], F.col("focus_afi") * 44.5).alias("dollars_shown"),
     )
 
 
