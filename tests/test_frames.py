@@ -100,3 +100,22 @@ def test_adaptive_blocks_narrow_for_busy_analysts(sample):
     m = want.merge(got, on="alert_id", suffixes=("", "_got"))
     for c in ["arr_n", "arr_v", "peer_n", "peer_v"]:
         assert (m[c] == m[c + "_got"]).all()
+
+
+@pytest.mark.parametrize("m", [2, 3, 12])
+def test_first_k_with_sub_blocks_matches_brute_force(sample, m):
+    df, pdf = sample
+    weight = F.greatest(F.lit(1), F.coalesce(F.col("w"), F.lit(1)))
+    got = frames.first_k_in_peer_window(df, weight, k=5, blocks_per_window=m).toPandas()
+    want = brute(pdf)[["alert_id", "first_w"]]
+    m_ = want.merge(got, on="alert_id", suffixes=("", "_got"))
+    assert len(m_) == len(pdf)
+    assert all(list(a) == list(b) for a, b in zip(m_.first_w, m_.first_w_got))
+
+
+def test_sub_blocks_grow_with_row_rate(sample):
+    df, _ = sample
+    ms = {r.analyst_id: r._m for r in frames.sub_blocks(df, 60, target_rows=2).collect()}
+    assert all(x > 1 for x in ms.values())
+    got = frames.first_k_in_peer_window(df, F.lit(1.0), blocks_per_window=frames.sub_blocks(df, 60, target_rows=2))
+    assert got.count() == df.count()

@@ -66,7 +66,7 @@ def block_widths(df: DataFrame, window_minutes: float, partition: str = "analyst
     rows_per_window = F.col("_n") * F.lit(float(w_us)) / F.greatest(F.col("_span"), F.lit(w_us)).cast("double")
     windows = F.floor(F.lit(float(target_rows)) / F.greatest(rows_per_window, F.lit(1.0)))
     k = F.least(F.greatest(windows, F.lit(1)), F.lit(max_windows)).cast("long")
-    return per.select(partition, (k * F.lit(w_us)).alias(_BW))
+    return per.select(partition, (k * F.lit(w_us)).alias(_BW), _sub_block_count(rows_per_window, target_rows))
 
 
 def _with_block(df: DataFrame, window_minutes: float, block_minutes, partition: str) -> DataFrame:
@@ -261,16 +261,46 @@ def _running_top_k(k: int, report_kind: int | None = None):
     return run
 
 
+# Sub-blocks per window a busy analyst may use: divisors of 60, so a window of a
+# whole number of minutes splits into whole seconds.
+SUB_BLOCK_CHOICES = [1, 2, 3, 4, 5, 6, 10, 12, 15, 20, 30, 60]
+
+
+def sub_blocks(df: DataFrame, window_minutes: float, partition: str = "analyst_id",
+               target_rows: int | None = None) -> DataFrame:
+    """Per analyst the number m of blocks one window is cut into for the first-k pass:
+    the smallest choice keeping a block near ``target_rows`` rows."""
+    target = target_rows or TARGET_BLOCK_ROWS
+    w_us = _window_us(window_minutes)
+    per = df.groupBy(partition).agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.max(F.unix_micros("closure_ts")) - F.min(F.unix_micros("closure_ts"))).alias("_span"),
+    )
+    rows_per_window = F.col("_n") * F.lit(float(w_us)) / F.greatest(F.col("_span"), F.lit(w_us)).cast("double")
+    return per.select(partition, _sub_block_count(rows_per_window, target))
+
+
+def _sub_block_count(rows_per_window, target_rows: int):
+    m = F.lit(SUB_BLOCK_CHOICES[-1])
+    for choice in reversed(SUB_BLOCK_CHOICES[:-1]):
+        m = F.when(rows_per_window / choice <= target_rows, F.lit(choice)).otherwise(m)
+    return m.cast("long").alias("_m")
+
+
 def first_k_in_peer_window(
-    df: DataFrame, weight: Column, k: int = 5, window_minutes: float = 60, partition: str = "analyst_id"
+    df: DataFrame, weight: Column, k: int = 5, window_minutes: float = 60, partition: str = "analyst_id",
+    blocks_per_window: DataFrame | int = 1,
 ) -> DataFrame:
     """For each row, the weights of the first ``k`` rows of its peer frame in (triage_ts, alert_id) order.
 
-    Returns (partition, alert_id, triage_ts, first_w).  With blocks exactly one
-    window wide, a peer frame (t - W, t] is the union of a prefix of the row's own
-    block (closure <= t, ties included) and a suffix of the previous block
-    (closure > t - W).  Both are cumulative k-smallest lists computed by one
-    streaming pass over sorted blocks each, then merged per row in Spark.
+    Returns (partition, alert_id, triage_ts, first_w).  Time is cut into blocks of
+    W / m (m per analyst, see ``sub_blocks``; 1 by default).  The peer frame
+    (t - W, t] of a row in block b is then: the rows of block b - m closing after
+    t - W, the whole blocks b - m + 1 .. b - 1, and the rows of block b closing
+    at or before t.  The first and last parts are cumulative k-smallest lists
+    from a streaming pass over sorted blocks (bounded state); whole blocks
+    contribute their final list through a small per-block table; the parts are
+    merged per row in Spark.
     """
     w_us = _window_us(window_minutes)
     base = df.select(
@@ -280,40 +310,69 @@ def first_k_in_peer_window(
         F.unix_micros("closure_ts").alias("_c"),
         weight.cast("double").alias("_w"),
     )
-    blk = F.floor(F.col("_c") / F.lit(w_us)).cast("long")
-    data = base.select(partition, "alert_id", "_t_key", "_w", blk.alias("_blk"),
+    if isinstance(blocks_per_window, DataFrame):
+        # one scalar from a one-row-per-analyst table: take the plain path when no analyst is split
+        largest = blocks_per_window.agg(F.max("_m")).first()[0]
+        if largest is None or largest <= 1:
+            blocks_per_window = 1
+    if isinstance(blocks_per_window, DataFrame):
+        base = base.join(blocks_per_window.select(partition, "_m"), partition)
+    else:
+        base = base.withColumn("_m", F.lit(int(blocks_per_window)).cast("long"))
+    b_us = F.lit(w_us) / F.col("_m")
+    blk = F.floor(F.col("_c") / b_us).cast("long")
+    data = base.select(partition, "alert_id", "_t_key", "_w", "_m", blk.alias("_blk"),
                        F.col("_c").alias("_time"), F.lit(1).alias("_kind"))
     schema = _topk_schema(k)
+    cols = [partition, "alert_id", "_t_key", "_w", "_blk", "_time", "_kind"]
     prefix = (
-        data.repartition(partition, "_blk")
+        data.select(*cols)
+        .repartition(partition, "_blk")
         .sortWithinPartitions(partition, "_blk", "_time", "_kind")
         .mapInPandas(_running_top_k(k), schema)
     )
-    # Descending time over the previous block; a probe at t - W must not see rows
-    # closing exactly at t - W, so probes sort before data rows of equal time.
-    probes = base.select(partition, "alert_id", "_t_key", F.lit(0.0).alias("_w"), (blk - 1).alias("_blk"),
+    # Descending time over block b - m; a probe at t - W must not see rows closing
+    # exactly at t - W, so probes sort before data rows of equal time.
+    probes = base.select(partition, "alert_id", "_t_key", F.lit(0.0).alias("_w"),
+                         (blk - F.col("_m")).alias("_blk"),
                          (F.lit(w_us) - F.col("_c")).alias("_time"), F.lit(0).alias("_kind"))
     suffix = (
-        data.withColumn("_time", -F.col("_time"))
+        data.select(*cols).withColumn("_time", -F.col("_time"))
         .unionByName(probes)
         .repartition(partition, "_blk")
         .sortWithinPartitions(partition, "_blk", "_time", "_kind")
         .mapInPandas(_running_top_k(k, report_kind=0), schema)
     )
     key = [partition, "alert_id", "_t_key"]
+    elem = "array<struct<t:bigint,id:string,w:double>>"
 
-    def as_list(df, name):
+    def as_list(frame, name):
         items = F.array(*[F.struct(F.col(f"t{i}").alias("t"), F.col(f"id{i}").alias("id"), F.col(f"w{i}").alias("w"))
                           for i in range(k)])
-        return df.select(*key, F.filter(items, lambda e: e["t"].isNotNull()).alias(name))
+        return frame.select(*key, F.filter(items, lambda e: e["t"].isNotNull()).alias(name))
 
     pre, suf = as_list(prefix, "pre"), as_list(suffix, "suf")
-    empty = F.array().cast("array<struct<t:bigint,id:string,w:double>>")
-    both = F.concat(F.col("pre"), F.coalesce(F.col("suf"), empty))
-    merged = pre.join(suf, on=key, how="left").select(*key, F.slice(F.array_sort(both), 1, k).alias("_first"))
+    single = isinstance(blocks_per_window, int) and blocks_per_window == 1
+    if single:
+        merged = pre.join(suf, key, "left")
+        middle = F.array().cast(elem)
+    else:
+        merged = data.select(*key, "_blk", "_m", "_time").join(pre, key).join(suf, key, "left")
+        # final list of every block = the list reported by its last row
+        whole = merged.groupBy(partition, "_blk").agg(F.max_by("pre", "_time").alias("_list"))
+        span = SUB_BLOCK_CHOICES[-1] - 1
+        w = Window.partitionBy(partition).orderBy("_blk").rangeBetween(-span, -1)
+        mids = whole.withColumn("_prev", F.collect_list(F.struct("_blk", "_list")).over(w)).select(
+            partition, "_blk", "_prev")
+        merged = merged.join(mids, [partition, "_blk"], "left")
+        middle = F.flatten(F.transform(
+            F.filter(F.coalesce(F.col("_prev"), F.array().cast(f"array<struct<_blk:bigint,_list:{elem}>>")),
+                     lambda e: e["_blk"] > F.col("_blk") - F.col("_m")),
+            lambda e: e["_list"]))
+    both = F.concat(F.col("pre"), F.coalesce(F.col("suf"), F.array().cast(elem)), middle)
     return merged.select(
         partition,
         "alert_id",
         F.timestamp_micros("_t_key").alias("triage_ts"),
-        F.transform("_first", lambda e: e["w"]).alias("first_w"),
+        F.transform(F.slice(F.array_sort(both), 1, k), lambda e: e["w"]).alias("first_w"),
     )

@@ -37,7 +37,7 @@ def signal_sums(clean: DataFrame, window_minutes: float = S.WINDOW_MINUTES,
     """Clean log + every rolling signal that needs no baseline (frame sums, entropy, workload)."""
     sums = SG.window_sums(clean, window_minutes, block_minutes)
     x = sums.withColumns(SG.arrival_signals(sums)).withColumns(SG.peer_signals())
-    x = SG.contextual_entropy(clean, x, window_minutes)
+    x = SG.contextual_entropy(clean, x, window_minutes, block_minutes)
     return x.withColumn("mitre_workload", SG.mitre_workload(F.col("mitre_tactic")))
 
 

@@ -110,13 +110,18 @@ def rate_signals(esc_rate_col: str = "esc_rate", closure_rate_col: str = "closur
     }
 
 
-def contextual_entropy(clean: DataFrame, sums: DataFrame, window_minutes: float = S.WINDOW_MINUTES) -> DataFrame:
+def contextual_entropy(clean: DataFrame, sums: DataFrame, window_minutes: float = S.WINDOW_MINUTES,
+                       block_minutes=None) -> DataFrame:
     """Shannon entropy (bits) of switch weights among the first five rows of each peer frame.
 
     Returns the row key plus ``contextual_entropy``; ``sums`` must carry ``_sw_sum``
-    (non-null switch total over the peer frame) for the 0.5 fallback.
+    (non-null switch total over the peer frame) for the 0.5 fallback.  With a
+    per-analyst block table (``frames.block_widths``) busy analysts' windows are
+    cut into several blocks for the first-five pass.
     """
-    first = frames.first_k_in_peer_window(clean, switch_weight(), k=5, window_minutes=window_minutes)
+    per_window = block_minutes if isinstance(block_minutes, DataFrame) else 1
+    first = frames.first_k_in_peer_window(clean, switch_weight(), k=5, window_minutes=window_minutes,
+                                          blocks_per_window=per_window)
     total = F.aggregate("first_w", F.lit(0.0), lambda acc, w: acc + w)
     ent = F.aggregate(
         "first_w", F.lit(0.0), lambda acc, w: acc - (w / total) * F.log2(w / total)
