@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from triagewatch import schema as S
 
 
+def round_half_up(x: Column, digits: int) -> Column:
+    """Round half away from zero on the decimal value of ``x``.
+
+    The value is first rounded to 9 decimals, so a result that should sit
+    exactly on a half (2.45 computed as 2.4499999999999997) is treated as the
+    half it stands for, whatever the floating evaluation order was.
+    """
+    return F.round(F.round(x, 9), digits)
+
+
 def sigmoid(z: Column) -> Column:
     """Logistic function 1 / (1 + e^-z); null stays null."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
@@ -71,7 +81,7 @@ def autonomy_level(score: Column) -> Column:
 def default_hep(score: Column) -> Column:
     """Error probability (%) from the fatigue score alone: 2 % scaled up above 50."""
     f = F.when(score > 50, F.exp((score - 50) / 25.0)).otherwise(F.lit(1.0))
-    return F.round(F.least(F.lit(99.9), F.lit(2.0) * f), 2)
+    return round_half_up(F.least(F.lit(99.9), F.lit(2.0) * f), 2)
 
 
 def tactic_weight(tactic: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagewatch import schema as S
+from triagewatch.functions.stats import round_half_up
 from triagewatch.functions.timefmt import MICROS_PER_MINUTE, iso_utc_text
 from triagewatch.operators import baselines as BL
 from triagewatch.operators import frames
@@ -178,8 +179,8 @@ def degradation_states(windows: DataFrame, current: DataFrame) -> DataFrame:
     state = F.when(z < -3, "CRITICAL").when(z < -2, "HIGH").otherwise("ELEVATED")
     return x.select(
         "alert_id", "analyst_id", "triage_ts", "closure_ts",
-        F.round(z, 2).alias("deviation"),
-        F.round(F.col("p_value"), 4).alias("p_value"),
+        round_half_up(z, 2).alias("deviation"),
+        round_half_up(F.col("p_value"), 4).alias("p_value"),
         state.alias("state"),
     )
 

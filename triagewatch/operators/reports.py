@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagewatch import schema as S
-from triagewatch.functions.stats import autonomy_level, band_engine, band_report, default_hep, sigmoid
+from triagewatch.functions.stats import autonomy_level, band_engine, band_report, default_hep, round_half_up, sigmoid
 from triagewatch.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_MINUTE, iso_utc_text
 from triagewatch.operators.degradation import report_start
 
@@ -337,7 +337,7 @@ def rebalance_payload(focus: DataFrame, flags: DataFrame | None = None) -> DataF
     body = F.struct(
         F.col("analyst_id").alias("analyst"),
         iso_utc_text(F.col("latest_closure")).alias("timestamp"),
-        F.round(a, 2).alias("fatigue_index"),
+        round_half_up(a, 2).alias("fatigue_index"),
         default_hep(a).alias("hep_pct"),
         autonomy_level(a).alias("autonomy_level"),
         flag.alias("predictive_flag"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagewatch import schema as S
-from triagewatch.functions.stats import clip, sigmoid, zscore
+from triagewatch.functions.stats import clip, round_half_up, sigmoid, zscore
 from triagewatch.functions.timefmt import utc_hour
 from triagewatch.operators import baselines as BL
 from triagewatch.operators import frames
@@ -110,7 +110,7 @@ def hep_column(afi="afi_score", switching="context_switching", bias="automation_
     f = F.when(a > 50, F.exp((a - 50) / 25.0)).otherwise(F.lit(1.0))
     g = F.when(c.isNull(), F.lit(1.0)).otherwise(F.lit(1.0) + F.lit(0.08) * F.greatest(F.lit(0.0), c - 3))
     hep = F.lit(100.0) * F.lit(0.02) * F.lit(1.0) * f * g * (F.lit(1.0) + F.lit(0.8) * b)
-    return F.round(F.least(F.lit(99.9), hep), 2)
+    return round_half_up(F.least(F.lit(99.9), hep), 2)
 
 
 def burnout_columns(base_col="p_mean_triage_interval"):
@@ -122,8 +122,8 @@ def burnout_columns(base_col="p_mean_triage_interval"):
         100.0,
     )
     return {
-        "burnout_risk_index": F.round(bri, 1),
-        "financial_risk_exposure": F.round(bri / 100.0 * S.BURNOUT_HOURS_AT_RISK * S.BURNOUT_HOURLY_COST, 2),
+        "burnout_risk_index": round_half_up(bri, 1),
+        "financial_risk_exposure": round_half_up(bri / 100.0 * S.BURNOUT_HOURS_AT_RISK * S.BURNOUT_HOURLY_COST, 2),
     }
 
 
@@ -159,9 +159,9 @@ def scored_alerts(scores: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _round_sql(expr: str, digits: int) -> str:
-    """Half-up rounding of the exact binary value, as Spark's round does (17 significant digits
-    identify a double exactly enough to decide the half)."""
-    return f"round(CAST(printf('%.17g', ({expr})::DOUBLE) AS DECIMAL(38, 18)), {digits})::DOUBLE"
+    """Half-up rounding of the shortest decimal text of the value rounded to 9 decimals, as
+    ``round_half_up`` does in Spark."""
+    return f"round(CAST(CAST(round(({expr})::DOUBLE, 9) AS VARCHAR) AS DECIMAL(38, 18)), {digits})::DOUBLE"
 
 
 def scored_sql(window_minutes: float = S.WINDOW_MINUTES) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triagewatch import schema as S
 from triagewatch.functions.timefmt import MICROS_PER_SECOND, seconds_between
+from triagewatch.functions.stats import round_half_up
 from triagewatch.operators import frames
 
 BLANK_REGEX = r"(?U)^\s*$"
@@ -126,7 +127,7 @@ def contextual_entropy(clean: DataFrame, sums: DataFrame, window_minutes: float
     ent = F.aggregate(
         "first_w", F.lit(0.0), lambda acc, w: acc - (w / total) * F.log2(w / total)
     )
-    first = first.select("analyst_id", "alert_id", "triage_ts", (F.round(ent, 2) + F.lit(0.0)).alias("_ent"))
+    first = first.select("analyst_id", "alert_id", "triage_ts", (round_half_up(ent, 2) + F.lit(0.0)).alias("_ent"))
     joined = sums.join(first, on=["analyst_id", "alert_id", "triage_ts"], how="left")
     return joined.withColumn(
         "contextual_entropy",
@@ -138,7 +139,7 @@ def mitre_workload(tactic: Column) -> Column:
     """Tactic complexity x throughput (1.0) x 10, rounded to 2 decimals."""
     from triagewatch.functions.stats import tactic_weight
 
-    return F.round(tactic_weight(tactic) * F.lit(1.0) * F.lit(10.0), 2)
+    return round_half_up(tactic_weight(tactic) * F.lit(1.0) * F.lit(10.0), 2)
 
 
 # ---------------------------------------------------------------------------
@@ -173,7 +174,7 @@ firsts AS (
 ),
 entropy AS (
   SELECT alert_id, analyst_id, triage_ts,
-         round(-sum((wt / tot) * log2(wt / tot)), 2) + 0.0 AS ent
+         round(round(-sum((wt / tot) * log2(wt / tot)), 9), 2) + 0.0 AS ent
   FROM (SELECT *, sum(wt) OVER (PARTITION BY alert_id, analyst_id, triage_ts) AS tot FROM firsts WHERE k <= 5) f
   GROUP BY alert_id, analyst_id, triage_ts
 ),
