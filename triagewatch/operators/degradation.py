@@ -14,6 +14,8 @@ signal frames, so a hot analyst is spread over many tasks.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from triagewatch.operators import ranksum as RS
 from triagewatch.session import materialize
 
 WINDOW_COLUMNS = ["alert_id", "analyst_id", "triage_ts", "closure_ts", "n1", "n2", "u1", "window_mean", "p_value"]
+_WINDOWS_SCHEMA = ("alert_id string, analyst_id string, triage_ts timestamp, closure_ts timestamp, n1 bigint, "
+                   "n2 bigint, u1 double, window_mean double, p_value double")
 ANOMALY_COLUMNS = ["Timestamp", "Analyst", "Signal", "Deviation", "p_value", "State"]
 
 
@@ -80,12 +84,18 @@ def _window_tie_term(rows: DataFrame, window_minutes: float, block_minutes: floa
 def degradation_windows(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS,
                         window_minutes: float = S.WINDOW_MINUTES, block_minutes: float | None = None) -> DataFrame:
     """Rank-sum test of each active row's peer-frame enrichment sample against the analyst's history."""
-    split = BL.shift_split(clean, shift_hours).withColumn("v", F.col("enrichment_actions"))
     w_us = int(window_minutes * MICROS_PER_MINUTE)
-    history = split.where(F.col("part") == "history")
-    # rows that can fall into an active row's frame
-    region = split.where(F.unix_micros("closure_ts") > F.unix_micros("shift_start") - F.lit(w_us))
-
+    # The shift boundary as a literal (one scalar): the filters below then reach
+    # the Parquet scan, and the active region reads only the row groups of its
+    # last hours instead of the whole log.
+    latest = clean.agg(F.max("closure_ts")).first()[0]
+    if latest is None:
+        return clean.sparkSession.createDataFrame([], _WINDOWS_SCHEMA)
+    start = latest - timedelta(hours=shift_hours)
+    v = clean.withColumn("v", F.col("enrichment_actions"))
+    history = v.where(F.col("closure_ts") < F.lit(start))
+    region = v.where(F.col("closure_ts") > F.lit(start - timedelta(microseconds=w_us))).withColumn(
+        "part", F.when(F.col("closure_ts") >= F.lit(start), "active").otherwise("history"))
     hist_counts = history.groupBy("analyst_id", "v").agg(F.count(F.lit(1)).alias("b"))
     seen = region.select("analyst_id", "v", F.lit(0).cast("long").alias("b"))
     values = hist_counts.unionByName(seen).groupBy("analyst_id", "v").agg(F.sum("b").alias("b"))

@@ -8,6 +8,8 @@ joined back (a bounded broadcast).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,10 +51,20 @@ def latest_struct(*values: str) -> Column:
 
 
 def report_window(scored: DataFrame, mode: str = "8h") -> DataFrame:
-    """Scored rows with closure_ts >= start of the report window (global latest closure)."""
-    bounds = scored.agg(F.max("closure_ts").alias("_m"), F.min("closure_ts").alias("_lo"))
-    start = bounds.select(report_start(F.col("_m"), F.col("_lo"), mode).alias("_start"))
-    return scored.crossJoin(F.broadcast(start)).where(F.col("closure_ts") >= F.col("_start")).drop("_start")
+    """Scored rows with closure_ts >= start of the report window (global latest closure).
+
+    The start is fetched as one scalar and applied as a literal bound, so the
+    filter reaches the Parquet scan of a written scored table.
+    """
+    if mode == "all":
+        return scored
+    hours = {"8h": 8, "24h": 24}.get(mode)
+    if hours is None:
+        raise ValueError(f"unknown report window mode {mode!r}")
+    latest = scored.agg(F.max("closure_ts")).first()[0]
+    if latest is None:
+        return scored
+    return scored.where(F.col("closure_ts") >= F.lit(latest - timedelta(hours=hours)))
 
 
 def latest_per_analyst(scored: DataFrame) -> DataFrame:
