@@ -8,6 +8,8 @@ into a broadcast at run time when the measured profile side is small.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,18 @@ def with_global_max(clean: DataFrame, global_max: DataFrame | None = None) -> Da
 
 
 def shift_split(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFrame:
-    """part = 'active' for the last ``shift_hours`` before the latest closure, else 'history'."""
-    x = with_global_max(clean)
-    start = F.timestamp_micros(F.unix_micros("_max_closure") - F.lit(int(shift_hours * MICROS_PER_HOUR)))
-    x = x.withColumn("shift_start", start)
-    return x.withColumn(
-        "part", F.when(F.col("closure_ts") >= F.col("shift_start"), "active").otherwise("history")
-    ).drop("_max_closure")
+    """part = 'active' for the last ``shift_hours`` before the latest closure, else 'history'.
+
+    The latest closure is fetched as one scalar and the boundary applied as a
+    literal, so filters on ``part`` reach the Parquet scan of a written log.
+    """
+    latest = clean.agg(F.max("closure_ts")).first()[0]
+    if latest is None:
+        return clean.withColumn("shift_start", F.lit(None).cast("timestamp")).withColumn("part", F.lit("history"))
+    start = F.lit(latest - timedelta(hours=shift_hours))
+    return clean.withColumn("shift_start", start).withColumn(
+        "part", F.when(F.col("closure_ts") >= start, "active").otherwise("history")
+    )
 
 
 def _fallback_aggregates(clean: DataFrame, global_max: DataFrame | None = None) -> DataFrame:
