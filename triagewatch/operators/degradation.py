@@ -221,21 +221,18 @@ def anomaly_log(anomalies: DataFrame) -> DataFrame:
 
 def anomalies_in_window(anomalies: DataFrame, clean: DataFrame, mode: str = "8h") -> DataFrame:
     """Anomalies whose Timestamp lies inside the report window (8h, 24h or all)."""
-    bounds = clean.agg(F.max("closure_ts").alias("_m"), F.min("closure_ts").alias("_lo"))
-    start = report_start(F.col("_m"), F.col("_lo"), mode)
-    x = anomalies.crossJoin(F.broadcast(bounds.select(start.alias("_start"))))
-    ts = F.to_timestamp(F.col("Timestamp"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    return x.where(ts >= F.col("_start")).select(*ANOMALY_COLUMNS)
-
-
-def report_start(max_ts, min_ts, mode: str):
-    if mode == "8h":
-        return F.timestamp_micros(F.unix_micros(max_ts) - F.lit(8 * 3600 * 1_000_000))
-    if mode == "24h":
-        return F.timestamp_micros(F.unix_micros(max_ts) - F.lit(24 * 3600 * 1_000_000))
+    latest, earliest = clean.agg(F.max("closure_ts"), F.min("closure_ts")).first()
+    if latest is None:
+        return anomalies.limit(0).select(*ANOMALY_COLUMNS)
+    hours = {"8h": 8, "24h": 24}
     if mode == "all":
-        return min_ts
-    raise ValueError(f"unknown report window mode {mode!r}")
+        start = earliest
+    elif mode in hours:
+        start = latest - timedelta(hours=hours[mode])
+    else:
+        raise ValueError(f"unknown report window mode {mode!r}")
+    ts = F.to_timestamp(F.col("Timestamp"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return anomalies.where(ts >= F.lit(start)).select(*ANOMALY_COLUMNS)
 
 
 def baseline_histogram_sql() -> str:

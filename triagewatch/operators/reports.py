@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from triagewatch import schema as S
 from triagewatch.functions.stats import autonomy_level, band_engine, band_report, default_hep, round_half_up, sigmoid
 from triagewatch.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_MINUTE, iso_utc_text
-from triagewatch.operators.degradation import report_start
 
 ORDER = ["closure_ts", "triage_ts", "alert_id"]
 CORE_SIGNALS = ["triage_interval", "uninvestigated_closures", "enrichment_depth", "escalation_deviations",
@@ -393,9 +392,16 @@ def focus_analyst(scored: DataFrame, mode: str = "8h", analysts: list[str] | Non
 
 
 def _window_of(scored: DataFrame, rows: DataFrame, mode: str) -> DataFrame:
-    bounds = scored.agg(F.max("closure_ts").alias("_m"), F.min("closure_ts").alias("_lo"))
-    start = bounds.select(report_start(F.col("_m"), F.col("_lo"), mode).alias("_start"))
-    return rows.crossJoin(F.broadcast(start)).where(F.col("closure_ts") >= F.col("_start")).drop("_start")
+    """``rows`` inside the report window of the whole scored table."""
+    if mode == "all":
+        return rows
+    hours = {"8h": 8, "24h": 24}.get(mode)
+    if hours is None:
+        raise ValueError(f"unknown report window mode {mode!r}")
+    latest = scored.agg(F.max("closure_ts")).first()[0]
+    if latest is None:
+        return rows
+    return rows.where(F.col("closure_ts") >= F.lit(latest - timedelta(hours=hours)))
 
 
 def anomaly_markers(anomalies: DataFrame, scored: DataFrame) -> DataFrame:
