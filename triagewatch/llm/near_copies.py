@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagewatch.llm import textbytes as tb
@@ -35,7 +35,7 @@ MIN_PERCENT = 90
 #: So many of the most frequent shingles are known as such when a row's rarest are
 #: picked. Any order of shingles gives the same groups; this one keeps passages that
 #: many documents share out of the first block.
-FREQUENT_SHINGLES = 200_000
+FREQUENT_SHINGLES = 1_000_000
 #: Documents to compare are found by a broadcast of their ids up to this number, else by a shuffled join.
 BROADCAST_IDS = 1_000_000
 
@@ -138,37 +138,40 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     that isn't null. Other columns are ignored; an empty table gives an empty result.
     """
     rows = materialize(incidence(docs, key, text, size, percent, most))
-    classes = rows.where("class is not null").groupBy("class").agg(
-        F.min(key).alias(key), F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest"))
+    classes = rows.where("class is not null").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest"))
     cells = classes.select("class", "n", F.posexplode("rarest").alias("at", "gram"))
     shared = cells.groupBy("gram").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
     cells = materialize(cells.join(shared.select("gram", "first"), "gram"))
 
-    owners = cells.select("class").distinct().join(rows.select("class", key).where(F.col(key).isNotNull()), "class")
-    sets = materialize(_sets(docs, owners.groupBy("class").agg(F.min(key).alias(key)), key, text, size))
+    def possible(x: str, y: str) -> Column:
+        """Whether two rows that share a column can be similar enough by their sizes. If it's the first column
+        that they share, what both have from there on must also reach the overlap that is asked for."""
+        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+        rest = F.least(n - F.col(f"{x}.at"), m - F.col(f"{y}.at"))
+        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * rest >= percent * (n + m))
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are as similar as asked for, by their whole rows."""
-        size_a, size_b, overlap = F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y"))
-        return (pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("x")), "a")
-                .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("y")), "b")
-                .where(100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-                .where(100 * overlap >= percent * (size_a + size_b - overlap)).select("a", "b"))
-
-    near = materialize(links(cells.where("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()))
+        pairs = materialize(pairs.distinct())
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+        owners = rows.where(F.col(key).isNotNull()).join(wanted, "class").groupBy("class").agg(F.min(key).alias(key))
+        sets = materialize(_sets(docs, materialize(owners), key, text, size))
+        n, m, overlap = F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y"))
+        return materialize(
+            pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("x")), "a")
+            .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("y")), "b")
+            .where(100 * overlap >= percent * (n + m - overlap)).select("a", "b"))
+
+    x, y = cells.where("class = first").alias("x"), cells.where("class != first").alias("y")
+    near = links(x.join(y, F.col("x.gram") == F.col("y.gram")).where(possible("x", "y")).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
     groups = connected_components(near)
 
     cells = cells.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     mixed = cells.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
     cells = materialize(cells.join(mixed, "gram").select("gram", "class", "root", "n", "at"))
     x, y = cells.alias("x"), cells.alias("y")
-    small, large = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-    # of a pair's first shared column: what both rows have from there on must reach the overlap that their sizes ask for
-    rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    across = (x.join(y, F.col("x.gram") == F.col("y.gram"))
-              .where((F.col("x.root") < F.col("y.root")) & (100 * small >= percent * large)
-                     & ((100 + percent) * rest >= percent * (small + large)))
-              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
+    across = (x.join(y, F.col("x.gram") == F.col("y.gram")).where((F.col("x.root") < F.col("y.root")) & possible("x", "y"))
+              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
     groups = materialize(connected_components(near.unionByName(links(across))))
 
     members = rows.select(key, "n_shingles", "class").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn(
