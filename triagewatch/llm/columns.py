@@ -1,10 +1,10 @@
-"""Column expressions that several corpus operators share."""
+"""Column expressions and steps that several corpus operators share."""
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,15 @@ def lower_ascii(text: Column) -> Column:
 def fingerprint(value: Column) -> Column:
     """128 bits that stand for a value, as two longs."""
     return F.array(F.xxhash64(F.lit(1), value), F.xxhash64(F.lit(2), value))
+
+
+def most_frequent(counts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Split rows by a least value of ``n``, so that at most ``most`` rows reach it."""
+    sizes = sorted(((r["n"], r["count"]) for r in counts.groupBy("n").count().collect()), reverse=True)
+    least, total = float("inf"), 0
+    for n, count in sizes:
+        total += count
+        if total > most:
+            break
+        least = n
+    return counts.where(F.col("n") >= least), counts.where(F.col("n") < least)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagewatch.llm import textbytes as tb
+from triagewatch.llm.columns import most_frequent
 from triagewatch.session import materialize
 
 DEPTH = 3
@@ -70,9 +71,9 @@ def _count_cells(docs: DataFrame, text: str, depth: int) -> np.ndarray:
             some = cells[at:at + 100_000]
             yield pa.record_batch({"cell": some, "n": total[some]})
 
-    found = docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size, np.int64)
-    out[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
     return out.reshape(-1, 256)
 
 
@@ -149,18 +150,6 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(words: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """Split word counts by a least count, so that at most ``most`` words reach it."""
-    sizes = sorted(((r["n"], r["count"]) for r in words.groupBy("n").count().collect()), reverse=True)
-    least, total = float("inf"), 0
-    for n, count in sizes:
-        total += count
-        if total > most:
-            break
-        least = n
-    return words.where(F.col("n") >= least), words.where(F.col("n") < least)
-
-
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", depth: int = DEPTH,
                 most: int = FREQUENT_WORDS) -> DataFrame:
     """Score every text of ``docs`` by models counted from all texts of ``training``.
@@ -176,12 +165,12 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     words = materialize(count_words(training, text))
     total, distinct, end = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.coalesce(F.sum(F.when(F.col("word") == 0, F.col("n"))), F.lit(0))).first()
-    frequent, rare = _most_frequent(words, most)
-    known = frequent.toPandas()
-    hashes = known["word"].to_numpy(np.int64).view(np.uint64)
+    frequent, rare = most_frequent(words, most)
+    known = frequent.toArrow()
+    hashes = known["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (hashes[order], known["n"].to_numpy(np.int64)[order], len(known) == distinct, learn_tree(training, text, depth)))
+        (hashes[order], known["n"].to_numpy()[order], len(known) == distinct, learn_tree(training, text, depth)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, complete, tree = shared.value

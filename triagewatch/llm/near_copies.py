@@ -26,13 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagewatch.llm import textbytes as tb
+from triagewatch.llm.columns import most_frequent
 from triagewatch.llm.components import connected_components
 from triagewatch.session import materialize
 
 SHINGLE_WORDS = 3
 #: Pairs link when 100 times their overlap is at least this many times their union.
 MIN_PERCENT = 90
-#: So many of the most frequent shingles are known as such when a row's rarest are
+#: At most so many of the most frequent shingles are known as such when a row's rarest are
 #: picked. Any order of shingles gives the same groups; this one keeps passages that
 #: many documents share out of the first block.
 FREQUENT_SHINGLES = 1_000_000
@@ -72,11 +73,11 @@ def _frequent(docs: DataFrame, text: str, size: int, most: int) -> tuple[np.ndar
         often = counts > 1
         return pa.record_batch({"gram": keys[often].view(np.int64), "n": counts[often]})
 
-    top = (docs.select(text).mapInArrow(count, "gram long, n long")
-           .groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(most).toPandas())
-    keys = top["gram"].to_numpy(np.int64).view(np.uint64)
+    counts = materialize(docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+    top = most_frequent(counts, most)[0].toArrow()
+    keys = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], top["n"].to_numpy(np.int64)[order]
+    return keys[order], top["n"].to_numpy()[order]
 
 
 def incidence(docs: DataFrame, key: str, text: str, size: int, percent: int, most: int) -> DataFrame:
