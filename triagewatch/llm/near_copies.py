@@ -5,14 +5,15 @@ overlaps with others are its row of that matrix times its transpose. The product
 is taken in two blocks of columns:
 
 * The first block has, of each row, its rarest shingles, as many as a pair above
-  the threshold must share at least one of (a bound that follows from the row's
-  size). A pair without an overlap there is never formed.
-* The rest is multiplied only for pairs that are left, and only where the sizes of
-  both rows still allow the threshold.
+  the threshold must share at least four of (a bound that follows from the row's
+  size). Overlaps are counted there, and pairs with fewer are discarded.
+* The rest is multiplied only for pairs that are left, if the sizes of both rows
+  still allow the threshold.
 
 Equal rows count as one. Groups are what is wanted, not all their pairs, so a
-column's rows are first compared with one of them each; rows that are then in
-different groups are compared with each other. No link between groups is lost, and
+column's rows are first compared with one of them each, the one with the fewest
+shingles that are rarer still; rows that are then in different groups are compared
+with each other. No link between groups is lost, and
 thousands of copies of one document cost thousands of comparisons, not millions.
 """
 
@@ -33,6 +34,8 @@ from triagewatch.session import materialize
 SHINGLE_WORDS = 3
 #: Pairs link when 100 times their overlap is at least this many times their union.
 MIN_PERCENT = 90
+#: Shingles that similar rows must share in the first block.
+MIN_SHARED = 4
 #: At most so many of the most frequent shingles are known as such when a row's rarest are
 #: picked. Any order of shingles gives the same groups; this one keeps passages that
 #: many documents share out of the first block.
@@ -99,7 +102,7 @@ def incidence(docs: DataFrame, key: str, text: str, size: int, percent: int, mos
                 if len(known) and n:
                     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                     grams = grams[np.argsort(np.where(known[at] == grams, counts[at], 0), kind="stable")]
-                rarest.append(grams[:n - -(-n * percent // 100) + 1] if n else grams)
+                rarest.append(grams[:n - -(-n * percent // 100) + MIN_SHARED] if n else grams)
             sizes = np.array(sizes, np.int64)
             yield pa.record_batch({
                 key: batch.column(0),
@@ -140,20 +143,26 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     """
     rows = materialize(incidence(docs, key, text, size, percent, most))
     classes = rows.where("class is not null").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest"))
-    cells = classes.select("class", "n", F.posexplode("rarest").alias("at", "gram"))
-    shared = cells.groupBy("gram").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
+    cells = classes.select("class", "n", F.posexplode("rarest").alias("at", "gram")).withColumn(
+        "order", F.shiftleft(F.col("at").cast("long"), 40) + F.col("class").bitwiseAND((1 << 40) - 1))
+    shared = cells.groupBy("gram").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("first < last")
     cells = materialize(cells.join(shared.select("gram", "first"), "gram"))
 
-    def possible(x: str, y: str) -> Column:
-        """Whether two rows that share a column can be similar enough by their sizes. If it's the first column
-        that they share, what both have from there on must also reach the overlap that is asked for."""
-        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-        rest = F.least(n - F.col(f"{x}.at"), m - F.col(f"{y}.at"))
-        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * rest >= percent * (n + m))
+    def alike(x: DataFrame, y: DataFrame, other: Column) -> DataFrame:
+        """Pairs (a, b) of rows that share enough columns, if ``other`` holds, their sizes allow it, and what both
+        have from the first shared column on does too."""
+        n, m = F.col("x.n"), F.col("y.n")
+        wanted, before = F.ceil(percent * (n + m) / (100 + percent)), F.least("x.at", "y.at")
+        rest = F.least(n - F.col("x.at"), m - F.col("y.at"))
+        both = x.alias("x").join(y.alias("y"), (F.col("x.gram") == F.col("y.gram")) & other
+                                 & (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (before + rest >= wanted))
+        counts = both.groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b")).agg(
+            F.count(F.lit(1)).alias("columns"), F.max(rest - wanted).alias("spare"), F.min(F.least(wanted, F.lit(MIN_SHARED))).alias("least"))
+        return counts.where("spare >= 0 and columns >= least").select("a", "b")
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are as similar as asked for, by their whole rows."""
-        pairs = materialize(pairs.distinct())
+        pairs = materialize(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         owners = rows.where(F.col(key).isNotNull()).join(wanted, "class").groupBy("class").agg(F.min(key).alias(key))
         sets = materialize(_sets(docs, materialize(owners), key, text, size))
@@ -163,16 +172,14 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
             .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("y")), "b")
             .where(100 * overlap >= percent * (n + m - overlap)).select("a", "b"))
 
-    x, y = cells.where("class = first").alias("x"), cells.where("class != first").alias("y")
-    near = links(x.join(y, F.col("x.gram") == F.col("y.gram")).where(possible("x", "y")).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
+    first = F.col("order") == F.col("first")
+    near = links(alike(cells.where(first), cells.where(~first), F.lit(True)))
     groups = connected_components(near)
 
     cells = cells.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     mixed = cells.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
     cells = materialize(cells.join(mixed, "gram").select("gram", "class", "root", "n", "at"))
-    x, y = cells.alias("x"), cells.alias("y")
-    across = (x.join(y, F.col("x.gram") == F.col("y.gram")).where((F.col("x.root") < F.col("y.root")) & possible("x", "y"))
-              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
+    across = alike(cells, cells, F.col("x.root") < F.col("y.root"))
     groups = materialize(connected_components(near.unionByName(links(across))))
 
     members = rows.select(key, "n_shingles", "class").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn(
