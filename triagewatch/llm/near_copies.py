@@ -142,23 +142,24 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     that isn't null. Other columns are ignored; an empty table gives an empty result.
     """
     rows = materialize(incidence(docs, key, text, size, percent, most))
-    classes = rows.where("class is not null").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest"))
-    cells = classes.select("class", "n", F.posexplode("rarest").alias("at", "gram")).withColumn(
+    classes = materialize(rows.where("class is not null").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest")))
+    # similar rows share a column before this one, and the others that count in the first block are compared later
+    cells = classes.select("class", "n", F.posexplode("rarest").alias("at", "gram")).where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100)).withColumn(
         "order", F.shiftleft(F.col("at").cast("long"), 40) + F.col("class").bitwiseAND((1 << 40) - 1))
     shared = cells.groupBy("gram").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("first < last")
     cells = materialize(cells.join(shared.select("gram", "first"), "gram"))
 
     def alike(x: DataFrame, y: DataFrame, other: Column) -> DataFrame:
-        """Pairs (a, b) of rows that share enough columns, if ``other`` holds, their sizes allow it, and what both
-        have from the first shared column on does too."""
+        """Pairs (a, b) of rows that share enough of the first block, if ``other`` holds and their sizes allow it."""
         n, m = F.col("x.n"), F.col("y.n")
-        wanted, before = F.ceil(percent * (n + m) / (100 + percent)), F.least("x.at", "y.at")
+        # from the first column that they share on, both must have the overlap that is asked for
         rest = F.least(n - F.col("x.at"), m - F.col("y.at"))
-        both = x.alias("x").join(y.alias("y"), (F.col("x.gram") == F.col("y.gram")) & other
-                                 & (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (before + rest >= wanted))
-        counts = both.groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b")).agg(
-            F.count(F.lit(1)).alias("columns"), F.max(rest - wanted).alias("spare"), F.min(F.least(wanted, F.lit(MIN_SHARED))).alias("least"))
-        return counts.where("spare >= 0 and columns >= least").select("a", "b")
+        pairs = x.alias("x").join(y.alias("y"), (F.col("x.gram") == F.col("y.gram")) & other & (100 * F.least(n, m) >= percent * F.greatest(n, m))
+                                  & ((100 + percent) * rest >= percent * (n + m))).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+        for end in ("a", "b"):
+            pairs = pairs.join(classes.select(F.col("class").alias(end), F.struct("n", "rarest").alias(f"row_{end}")), end)
+        wanted = F.ceil(percent * (F.col("row_a.n") + F.col("row_b.n")) / (100 + percent))
+        return pairs.where(F.size(F.array_intersect("row_a.rarest", "row_b.rarest")) >= F.least(wanted, F.lit(MIN_SHARED))).select("a", "b")
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are as similar as asked for, by their whole rows."""
