@@ -7,11 +7,11 @@ which formats in the session zone; jobs pin the session to UTC (see
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO-8601 instant: date, 'T', hh:mm:ss, optional fraction, then Z or a +-hh:mm offset.
-ISO_INSTANT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -29,8 +29,18 @@ def is_bad_instant(text: Column) -> Column:
     return text.isNotNull() & parse_instant(text).isNull()
 
 
-def micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
+def latest_micros(df: DataFrame, column: str = "closure_ts") -> int | None:
+    """The latest instant of a column in microseconds since 1970; null for an empty table.
+
+    Instants are fetched as integers: as date-times they would pass through the
+    time zone of the machine that asks, and lose or gain an hour when its clocks change.
+    """
+    return df.agg(F.max(F.unix_micros(column))).first()[0]
+
+
+def instant(micros: int) -> Column:
+    """A literal instant; filters by it reach the Parquet scan."""
+    return F.timestamp_micros(F.lit(micros))
 
 
 def utc_hour(ts: Column) -> Column:
@@ -53,10 +63,6 @@ def iso_utc_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
-def minus_hours(ts: Column, hours: float) -> Column:
-    return F.timestamp_micros(F.unix_micros(ts) - F.lit(int(hours * MICROS_PER_HOUR)))
-
-
 # The same parse in SQL (DuckDB dialect), for reference statements of the reports.
 ISO_INSTANT_SQL_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
 

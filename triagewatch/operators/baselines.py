@@ -8,13 +8,11 @@ into a broadcast at run time when the measured profile side is small.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triagewatch import schema as S
-from triagewatch.functions.timefmt import MICROS_PER_DAY, MICROS_PER_HOUR
+from triagewatch.functions.timefmt import MICROS_PER_DAY, MICROS_PER_HOUR, instant, latest_micros
 from triagewatch.operators import signals as SG
 
 
@@ -48,10 +46,10 @@ def shift_split(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFra
     The latest closure is fetched as one scalar and the boundary applied as a
     literal, so filters on ``part`` reach the Parquet scan of a written log.
     """
-    latest = clean.agg(F.max("closure_ts")).first()[0]
+    latest = latest_micros(clean)
     if latest is None:
         return clean.withColumn("shift_start", F.lit(None).cast("timestamp")).withColumn("part", F.lit("history"))
-    start = F.lit(latest - timedelta(hours=shift_hours))
+    start = instant(latest - int(shift_hours * MICROS_PER_HOUR))
     return clean.withColumn("shift_start", start).withColumn(
         "part", F.when(F.col("closure_ts") >= start, "active").otherwise("history")
     )

@@ -14,14 +14,12 @@ signal frames, so a hot analyst is spread over many tasks.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagewatch import schema as S
 from triagewatch.functions.stats import round_half_up
-from triagewatch.functions.timefmt import MICROS_PER_MINUTE, iso_utc_text
+from triagewatch.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_MINUTE, instant, iso_utc_text, latest_micros, parse_instant
 from triagewatch.operators import baselines as BL
 from triagewatch.operators import frames
 from triagewatch.operators import ranksum as RS
@@ -88,21 +86,22 @@ def degradation_windows(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS,
     # The shift boundary as a literal (one scalar): the filters below then reach
     # the Parquet scan, and the active region reads only the row groups of its
     # last hours instead of the whole log.
-    latest = clean.agg(F.max("closure_ts")).first()[0]
+    latest = latest_micros(clean)
     if latest is None:
         return clean.sparkSession.createDataFrame([], _WINDOWS_SCHEMA)
-    start = latest - timedelta(hours=shift_hours)
+    start_us = latest - int(shift_hours * MICROS_PER_HOUR)
+    start = instant(start_us)
     v = clean.withColumn("v", F.col("enrichment_actions"))
-    history = v.where(F.col("closure_ts") < F.lit(start))
-    region = v.where(F.col("closure_ts") > F.lit(start - timedelta(microseconds=w_us))).withColumn(
-        "part", F.when(F.col("closure_ts") >= F.lit(start), "active").otherwise("history"))
+    history = v.where(F.col("closure_ts") < start)
+    region = v.where(F.col("closure_ts") > instant(start_us - w_us)).withColumn(
+        "part", F.when(F.col("closure_ts") >= start, "active").otherwise("history"))
     hist_counts = history.groupBy("analyst_id", "v").agg(F.count(F.lit(1)).alias("b"))
     seen = region.select("analyst_id", "v", F.lit(0).cast("long").alias("b"))
     values = hist_counts.unionByName(seen).groupBy("analyst_id", "v").agg(F.sum("b").alias("b"))
     hist = RS.history_histogram(values)
     per_analyst = hist.groupBy("analyst_id").agg(
         F.sum("b").alias("n2"),
-        F.sum(F.col("b") * F.col("b") * F.col("b") - F.col("b")).cast("double").alias("_tie_h"),
+        F.sum(RS.tie_term(F.col("b"))).alias("_tie_h"),
         F.min(F.when(F.col("b") > 0, F.col("v"))).alias("_h_min"),
         F.max(F.when(F.col("b") > 0, F.col("v"))).alias("_h_max"),
     ).where(F.col("n2") >= S.DEGRADATION_MIN_HISTORY)
@@ -132,7 +131,7 @@ def degradation_windows(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS,
         .join(per_analyst, "analyst_id")
         .withColumn("_ties", F.col("_tie_h") + F.col("_tie_w"))
         .withColumn("window_mean", F.col("_s1") / F.col("n1"))
-        .withColumn("_const_w", F.col("n1") * F.col("_s2") == F.col("_s1") * F.col("_s1"))
+        .withColumn("_const_w", F.col("n1").cast("double") * F.col("_s2") == F.col("_s1").cast("double") * F.col("_s1"))
         .withColumn("_const_h", F.col("_h_min") == F.col("_h_max"))
         .withColumn("_equal", F.col("window_mean") == F.col("_h_min"))
     )
@@ -157,7 +156,7 @@ def mann_whitney(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFr
         F.sum("a").alias("n1"),
         F.sum("b").alias("n2"),
         F.sum(F.col("a") * F.col("u")).alias("_u1"),
-        F.sum(t * t * t - t).cast("double").alias("_ties"),
+        F.sum(RS.tie_term(t)).alias("_ties"),
         F.count_if(F.col("a") > 0).alias("_na"),
         F.count_if(F.col("b") > 0).alias("_nb"),
         F.max(F.when(F.col("a") > 0, F.col("v"))).alias("_va"),
@@ -221,18 +220,14 @@ def anomaly_log(anomalies: DataFrame) -> DataFrame:
 
 def anomalies_in_window(anomalies: DataFrame, clean: DataFrame, mode: str = "8h") -> DataFrame:
     """Anomalies whose Timestamp lies inside the report window (8h, 24h or all)."""
-    latest, earliest = clean.agg(F.max("closure_ts"), F.min("closure_ts")).first()
+    hours = {"8h": 8, "24h": 24, "all": None}
+    if mode not in hours:
+        raise ValueError(f"unknown report window mode {mode!r}")
+    latest, earliest = clean.agg(F.max(F.unix_micros("closure_ts")), F.min(F.unix_micros("closure_ts"))).first()
     if latest is None:
         return anomalies.limit(0).select(*ANOMALY_COLUMNS)
-    hours = {"8h": 8, "24h": 24}
-    if mode == "all":
-        start = earliest
-    elif mode in hours:
-        start = latest - timedelta(hours=hours[mode])
-    else:
-        raise ValueError(f"unknown report window mode {mode!r}")
-    ts = F.to_timestamp(F.col("Timestamp"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    return anomalies.where(ts >= F.lit(start)).select(*ANOMALY_COLUMNS)
+    start = earliest if mode == "all" else latest - hours[mode] * MICROS_PER_HOUR
+    return anomalies.where(parse_instant(F.col("Timestamp")) >= instant(start)).select(*ANOMALY_COLUMNS)
 
 
 def baseline_histogram_sql() -> str:

@@ -70,13 +70,20 @@ def _exact_p_udf():
     return exact_p
 
 
+def tie_term(count: Column) -> Column:
+    """t^3 - t as a double: the cube of a count over two million doesn't fit a long."""
+    t = count.cast("double")
+    return t * t * t - t
+
+
 def p_value_columns(n1: Column, n2: Column, u1: Column, ties: Column) -> dict[str, Column]:
     """Normal-approximation pieces; ``ties`` = sum of (t^3 - t) over the pooled sample."""
+    n1, n2 = n1.cast("double"), n2.cast("double")
     prod = n1 * n2
     n = n1 + n2
     um = F.greatest(u1, prod - u1)
     # guarded divisions: empty and all-tied samples are decided by the rules instead
-    var = prod / 12.0 * ((n + 1) - F.try_divide(ties, (n * (n - 1)).cast("double")))
+    var = prod / 12.0 * ((n + 1) - F.try_divide(ties, n * (n - 1)))
     z = F.try_divide(um - prod / 2.0 - 0.5, F.sqrt(var))
     return {"_um": um, "_p_normal": two_sided_normal_p(z)}
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from triagewatch import schema as S
 from triagewatch.functions.stats import autonomy_level, band_engine, band_report, default_hep, round_half_up, sigmoid
-from triagewatch.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_MINUTE, iso_utc_text
+from triagewatch.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_MINUTE, instant, iso_utc_text, latest_micros
 
 ORDER = ["closure_ts", "triage_ts", "alert_id"]
 CORE_SIGNALS = ["triage_interval", "uninvestigated_closures", "enrichment_depth", "escalation_deviations",
@@ -60,10 +60,10 @@ def report_window(scored: DataFrame, mode: str = "8h") -> DataFrame:
     hours = {"8h": 8, "24h": 24}.get(mode)
     if hours is None:
         raise ValueError(f"unknown report window mode {mode!r}")
-    latest = scored.agg(F.max("closure_ts")).first()[0]
+    latest = latest_micros(scored)
     if latest is None:
         return scored
-    return scored.where(F.col("closure_ts") >= F.lit(latest - timedelta(hours=hours)))
+    return scored.where(F.col("closure_ts") >= instant(latest - hours * MICROS_PER_HOUR))
 
 
 def latest_per_analyst(scored: DataFrame) -> DataFrame:

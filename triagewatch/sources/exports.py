@@ -41,12 +41,20 @@ def _make_parser():
     import math
     import re
 
-    int_text = re.compile(r"^[+-]?[0-9]+$")
+    csv.field_size_limit(2**31 - 1)  # notes may be longer than the reader's default limit
+    int_text = re.compile(r"[+-]?[0-9]+\Z")
     long_cols = {"enrichment_actions"}
     int_cols = {"ai_accepted", "context_switch_count"}
     bool_cols = {"escalation_flag"}
     columns = RECORD_COLUMNS
 
+    def fits(value, bits):
+        """The whole part of a number, or null if it is none or has no room in its column."""
+        if not math.isfinite(value):
+            return None
+        value = math.trunc(value)
+        return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
     def csv_value(name, text):
         if text is None or text == "":
             return None
@@ -55,10 +63,10 @@ def _make_parser():
                 v = float(text.strip())
             except ValueError:
                 return None
-            return int(math.trunc(v)) if math.isfinite(v) else None
+            return fits(v, 64)
         if name in int_cols:
             t = text.strip()
-            return int(t) if int_text.match(t) else None
+            return fits(int(t), 32) if int_text.match(t) and len(t) < 20 else None
         if name in bool_cols:
             low = text.strip().lower()
             return True if low == "true" else False if low == "false" else None
@@ -70,11 +78,11 @@ def _make_parser():
         if name in long_cols:
             if isinstance(value, bool) or not isinstance(value, (int, float)):
                 return None
-            return int(math.trunc(value)) if math.isfinite(value) else None
+            return fits(value, 64)
         if name in int_cols:
             if isinstance(value, bool) or not isinstance(value, (int, float)):
                 return None
-            return int(math.trunc(value))
+            return fits(value, 32)
         if name in bool_cols:
             return value if isinstance(value, bool) else None
         if isinstance(value, str):
