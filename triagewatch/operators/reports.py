@@ -8,8 +8,6 @@ joined back (a bounded broadcast).
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -398,10 +396,10 @@ def _window_of(scored: DataFrame, rows: DataFrame, mode: str) -> DataFrame:
     hours = {"8h": 8, "24h": 24}.get(mode)
     if hours is None:
         raise ValueError(f"unknown report window mode {mode!r}")
-    latest = scored.agg(F.max("closure_ts")).first()[0]
+    latest = latest_micros(scored)
     if latest is None:
         return rows
-    return rows.where(F.col("closure_ts") >= F.lit(latest - timedelta(hours=hours)))
+    return rows.where(F.col("closure_ts") >= instant(latest - hours * MICROS_PER_HOUR))
 
 
 def anomaly_markers(anomalies: DataFrame, scored: DataFrame) -> DataFrame:
