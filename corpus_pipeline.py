@@ -45,7 +45,8 @@ def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
     vocabulary = read_vocabulary()
-    ids = docs.withColumn("token_ids", encoder(vocabulary)(F.col("text")))
+    # decoding reads the stored ids, so that a task needs one Python process at a time
+    ids = materialize(docs.withColumn("token_ids", encoder(vocabulary)(F.col("text"))))
     same = decoder(vocabulary)(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")
     return ids.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("decodes"))
 

@@ -123,7 +123,8 @@ def identify_language(text: Column, prototypes: dict[str, np.ndarray]) -> Column
             scores += [min(max(float(cosines[i, j]), 0.0), 1.0) if k else 0.0 for i, (j, k) in enumerate(zip(top, known, strict=True))]
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
-    return identify(text)
+    # else a filter on the language would have every text identified twice
+    return identify.asNondeterministic()(text)
 
 
 def part_of(key: Column, parts: int) -> Column:
