@@ -66,7 +66,7 @@ def test_optional_defaults_apply_only_to_absent_columns(files):
 
 
 def test_file_status_and_latest_export(files):
-    recs = EX.scan_exports(files)
+    recs = EX.scan_files(files)
     st = {r.file_path.rsplit("/", 1)[1]: r for r in IG.file_status(files, recs).collect()}
     assert st["analyst_logs_202606201000.csv"].status == "accepted"
     assert st["analyst_logs_202606201100.CSV"].status == "rejected"
@@ -77,3 +77,18 @@ def test_file_status_and_latest_export(files):
     assert st["analyst_logs_202606201400.xlsx"].records == 0
     latest = EX.latest_export(files).collect()
     assert {r.file_path for r in latest} == {"landing/site_002/analyst_logs_202606201300.csv"}
+
+
+def test_files_without_readable_records_are_rejected(spark):
+    required = HEADER.removesuffix(",mitre_tactic")
+    row = "ALERT_1,ANALYST_1,2026-06-20T10:00:00Z,2026-06-20T10:03:00Z,dismissed,low,low,2,True"
+    bodies = {  # made up for the test, one of them cut off
+        "cut.json": '[{"alert_id": "A', "empty.csv": required + "\n", "short.csv": "alert_id,analyst_id\n",
+        "no_notes.csv": required.removesuffix(",notes") + "\n" + row + "\n", "good.csv": required + "\n" + row + ",ok\n"}
+    files = spark.createDataFrame([(name, name.rsplit(".")[1], None, body) for name, body in bodies.items()], EXPORT_FILES_SCHEMA)
+    got = {r.file_path: tuple(r)[1:] for r in IG.file_status(files, EX.scan_files(files)).collect()}
+    assert got == {
+        "cut.json": ("rejected", 0, 0, "missing_column"), "empty.csv": ("accepted", 0, 0, None),
+        "short.csv": ("rejected", 0, 0, "missing_column"), "no_notes.csv": ("rejected", 1, 0, "missing_column"),
+        "good.csv": ("accepted", 1, 0, None)}
+    assert [r.file_path for r in EX.union_exports(files).orderBy("file_path").collect()] == ["good.csv", "no_notes.csv"]

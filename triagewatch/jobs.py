@@ -29,7 +29,7 @@ from triagewatch.operators import validation as V
 from triagewatch.plans import batch_run, ingest, learning, reporting
 from triagewatch.session import checkpoint_dir, materialize, use_utc
 from triagewatch.sources import exports as EX
-from triagewatch.sources import tables
+from triagewatch.sources import sinks, tables
 
 
 def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -59,33 +59,58 @@ def export_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_export_files(spark, base_dir)
 
 
+def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean log for reports that read it once and need few of its columns."""
+    return C.clean_log(raw_log(spark, base_dir))
+
+
 def blocks(log: DataFrame, window_minutes: float = S.WINDOW_MINUTES) -> DataFrame:
     """Per-analyst time-block widths for the frame passes of one job (one row per analyst)."""
     return materialize(frames.block_widths(log, window_minutes))
 
 
-def signal_rows(spark: SparkSession, base_dir: str, window_minutes: float = S.WINDOW_MINUTES) -> DataFrame:
+def frame_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     log = clean(spark, base_dir)
-    return SC.signal_table(log, current_profiles(spark, base_dir), window_minutes,
-                           block_minutes=blocks(log, window_minutes))
+    return SC.frame_signals(log, block_minutes=blocks(log))
 
 
-def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def rate_signals(spark: SparkSession, base_dir: str, window_minutes: float = S.WINDOW_MINUTES) -> DataFrame:
+    """Frame signals, and those relative to the analyst's baseline rates."""
+    log = clean(spark, base_dir)
+    signals = SC.frame_signals(log, window_minutes, blocks(log, window_minutes))
+    return SC.with_rates(signals, log, current_profiles(spark, base_dir))
+
+
+def score_log(log: DataFrame, profiles: DataFrame, widths: DataFrame) -> DataFrame:
     """Signals and scores; the signal table is materialized before the per-analyst lag pass."""
-    cur = current_profiles(spark, base_dir)
+    signals = materialize(SC.signal_table(log, profiles, block_minutes=widths))
+    return materialize(SC.score_table(signals, profiles, block_minutes=widths))
+
+
+def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     log = clean(spark, base_dir)
-    widths = blocks(log)
-    signals = materialize(SC.signal_table(log, cur, block_minutes=widths))
-    return materialize(SC.score_table(signals, cur, block_minutes=widths))
+    return score_log(log, current_profiles(spark, base_dir), blocks(log))
 
 
 def scored(spark: SparkSession, base_dir: str) -> DataFrame:
     return SC.scored_alerts(score_rows(spark, base_dir))
 
 
+def log_anomalies(log: DataFrame, profiles: DataFrame, widths: DataFrame) -> DataFrame:
+    windows = D.degradation_windows(log, block_minutes=widths)
+    return materialize(D.degradation_anomalies(D.degradation_states(windows, profiles)))
+
+
 def anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    windows = degradation_windows(spark, base_dir)
-    return D.degradation_anomalies(D.degradation_states(windows, current_profiles(spark, base_dir)))
+    log = clean(spark, base_dir)
+    return log_anomalies(log, current_profiles(spark, base_dir), blocks(log))
+
+
+def scores_and_anomalies(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Score rows and anomalies of one clean log."""
+    log, profiles = clean(spark, base_dir), current_profiles(spark, base_dir)
+    widths = blocks(log)
+    return score_log(log, profiles, widths), log_anomalies(log, profiles, widths)
 
 
 def features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,7 +124,7 @@ def validation_report(spark, base_dir):
 
 
 def quarantine_rows(spark, base_dir):
-    return V.quarantine_rows(raw_log(spark, base_dir))
+    return sinks.write_table(V.quarantine_rows(raw_log(spark, base_dir)), job_dir(spark, "quarantine_rows", base_dir))
 
 
 def domain_violations(spark, base_dir):
@@ -119,11 +144,11 @@ def repeated_deliveries(spark, base_dir):
 
 
 def clean_alert_log(spark, base_dir):
-    return clean(spark, base_dir)
+    return batch_run.write_clean_log(raw_log(spark, base_dir), job_dir(spark, "clean_alert_log", base_dir))
 
 
 def fill_notes(spark, base_dir):
-    return C.fill_notes(clean(spark, base_dir))
+    return C.fill_notes(clean_rows(spark, base_dir))
 
 
 def arrival_lateness(spark, base_dir):
@@ -163,15 +188,15 @@ def prepare_log(spark, base_dir):
 
 
 def triage_duration(spark, base_dir):
-    return SG.triage_duration(clean(spark, base_dir))
+    return SG.triage_duration(clean_rows(spark, base_dir))
 
 
 def shortcut_flag(spark, base_dir):
-    return SG.shortcut_flag(clean(spark, base_dir))
+    return SG.shortcut_flag(clean_rows(spark, base_dir))
 
 
 def blind_acceptance_flag(spark, base_dir):
-    return SG.blind_acceptance_flag(clean(spark, base_dir))
+    return SG.blind_acceptance_flag(clean_rows(spark, base_dir))
 
 
 def shift_split(spark, base_dir):
@@ -182,27 +207,46 @@ def window_peer_counts(spark, base_dir):
     return SG.window_counts(clean(spark, base_dir))
 
 
-def _signal(name, *cols):
-    def run(spark, base_dir):
-        return signal_rows(spark, base_dir).select(*S.ROW_COLUMNS, *cols)
+def triage_interval(spark, base_dir):
+    return frame_signals(spark, base_dir).select(*S.ROW_COLUMNS, "triage_interval")
 
-    run.__name__ = name
-    return run
 
+def enrichment_depth(spark, base_dir):
+    return frame_signals(spark, base_dir).select(*S.ROW_COLUMNS, "enrichment_depth")
 
-triage_interval = _signal("triage_interval", "triage_interval")
-enrichment_depth = _signal("enrichment_depth", "enrichment_depth")
-uninvestigated_closures = _signal("uninvestigated_closures", "uninvestigated_closures")
-escalation_deviations = _signal("escalation_deviations", "escalation_deviations")
-hourly_closure_rate = _signal("hourly_closure_rate", "hourly_closure_rate")
-automation_bias = _signal("automation_bias", "automation_bias_index")
-context_switching = _signal("context_switching", "context_switching")
-contextual_entropy = _signal("contextual_entropy", "contextual_entropy")
-mitre_workload = _signal("mitre_workload", "mitre_tactic", "mitre_workload")
+
+def uninvestigated_closures(spark, base_dir):
+    return frame_signals(spark, base_dir).select(*S.ROW_COLUMNS, "uninvestigated_closures")
+
+
+def automation_bias(spark, base_dir):
+    return frame_signals(spark, base_dir).select(*S.ROW_COLUMNS, "automation_bias_index")
+
+
+def context_switching(spark, base_dir):
+    return frame_signals(spark, base_dir).select(*S.ROW_COLUMNS, "context_switching")
+
+
+def escalation_deviations(spark, base_dir):
+    return rate_signals(spark, base_dir).select(*S.ROW_COLUMNS, "escalation_deviations")
+
+
+def hourly_closure_rate(spark, base_dir):
+    return rate_signals(spark, base_dir).select(*S.ROW_COLUMNS, "hourly_closure_rate")
+
+
+def contextual_entropy(spark, base_dir):
+    log = clean(spark, base_dir)
+    return SC.signal_sums(log, block_minutes=blocks(log)).select(*S.ROW_COLUMNS, "contextual_entropy")
+
+
+def mitre_workload(spark, base_dir):
+    workload = SG.mitre_workload(F.col("mitre_tactic")).alias("mitre_workload")
+    return clean_rows(spark, base_dir).select(*S.ROW_COLUMNS, "mitre_tactic", workload)
 
 
 def window_minutes_30(spark, base_dir):
-    x = signal_rows(spark, base_dir, window_minutes=30)
+    x = rate_signals(spark, base_dir, window_minutes=30)
     return x.select(*S.ROW_COLUMNS, "triage_interval", "enrichment_depth", "uninvestigated_closures",
                     "hourly_closure_rate")
 
@@ -220,7 +264,10 @@ def current_baselines(spark, base_dir):
 
 
 def baseline_profiles(spark, base_dir):
-    return BL.calibrate_profiles(clean(spark, base_dir))
+    log = clean(spark, base_dir)
+    profiles = materialize(BL.calibrate_profiles(log))
+    batch_run.store_profiles(spark, profiles, log, job_dir(spark, "baseline_profiles", base_dir))
+    return profiles
 
 
 def baseline_with_defaults(spark, base_dir):
@@ -273,7 +320,7 @@ def burnout_risk(spark, base_dir):
 
 
 def scored_alerts(spark, base_dir):
-    return scored(spark, base_dir)
+    return sinks.write_by_date(scored(spark, base_dir), job_dir(spark, "scored_alerts", base_dir))
 
 
 def score_alerts_run(spark, base_dir):
@@ -302,7 +349,7 @@ def degradation_states(spark, base_dir):
 
 
 def degradation_anomalies(spark, base_dir):
-    return anomalies(spark, base_dir)
+    return sinks.write_table(anomalies(spark, base_dir), job_dir(spark, "degradation_anomalies", base_dir))
 
 
 def anomaly_log(spark, base_dir):
@@ -310,7 +357,8 @@ def anomaly_log(spark, base_dir):
 
 
 def anomalies_in_window(spark, base_dir, mode="8h"):
-    return D.anomalies_in_window(anomalies(spark, base_dir), clean(spark, base_dir), mode)
+    log = clean(spark, base_dir)
+    return D.anomalies_in_window(log_anomalies(log, current_profiles(spark, base_dir), blocks(log)), log, mode)
 
 
 def recommendation_warnings(spark, base_dir):
@@ -318,7 +366,8 @@ def recommendation_warnings(spark, base_dir):
 
 
 def anomaly_markers(spark, base_dir):
-    return R.anomaly_markers(anomalies(spark, base_dir), scored(spark, base_dir))
+    rows, found = scores_and_anomalies(spark, base_dir)
+    return R.anomaly_markers(found, SC.scored_alerts(rows))
 
 
 # ---- learning -------------------------------------------------------------------------
@@ -344,8 +393,8 @@ def fatigue_model_cv(spark, base_dir):
 
 
 def train_fatigue_model(spark, base_dir):
-    return learning.train_fatigue_model(spark, features(spark, base_dir),
-                                        job_dir(spark, "train_fatigue_model", base_dir), evaluate=True)
+    return learning.train_fatigue_model(spark, score_rows(spark, base_dir),
+                                        job_dir(spark, "train_fatigue_model", base_dir))
 
 
 def forecast_summary(spark, base_dir):
@@ -366,8 +415,8 @@ def latest_per_analyst(spark, base_dir):
 
 
 def shift_kpis(spark, base_dir, mode="8h"):
-    s = scored(spark, base_dir)
-    return R.shift_kpis(R.report_window(s, mode), D.anomalies_in_window(anomalies(spark, base_dir), s, mode))
+    rows, found = scores_and_anomalies(spark, base_dir)
+    return R.shift_kpis(R.report_window(rows, mode), D.anomalies_in_window(found, rows, mode))
 
 
 def distinct_analysts(spark, base_dir):
@@ -424,18 +473,20 @@ def focus_record(spark, base_dir, mode="8h"):
 
 
 def recommendations(spark, base_dir, mode="8h"):
-    s = scored(spark, base_dir)
-    return R.recommendations(R.focus_record(s, mode), R.recommendation_warnings(anomalies(spark, base_dir)))
+    rows, found = scores_and_anomalies(spark, base_dir)
+    return R.recommendations(R.focus_record(SC.scored_alerts(rows), mode), R.recommendation_warnings(found))
 
 
 def rebalance_payload(spark, base_dir, mode="8h"):
-    return R.rebalance_payload(R.focus_record(scored(spark, base_dir), mode))
+    payload = R.rebalance_payload(R.focus_record(scored(spark, base_dir), mode))
+    return reporting.write_rebalance(payload, job_dir(spark, "rebalance_payload", base_dir))
 
 
 def panel_payload(spark, base_dir, mode="8h"):
-    s = scored(spark, base_dir)
+    rows, found = scores_and_anomalies(spark, base_dir)
+    s = SC.scored_alerts(rows)
     focus = R.focus_record(s, mode)
-    recs = R.recommendations(focus, R.recommendation_warnings(anomalies(spark, base_dir)))
+    recs = R.recommendations(focus, R.recommendation_warnings(found))
     return R.panel_payload(recs, focus, s, mode)
 
 
@@ -444,6 +495,8 @@ def focus_analyst(spark, base_dir, mode="8h", analysts=None):
 
 
 def dashboard_refresh(spark, base_dir, mode="8h"):
-    s = scored(spark, base_dir)
-    return reporting.refresh(spark, s, anomalies(spark, base_dir), current_profiles(spark, base_dir),
-                             job_dir(spark, "dashboard_refresh", base_dir), mode)
+    rows, found = scores_and_anomalies(spark, base_dir)
+    risks = materialize(learning.with_risk(rows, L.fit_forest(L.feature_matrix(rows))).select(
+        *SC.SCORED_COLUMNS, "risk_prob", "risk_pred"))
+    return reporting.refresh(spark, risks, found, current_profiles(spark, base_dir),
+                             job_dir(spark, "dashboard_refresh", base_dir), mode, learning.prediction_flags(risks))

@@ -1,7 +1,8 @@
 """File-level validation of export files for the ingestion job.
 
 A file is accepted only when every record passes validation and, for CSV, its
-header names all ten required columns; otherwise the whole file is rejected.
+header names all ten required columns; otherwise the whole file is rejected.  A
+body that can't be read as its format names no columns, so its file is rejected too.
 Files with other extensions are reported as unsupported.
 """
 
@@ -20,24 +21,28 @@ STATUS_COLUMNS = ["file_path", "status", "records", "bad_records", "first_rule"]
 
 
 def record_failures(records: DataFrame) -> DataFrame:
-    """Per record: the lowest failing rule order (null when valid), missing header columns included."""
+    """The lowest failing rule order (null when valid): of each record, and of each file's header (record 0)."""
     rules = rule_columns(records)
     missing = F.lit(False)
     for c in S.REQUIRED_COLUMNS:
         missing = missing | ~F.array_contains("file_columns", c)
-    missing = (F.col("file_format") == "csv") & missing
+    missing = F.col("file_columns").isNull() | ((F.col("file_format") == "csv") & missing)
     first = F.lit(None).cast("int")
     for order, name in reversed(ERROR_ORDER):
-        cond = missing if name == "missing_column" else rules[name]
-        first = F.when(cond, F.lit(order)).otherwise(first)
-    return records.withColumn("_first_order", first)
+        if name != "missing_column":
+            first = F.when(rules[name], F.lit(order)).otherwise(first)
+    header = F.when(missing, F.lit(RULE_ORDER["missing_column"]))
+    return records.withColumn("_first_order", F.when(F.col("record_no") == 0, header).otherwise(first))
 
 
 def file_status(files: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per export file: accepted, rejected or unsupported, with record counts."""
+    """One row per export file: accepted, rejected or unsupported, with record counts.
+
+    ``records`` are those of ``exports.scan_files``.
+    """
     per_file = record_failures(records).groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("_first_order").isNotNull()).alias("bad_records"),
+        F.count_if(F.col("record_no") > 0).alias("records"),
+        F.count_if((F.col("record_no") > 0) & F.col("_first_order").isNotNull()).alias("bad_records"),
         F.min("_first_order").alias("_first"),
     )
     names = F.create_map(*[x for order, name in ERROR_ORDER for x in (F.lit(order), F.lit(name))])
@@ -56,4 +61,4 @@ def file_status(files: DataFrame, records: DataFrame) -> DataFrame:
 def accepted_records(status: DataFrame, records: DataFrame) -> DataFrame:
     """Records of accepted files, as raw-log rows ready to append to the log table."""
     ok = status.where(F.col("status") == "accepted").select("file_path")
-    return records.join(ok, "file_path", "left_semi")
+    return records.where(F.col("record_no") > 0).join(ok, "file_path", "left_semi")

@@ -213,6 +213,6 @@ def evaluate(features: DataFrame, k: int = 5, parallelism: int = 6) -> DataFrame
     rows = [("split", n, float(results[0][n])) for n in names]
     rows += [("cv", n, float(sum(r[n] for r in results[1:]) / k)) for n in names]
     spark = features.sparkSession
-    for df in (split, folds):
+    for df in (split, folds, features):
         df.unpersist()
     return spark.createDataFrame(rows, "evaluation string, metric string, value double")

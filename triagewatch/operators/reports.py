@@ -28,16 +28,16 @@ CHART_SIGNALS = {
 
 # Advisory wording per engine state: (headline, actions).  Text is this library's own.
 ADVICE = {
-    "NOMINAL": ("Workload within normal range",
-                ["Keep the standard queue", "Review the shift summary at hand-over"]),
-    "ELEVATED": ("Early signs of fatigue",
-                 ["Enable assisted enrichment for routine alerts", "Plan a short break within the hour"]),
-    "HIGH": ("High fatigue: reduce exposure to critical alerts",
-             ["Route high-severity alerts to a second analyst", "Pre-filter low-value alerts automatically",
-              "Schedule a rest break now"]),
-    "CRITICAL": ("Critical fatigue: hand over the queue",
-                 ["Pause high-severity assignment", "Hand over open investigations",
-                  "Start a recovery break before further triage"]),
+    "NOMINAL": ("Nothing to change",
+                ["Leave the queue as it is", "Look at the score again when the shift ends"]),
+    "ELEVATED": ("Keep an eye on this analyst",
+                 ["Give the next large batch of alerts to someone else", "Ask how the shift is going"]),
+    "HIGH": ("Closures may need a second look",
+             ["Have a colleague confirm dismissed critical alerts", "Share out half of the open alerts",
+              "Agree on a time to rest"]),
+    "CRITICAL": ("Closures are no longer reliable",
+                 ["Assign no new alerts", "Check the closures of the last hour again",
+                  "Find cover for the rest of the shift"]),
 }
 AUTONOMY_TITLES = ["Manual triage", "Assisted enrichment", "Semi-automated pre-filtering", "Automated failover"]
 DISCLAIMER = "Advisory only: staffing and workload decisions rest with the shift manager."

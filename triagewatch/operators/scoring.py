@@ -32,11 +32,17 @@ PROFILE_SCORE_FIELDS = [
 ]
 
 
+def frame_signals(clean: DataFrame, window_minutes: float = S.WINDOW_MINUTES,
+                  block_minutes: float | None = None) -> DataFrame:
+    """Clean log + the signals that follow from sums over each row's frame."""
+    sums = SG.window_sums(clean, window_minutes, block_minutes)
+    return sums.withColumns(SG.arrival_signals(sums)).withColumns(SG.peer_signals())
+
+
 def signal_sums(clean: DataFrame, window_minutes: float = S.WINDOW_MINUTES,
                 block_minutes: float | None = None) -> DataFrame:
     """Clean log + every rolling signal that needs no baseline (frame sums, entropy, workload)."""
-    sums = SG.window_sums(clean, window_minutes, block_minutes)
-    x = sums.withColumns(SG.arrival_signals(sums)).withColumns(SG.peer_signals())
+    x = frame_signals(clean, window_minutes, block_minutes)
     x = SG.contextual_entropy(clean, x, window_minutes, block_minutes)
     return x.withColumn("mitre_workload", SG.mitre_workload(F.col("mitre_tactic")))
 

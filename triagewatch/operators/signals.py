@@ -198,10 +198,6 @@ FROM agg a JOIN entropy e USING (alert_id, analyst_id, triage_ts)
 """
 
 
-def keyed_sql(inner: str, columns: str) -> str:
-    return f"SELECT alert_id, analyst_id, triage_ts, closure_ts, {columns} FROM ({inner}) s"
-
-
 def _per_row(columns: str, window_minutes: float = S.WINDOW_MINUTES) -> str:
     return f"SELECT alert_id, analyst_id, triage_ts, closure_ts, {columns} FROM ({signals_sql(window_minutes)}) s"
 

@@ -41,21 +41,25 @@ def dashboard_tables(scored: DataFrame, anomalies: DataFrame, current: DataFrame
     return tables
 
 
+def write_rebalance(payload: DataFrame, out_dir: str) -> DataFrame:
+    """Write the rebalance table, and its messages as lines of JSON for a message shipper."""
+    table = sinks.write_table(payload, os.path.join(out_dir, "rebalance_payload"))
+    table.select("payload").write.mode("overwrite").text(os.path.join(out_dir, "rebalance_messages"))
+    return table
+
+
 def refresh(spark: SparkSession, scored: DataFrame, anomalies: DataFrame, current: DataFrame, out_dir: str,
             mode: str = "8h", flags: DataFrame | None = None) -> DataFrame:
     """Write every report table under ``out_dir``; returns (table, rows) for the refresh."""
-    scored = scored.cache()
-    written = []
+    written = {}
     for name, table in dashboard_tables(scored, anomalies, current, mode, flags).items():
-        path = os.path.join(out_dir, name)
-        sinks.write_table(table, path)
-        written.append((name, path))
-    # one queue-rebalance message per analyst, as JSON lines for a message shipper
-    (sinks.read_table(spark, os.path.join(out_dir, "rebalance_payload")).select("payload")
-     .write.mode("overwrite").text(os.path.join(out_dir, "rebalance_messages")))
+        if name == "rebalance_payload":
+            written[name] = write_rebalance(table, out_dir)
+        else:
+            written[name] = sinks.write_table(table, os.path.join(out_dir, name))
     out = None
-    for name, path in written:
-        part = sinks.read_table(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(
+    for name, table in written.items():
+        part = table.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.col("rows").cast("long"))
         out = part if out is None else out.unionByName(part)
     return out

@@ -124,10 +124,11 @@ def _make_parser():
                 elif kind == "json":
                     try:
                         rows, named = parse_json(path, body or "[]")
-                    except ValueError:
-                        rows, named = [], []
+                    except (ValueError, RecursionError):
+                        rows, named = [], None
                 else:
                     continue
+                out.append([path, kind, 0] + [None] * len(columns) + [named])
                 for r in rows:
                     out.append(r + [named])
             frame = pd.DataFrame(out, columns=SCAN_COLUMNS)
@@ -141,14 +142,23 @@ def _make_parser():
     return run
 
 
-def scan_exports(files: DataFrame) -> DataFrame:
-    """All CSV and JSON records with lineage and the columns each file names."""
+def scan_files(files: DataFrame) -> DataFrame:
+    """All CSV and JSON records with lineage and the columns each file names.
+
+    Record 0 stands for the file itself, so files without records show up too; its
+    ``file_columns`` is null if the body couldn't be read.
+    """
     supported = files.where(F.lower("file_extension").isin("csv", "json")).select(
         "file_path", "file_extension", "body"
     )
     return supported.mapInPandas(_make_parser(), SCAN_SCHEMA)
 
 
+def scan_exports(files: DataFrame) -> DataFrame:
+    """The records alone."""
+    return scan_files(files).where(F.col("record_no") > 0)
+
+
 def scan_csv_exports(files: DataFrame) -> DataFrame:
     return scan_exports(files).where(F.col("file_format") == "csv").select(*OUTPUT_COLUMNS)
 

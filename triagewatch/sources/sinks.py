@@ -1,9 +1,9 @@
 """Writers for the job outputs.
 
-Tables are Parquet folders.  Large tables are partitioned by closure date so a
-rerun or a streaming upsert rewrites only the dates it touches (dynamic
-partition overwrite), and files are sorted by analyst and closure time so
-per-analyst reads prune row groups.
+Tables are Parquet folders.  Large tables are partitioned by date and written in
+ranges of the sort order, so a busy day becomes several sorted files instead of
+one task's work, and per-analyst reads prune files and row groups.  Writers
+return the written table, so that later steps read it instead of computing it again.
 """
 
 from __future__ import annotations
@@ -15,33 +15,52 @@ from pyspark.sql import functions as F
 
 from triagewatch.functions.timefmt import utc_date
 
+LOG_ORDER = ["analyst_id", "closure_ts"]
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def write_by_date(df: DataFrame, path: str, ts: str = "closure_ts", sort: list[str] | None = None,
-                  mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Write partitioned by the UTC date of ``ts``; optionally replace only the dates present."""
-    out = df.withColumn("closure_date", utc_date(F.col(ts)))
-    out = out.repartition("closure_date")
+
+def write_by_date(df: DataFrame, path: str) -> DataFrame:
+    """Write log rows by the UTC date of their closure, sorted by analyst and closure time."""
+    order = ["closure_date", *LOG_ORDER]
+    (df.withColumn("closure_date", utc_date(F.col("closure_ts")))
+     .repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite").partitionBy("closure_date").parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def replace_partitions(df: DataFrame, path: str, partition: str, sort: list[str] | None = None) -> None:
+    """Write ``df`` in place of the partitions that it has rows of; others stay."""
     if sort:
-        out = out.sortWithinPartitions(*sort)
-    writer = out.write.mode(mode).partitionBy("closure_date")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+        df = df.repartitionByRange(partition, *sort).sortWithinPartitions(partition, *sort)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table has been written at ``path`` (works for any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-    )
+    fs, found = _file_system(spark, path)
+    return fs.exists(found) and len(fs.listStatus(found)) > 0
+
+
+def complete(spark: SparkSession, path: str) -> bool:
+    """True when the last write of an unpartitioned table at ``path`` has ended."""
+    fs, found = _file_system(spark, os.path.join(path, "_SUCCESS"))
+    return fs.exists(found)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a table that the caller has written itself."""
+    fs, found = _file_system(spark, path)
+    fs.delete(found, True)

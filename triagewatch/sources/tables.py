@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triagewatch import schema as S
 
@@ -53,11 +52,3 @@ def read_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_export_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw export files of the landing folder, one row per file with its whole body."""
     return _read(spark, table_path(base_dir, "export_files"), S.EXPORT_FILES_SCHEMA)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def one_row(spark: SparkSession) -> DataFrame:
-    return spark.range(1).select(F.lit(1).alias("_one"))
