@@ -79,6 +79,24 @@ def test_file_status_and_latest_export(files):
     assert {r.file_path for r in latest} == {"landing/site_002/analyst_logs_202606201300.csv"}
 
 
+def test_long_notes_are_read_whole(spark):
+    body = f"{HEADER}\nALERT_1,ANALYST_1,,,dismissed,low,low,1,True,{'x' * 200_000},Impact\n"
+    files = spark.createDataFrame([("long.csv", "csv", None, body)], EXPORT_FILES_SCHEMA)
+    assert len(EX.scan_csv_exports(files).first().notes) == 200_000
+
+
+def test_parse_failures(spark):
+    readable = {"a.csv": "x,y\n1\n1,2\n", "b.csv": "x,y", "c.csv": 'x,y\n1,a"b\n2,"c"d\n', "d.json": " [] ", "e.JSON": '[{"a": 1e999}]',
+                "f.csv": f'x\n"{"n" * 200_000}"\n', "g.csv": 'x\n"a\n\n""b"""\n', "h.json": '[{"a": ' + "9" * 5000 + "}]"}
+    broken = {  # made up for the test: cut off, of the wrong shape or with stray fields
+        "k.csv": "", "l.csv": " \n\t", "m.csv": 'x,y\n1,"a\n', "n.csv": "x,y\n1,2,3\n", "o.csv": '"x', "p.json": '{"a": 1}', "q.json": "[1]",
+        "r.json": '[{"a": NaN}]', "s.json": "", "t.json": '[{"a": 1}', "u.csv": 'x\n"a""\n'}
+    files = spark.createDataFrame(
+        [(name, name.rsplit(".")[1], None, body) for name, body in {**readable, **broken, "z.xlsx": "x,y\n1,2\n"}.items()], EXPORT_FILES_SCHEMA)
+    got = {r.file_path: r.reason for r in EX.parse_failures(files).collect()}
+    assert got == {**dict.fromkeys(broken, "unparseable"), "z.xlsx": "unsupported"}
+
+
 def test_files_without_readable_records_are_rejected(spark):
     required = HEADER.removesuffix(",mitre_tactic")
     row = "ALERT_1,ANALYST_1,2026-06-20T10:00:00Z,2026-06-20T10:03:00Z,dismissed,low,low,2,True"

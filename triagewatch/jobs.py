@@ -25,6 +25,7 @@ from triagewatch.operators import learning as L
 from triagewatch.operators import reports as R
 from triagewatch.operators import scoring as SC
 from triagewatch.operators import signals as SG
+from triagewatch.operators import trends as TR
 from triagewatch.operators import validation as V
 from triagewatch.plans import batch_run, ingest, learning, reporting
 from triagewatch.session import checkpoint_dir, materialize, use_utc
@@ -177,6 +178,10 @@ def latest_export(spark, base_dir):
     return EX.latest_export(export_files(spark, base_dir))
 
 
+def export_parse_failures(spark, base_dir):
+    return EX.parse_failures(export_files(spark, base_dir))
+
+
 def ingest_exports(spark, base_dir):
     return ingest.ingest_exports(spark, export_files(spark, base_dir), job_dir(spark, "ingest_exports", base_dir))
 
@@ -340,6 +345,10 @@ def mann_whitney(spark, base_dir):
     return D.mann_whitney(clean(spark, base_dir))
 
 
+def alert_rate_anomalies(spark, base_dir):
+    return D.alert_rate_anomalies(clean(spark, base_dir))
+
+
 def baseline_histogram(spark, base_dir):
     return D.baseline_histogram(clean(spark, base_dir))
 
@@ -494,9 +503,33 @@ def focus_analyst(spark, base_dir, mode="8h", analysts=None):
     return R.focus_analyst(scored(spark, base_dir), mode, analysts)
 
 
+def score_drift(spark, base_dir):
+    return TR.score_drift(scored(spark, base_dir))
+
+
+def fatigue_onset(spark, base_dir, pause_minutes=TR.PAUSE_MINUTES):
+    return TR.fatigue_onset(scored(spark, base_dir), pause_minutes)
+
+
+def review_queue(spark, base_dir):
+    return TR.review_queue(score_rows(spark, base_dir))
+
+
+def predicted_rows(rows: DataFrame) -> DataFrame:
+    """Scored rows with the risks that a model trained on all of them predicts."""
+    return materialize(learning.with_risk(rows, L.fit_forest(L.feature_matrix(rows))).select(
+        *SC.SCORED_COLUMNS, "risk_prob", "risk_pred"))
+
+
+def advisory_refresh(spark, base_dir, mode="8h"):
+    rows, found = scores_and_anomalies(spark, base_dir)
+    risks = predicted_rows(rows)
+    return reporting.refresh_advice(risks, found, learning.prediction_flags(risks),
+                                    job_dir(spark, "advisory_refresh", base_dir), mode)
+
+
 def dashboard_refresh(spark, base_dir, mode="8h"):
     rows, found = scores_and_anomalies(spark, base_dir)
-    risks = materialize(learning.with_risk(rows, L.fit_forest(L.feature_matrix(rows))).select(
-        *SC.SCORED_COLUMNS, "risk_prob", "risk_pred"))
+    risks = predicted_rows(rows)
     return reporting.refresh(spark, risks, found, current_profiles(spark, base_dir),
                              job_dir(spark, "dashboard_refresh", base_dir), mode, learning.prediction_flags(risks))

@@ -29,6 +29,9 @@ WINDOW_COLUMNS = ["alert_id", "analyst_id", "triage_ts", "closure_ts", "n1", "n2
 _WINDOWS_SCHEMA = ("alert_id string, analyst_id string, triage_ts timestamp, closure_ts timestamp, n1 bigint, "
                    "n2 bigint, u1 double, window_mean double, p_value double")
 ANOMALY_COLUMNS = ["Timestamp", "Analyst", "Signal", "Deviation", "p_value", "State"]
+#: Hours with closures that an analyst needs, in the shift and before it, for a test of closure rates.
+RATE_MIN_HOURS = 5
+RATE_MIN_HISTORY_HOURS = 10
 
 
 def baseline_histogram(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFrame:
@@ -143,18 +146,17 @@ def degradation_windows(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS,
     )
 
 
-def mann_whitney(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFrame:
-    """Per analyst: the whole active shift's enrichment counts against the analyst's history."""
-    split = BL.shift_split(clean, shift_hours)
-    counts = split.groupBy("analyst_id", F.col("enrichment_actions").alias("v")).agg(
-        F.count_if(F.col("part") == "active").alias("a"),
-        F.count_if(F.col("part") == "history").alias("b"),
-    )
+def compare_samples(counts: DataFrame) -> DataFrame:
+    """Rank-sum test per analyst of two samples, given as counts of each value ``v``:
+    ``a`` in the recent sample and ``b`` in the analyst's history."""
     h = RS.history_histogram(counts)
     t = F.col("a") + F.col("b")
+    v = F.col("v").cast("double")
     per = h.groupBy("analyst_id").agg(
         F.sum("a").alias("n1"),
         F.sum("b").alias("n2"),
+        F.try_divide(F.sum(F.col("a") * v), F.sum("a")).alias("window_mean"),
+        F.try_divide(F.sum(F.col("b") * v), F.sum("b")).alias("history_mean"),
         F.sum(F.col("a") * F.col("u")).alias("_u1"),
         F.sum(RS.tie_term(t)).alias("_ties"),
         F.count_if(F.col("a") > 0).alias("_na"),
@@ -171,7 +173,37 @@ def mann_whitney(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFr
         }
     )
     per = RS.finish_p_value(per, "n1", "n2", "_u1", "_ties", "_const_w", "_const_h", "_equal")
-    return per.select("analyst_id", F.col("n1").cast("long"), F.col("n2").cast("long"), "u1", "p_value")
+    return per.select("analyst_id", F.col("n1").cast("long"), F.col("n2").cast("long"), "window_mean", "history_mean", "u1", "p_value")
+
+
+def mann_whitney(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFrame:
+    """Per analyst: the whole active shift's enrichment counts against the analyst's history."""
+    split = BL.shift_split(clean, shift_hours)
+    counts = split.groupBy("analyst_id", F.col("enrichment_actions").alias("v")).agg(
+        F.count_if(F.col("part") == "active").alias("a"),
+        F.count_if(F.col("part") == "history").alias("b"),
+    )
+    return compare_samples(counts).drop("window_mean", "history_mean")
+
+
+def alert_rate_anomalies(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS) -> DataFrame:
+    """Analysts whose hourly closure counts in the active shift differ from their history; ``anomaly`` marks surges.
+
+    Hours count from the start of the shift. Only hours with closures are compared, since
+    the log doesn't tell time off from idle time.
+    """
+    latest = latest_micros(clean) or 0
+    start = latest - int(shift_hours * MICROS_PER_HOUR)
+    # the latest closure ends the shift and belongs to its last hour
+    closed = F.least(F.unix_micros("closure_ts"), F.lit(latest - 1))
+    hours = clean.groupBy("analyst_id", F.floor((closed - F.lit(start)) / F.lit(MICROS_PER_HOUR)).alias("hour")).agg(
+        F.count(F.lit(1)).alias("v"))
+    counts = hours.groupBy("analyst_id", "v").agg(
+        F.count_if(F.col("hour") >= 0).alias("a"), F.count_if(F.col("hour") < 0).alias("b"))
+    tested = compare_samples(counts).where((F.col("n1") >= RATE_MIN_HOURS) & (F.col("n2") >= RATE_MIN_HISTORY_HOURS))
+    surge = (F.col("p_value") < S.DEGRADATION_ALPHA) & (F.col("window_mean") > F.col("history_mean"))
+    return tested.withColumn("anomaly", surge).withColumn("p_value", round_half_up(F.col("p_value"), 4)).select(
+        "analyst_id", "n1", "n2", "window_mean", "history_mean", "u1", "p_value", "anomaly")
 
 
 def degradation_states(windows: DataFrame, current: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagewatch.functions.stats import band_engine
 from triagewatch.operators import degradation as D
 from triagewatch.operators import reports as R
+from triagewatch.session import materialize
 from triagewatch.sources import sinks
 
 
@@ -48,6 +50,27 @@ def write_rebalance(payload: DataFrame, out_dir: str) -> DataFrame:
     return table
 
 
+def refresh_advice(risks: DataFrame, anomalies: DataFrame, flags: DataFrame, out_dir: str, mode: str = "8h") -> DataFrame:
+    """Write each analyst's warnings, queue message and forecast, and sum them up in a row per analyst.
+
+    ``risks`` are scored rows with the model's predictions, ``flags`` the latest one of each
+    analyst. The summary is read from the stored tables, so it can't differ from them.
+    """
+    focus = materialize(R.focus_record(risks, mode))
+    warnings = sinks.write_table(R.recommendation_warnings(anomalies, flags), os.path.join(out_dir, "recommendation_warnings"))
+    messages = write_rebalance(R.rebalance_payload(focus, flags), out_dir)
+    forecast = sinks.write_table(R.forecast_summary(risks), os.path.join(out_dir, "forecast_summary"))
+    counts = warnings.groupBy("analyst_id").agg(
+        F.count(F.lit(1)).alias("warnings"), F.count_if(F.col("kind") != "predictive").alias("anomalies"))
+    rows = focus.join(messages, "analyst_id").join(forecast, "analyst_id").join(counts, "analyst_id", "left")
+    return rows.select(
+        "analyst_id", "focus_afi", band_engine(F.col("focus_afi")).alias("state"),
+        F.coalesce("anomalies", F.lit(0)).cast("long").alias("anomalies"),
+        F.coalesce("latest_risk_pred", F.lit(0)).cast("int").alias("prediction_flag"),
+        F.coalesce("warnings", F.lit(0)).cast("long").alias("warnings"),
+        F.col("trigger").alias("rebalance_required"), "rest_minutes")
+
+
 def refresh(spark: SparkSession, scored: DataFrame, anomalies: DataFrame, current: DataFrame, out_dir: str,
             mode: str = "8h", flags: DataFrame | None = None) -> DataFrame:
     """Write every report table under ``out_dir``; returns (table, rows) for the refresh."""

@@ -41,7 +41,6 @@ def _make_parser():
     import math
     import re
 
-    csv.field_size_limit(2**31 - 1)  # notes may be longer than the reader's default limit
     int_text = re.compile(r"[+-]?[0-9]+\Z")
     long_cols = {"enrichment_actions"}
     int_cols = {"ai_accepted", "context_switch_count"}
@@ -115,6 +114,7 @@ def _make_parser():
         return rows, named
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)  # notes may be longer than the reader's default limit
         for pdf in batches:
             out = []
             for path, ext, body in zip(pdf["file_path"], pdf["file_extension"], pdf["body"]):
@@ -183,6 +183,53 @@ def optional_defaults(files: DataFrame) -> DataFrame:
     return recs.select("file_path", "record_no", *cols)
 
 
+def _unreadable():
+    """Whether a file's body can't be read as its format (shipped to Python workers by value)."""
+    import csv
+    import io
+    import json
+
+    def no_number(text):
+        raise ValueError(f"{text} isn't JSON")
+
+    def broken_json(body):
+        try:
+            data = json.loads(body, parse_int=str, parse_float=str, parse_constant=no_number)
+        except (ValueError, RecursionError):
+            return True
+        return not isinstance(data, list) or not all(isinstance(x, dict) for x in data)
+
+    def broken_csv(body):
+        if not body.strip():
+            return True
+        # a line of its own after the body is read as such unless a quoted field is still open
+        records = csv.reader(io.StringIO(body + "\nend", newline=""))
+        record = header = next(records)
+        for record in records:
+            if len(record) > max(len(header), 1):
+                return True
+        return record is header or record != ["end"]
+
+    @F.pandas_udf(T.BooleanType())
+    def unreadable(kinds: pd.Series, bodies: pd.Series) -> pd.Series:
+        csv.field_size_limit(2**31 - 1)
+        check = {"csv": broken_csv, "json": broken_json}
+        return pd.Series([kind in check and check[kind](body or "") for kind, body in zip(kinds, bodies)], dtype="bool")
+
+    return unreadable
+
+
+def parse_failures(files: DataFrame) -> DataFrame:
+    """Files that can't be read at all: of an unsupported format, or with a broken body.
+
+    A CSV body is broken if it is blank, ends inside a quoted field or has a record longer
+    than its header; a JSON body if it isn't one array of objects.
+    """
+    kind = F.lower("file_extension")
+    reason = F.when(~kind.isin("csv", "json"), "unsupported").when(_unreadable()(kind, F.col("body")), "unparseable")
+    return files.select("file_path", "exported_at", reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def file_name(path_col):
     return F.regexp_extract(path_col, r"([^/]*)$", 1)
 
