@@ -58,34 +58,39 @@ def replies_by_turn(conversations: DataFrame, conversation: str = "conv_id", tur
         "role", "text", F.lit(0.0).alias("score"))
 
 
-def _jumps(messages: DataFrame) -> list[DataFrame]:
-    """Steps upwards over 1, 2, 4, ... messages: ``id``, ``up`` (null past the first message), ``top``
-    (the last one passed), ``score`` (their sum) and ``steps``. The last table reaches every root."""
+def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Steps upwards over 1, 2, 4, ... messages, and each message's whole way to the first one of its tree.
+
+    Both have ``id``, ``up`` (where it leads; null at the end of a way), ``top`` (the last
+    message passed), ``score`` (their sum) and ``steps``. Messages whose way is known stay out
+    of later joins, so one long conversation doesn't set all others in motion again.
+    """
     known = messages.select(F.col("id").alias("up"))
-    steps = [materialize(
+    rows = materialize(
         messages.select("id", F.col("parent").alias("up"), F.col("id").alias("top"), F.coalesce("score", F.lit(0.0)).alias("score"))
         .join(known.withColumn("found", F.lit(True)), "up", "left")
-        .select("id", F.when(F.col("found"), F.col("up")).alias("up"), "top", "score", F.lit(1).cast("long").alias("steps")))]
-    most = steps[0].count()
-    while steps[-1].where("up is not null").head(1) and 2 ** (len(steps) - 1) < most:
-        low, high = steps[-1].alias("low"), steps[-1].alias("high")
-        steps.append(materialize(low.join(high, F.col("low.up") == F.col("high.id"), "left").select(
-            "low.id", "high.up", F.coalesce("high.top", "low.top").alias("top"),
-            (F.col("low.score") + F.coalesce("high.score", F.lit(0.0))).alias("score"),
-            (F.col("low.steps") + F.coalesce("high.steps", F.lit(0))).alias("steps"))))
-    return steps
-
-
-def _best_branches(steps: list[DataFrame], branches: int) -> DataFrame:
+        .select("id", F.when(F.col("found"), F.col("up")).alias("up"), "top", "score", F.lit(1).cast("long").alias("steps")))
+    most, steps, ways = rows.count(), [rows.where("up is not null")], rows.where("up is null")
+    while steps[-1].head(1) and 2 ** (len(steps) - 1) < most:
+        low, high = steps[-1].alias("low"), steps[-1].unionByName(ways).alias("high")
+        rows = materialize(low.join(high, F.col("low.up") == F.col("high.id")).select(
+            "low.id", "high.up", "high.top", (F.col("low.score") + F.col("high.score")).alias("score"),
+            (F.col("low.steps") + F.col("high.steps")).alias("steps")))
+        steps.append(rows.where("up is not null"))
+        ways = ways.unionByName(rows.where("up is null"))
+    return steps, ways
+
+
+def _best_branches(steps: list[DataFrame], ways: DataFrame, branches: int) -> DataFrame:
     """The messages of each tree's best conversations: ``leaf``, ``id``, ``up`` (steps from the leaf) and ``score``."""
-    ways, parents = steps[-1].where("up is null"), steps[0].where("up is not null").select(F.col("up").alias("id")).distinct()
+    parents = steps[0].select(F.col("up").alias("id")).distinct()
     best = Window.partitionBy("top").orderBy(F.desc("score"), "id")
     leaves = (ways.join(parents, "id", "left_anti").select("id", "top", (F.col("score") / F.col("steps")).alias("score"))
               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches))
     path = materialize(leaves.select(F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up"), "score"))
-    for step in steps[:-1]:
-        further = path.join(step.where("up is not null").select("id", F.col("up").alias("next"), "steps"), "id")
-        path = materialize(path.unionByName(further.select(
+    for step in steps[:-1]:  # the last one leads nowhere, or around in circles
+        further = path.join(step.select("id", F.col("up").alias("next"), "steps"), "id")
+        path = path.unionByName(materialize(further.select(
             "leaf", F.col("next").alias("id"), (F.col("up") + F.col("steps")).alias("up"), "score")))
     return path
 
@@ -104,7 +109,7 @@ def format_conversations(messages: DataFrame, branches: int = BRANCHES) -> DataF
     """
     row = F.struct("parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), "score")
     messages = materialize(messages.where("id is not null").groupBy("id").agg(F.min(row).alias("row")).select("id", "row.*"))
-    path = _best_branches(_jumps(messages), branches)
+    path = _best_branches(*_jumps(messages), branches)
 
     def segment(text: Column, trained: Column) -> Column:
         return F.struct(text.alias("text"), trained.alias("trained"))
