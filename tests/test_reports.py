@@ -6,8 +6,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from triagewatch.operators import degradation as D
 from triagewatch.operators import reports as R
 from triagewatch.operators.scoring import SCORED_COLUMNS
+from triagewatch.plans import reporting
+from triagewatch.plans.learning import prediction_flags
 
 T0 = datetime(2026, 6, 30, 0, 0, 0)
 SCHEMA = ("alert_id string, analyst_id string, triage_ts timestamp, closure_ts timestamp, siem_provider string, "
@@ -83,6 +86,50 @@ def test_warnings_order_and_kinds(spark):
                  (3, "predictive", "")]
 
 
+@pytest.fixture(scope="module")
+def anomalies(spark):
+    return spark.createDataFrame(
+        [("2026-06-30T00:10:00Z", "B", "Enrichment Depth", -2.5, 0.01, "HIGH"),
+         ("2026-06-30T10:00:00Z", "A", "Enrichment Depth", -3.5, 0.001, "CRITICAL"),
+         ("2026-06-30T09:00:00Z", "A", "Enrichment Depth", -1.5, 0.04, "ELEVATED")],
+        "Timestamp string, Analyst string, Signal string, Deviation double, p_value double, State string")
+
+
+@pytest.fixture(scope="module")
+def risks(scored):
+    return scored.withColumn("risk_prob", F.col("afi_score") / 100).withColumn("risk_pred", (F.col("afi_score") > 55).cast("int"))
+
+
+def test_shift_kpis(scored, anomalies):
+    inside = D.anomalies_in_window(anomalies, scored, "8h")
+    assert {r.State for r in inside.collect()} == {"CRITICAL", "ELEVATED"}
+    assert tuple(R.shift_kpis(R.report_window(scored, "8h"), inside).first()) == (4, 2, 52.5, "ELEVATED", 120.0, 100.0, 4.0, 30.0)
+    assert tuple(R.shift_kpis(scored.limit(0), inside.limit(0)).first()) == (0, 0, 0.0, "NOMINAL", 0.0, 0.0, 0.0, 0.0)
+
+
+def test_anomaly_log_and_markers(scored, anomalies):
+    log = sorted((r.position, r.Analyst, r.State) for r in D.anomaly_log(anomalies.repartition(3)).collect())
+    assert log == [(1, "A", "CRITICAL"), (2, "A", "ELEVATED"), (3, "B", "HIGH")]
+    marks = {(r.alert_id, r.chart_signal, r.State, r.value) for r in R.anomaly_markers(anomalies, scored).collect()}
+    assert marks == {("a2", "Enrichment Depth", "CRITICAL", 4.0), ("b1", "Enrichment Depth", "HIGH", 4.0)}
+
+
+def test_chosen_analysts_fall_back_to_all_their_rows(scored):
+    got = {(r.alert_id, r.from_window) for r in R.focus_analyst(scored, "8h", ["A", "B"]).collect()}
+    assert got == {("a2", True), ("b1", False)}
+
+
+def test_advice_agrees_with_what_is_stored(spark, risks, anomalies, tmp_path):
+    advice = reporting.refresh_advice(risks, anomalies, prediction_flags(risks), str(tmp_path))
+    got = {r.analyst_id: tuple(r)[1:] for r in advice.collect()}
+    assert got == {"A": (95.0, "CRITICAL", 2, 1, 3, True, 20), "B": (60.0, "ELEVATED", 1, 1, 2, True, 0), "C": (10.0, "NOMINAL", 0, 0, 0, False, 0)}
+    forecast = {r.analyst_id: tuple(r)[1:] for r in spark.read.parquet(str(tmp_path / "forecast_summary")).collect()}
+    assert forecast == {"A": (0.95, 1, 1, 2, 50.0, "red"), "B": (0.6, 1, 1, 1, 100.0, "red"), "C": (0.1, 0, 1, 3, pytest.approx(100 / 3), "green")}
+    messages = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "rebalance_messages")).collect()]
+    assert {m["analyst"]: m["rebalance_required"] for m in messages} == {"A": True, "B": True, "C": False}
+    assert spark.read.parquet(str(tmp_path / "recommendation_warnings")).count() == 5
+
+
 def test_tactic_entropy(scored):
     t = {r.analyst_id: r for r in R.tactic_entropy(scored).collect()}
     assert t["C"].window_rows == 3 and t["C"].tactic_entropy == pytest.approx(1.0)

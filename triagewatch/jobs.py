@@ -189,7 +189,8 @@ def ingest_exports(spark, base_dir):
 # ---- preparation and signals ----------------------------------------------
 
 def prepare_log(spark, base_dir):
-    return SG.prepare_log(clean(spark, base_dir))
+    log = clean(spark, base_dir)
+    return SG.prepare_log(log, blocks(log))
 
 
 def triage_duration(spark, base_dir):
@@ -209,7 +210,8 @@ def shift_split(spark, base_dir):
 
 
 def window_peer_counts(spark, base_dir):
-    return SG.window_counts(clean(spark, base_dir))
+    log = clean(spark, base_dir)
+    return SG.window_counts(log, block_minutes=blocks(log))
 
 
 def triage_interval(spark, base_dir):
@@ -270,7 +272,7 @@ def current_baselines(spark, base_dir):
 
 def baseline_profiles(spark, base_dir):
     log = clean(spark, base_dir)
-    profiles = materialize(BL.calibrate_profiles(log))
+    profiles = materialize(BL.calibrate_profiles(log, block_minutes=blocks(log)))
     batch_run.store_profiles(spark, profiles, log, job_dir(spark, "baseline_profiles", base_dir))
     return profiles
 

@@ -134,13 +134,14 @@ def closure_rate_fallback(clean: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def calibrate_profiles(clean: DataFrame, shift_hours: float = S.SHIFT_HOURS,
-                       window_minutes: float = S.WINDOW_MINUTES) -> DataFrame:
+                       window_minutes: float = S.WINDOW_MINUTES,
+                       block_minutes: DataFrame | float | None = None) -> DataFrame:
     """Baseline profile per analyst from history: means and spreads of three signals and two rates.
 
     The three signals are arrival-frame signals recomputed on history rows alone.
     """
     hist = _history_or_all(shift_split(clean, shift_hours))
-    sums = SG.window_sums(hist, window_minutes)
+    sums = SG.window_sums(hist, window_minutes, block_minutes)
     return profiles_from_signals(sums.withColumns(SG.arrival_signals(sums)))
 
 

@@ -241,13 +241,9 @@ def degradation_anomalies(states: DataFrame) -> DataFrame:
 
 
 def anomaly_log(anomalies: DataFrame) -> DataFrame:
-    """Anomalies newest first with 1-based positions.
-
-    The anomaly table holds at most three rows per analyst, so a single ordered
-    window over it is bounded by the analyst count, not by the log size.
-    """
-    w = Window.orderBy(F.col("Timestamp").desc(), F.col("Analyst").asc(), F.col("State").asc())
-    return anomalies.select(F.row_number().over(w).cast("int").alias("position"), *ANOMALY_COLUMNS)
+    """Anomalies newest first with 1-based positions."""
+    return frames.with_position(anomalies.select(*ANOMALY_COLUMNS),
+                                F.col("Timestamp").desc(), F.col("Analyst").asc(), F.col("State").asc())
 
 
 def anomalies_in_window(anomalies: DataFrame, clean: DataFrame, mode: str = "8h") -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triagewatch.functions.timefmt import MICROS_PER_MINUTE
+from triagewatch.session import materialize
 
 DEFAULT_BLOCK_MINUTES = 360
 # Rows per (analyst, block) partition that adaptive sizing aims at.
@@ -183,6 +184,21 @@ def with_previous(
     return out.drop(*drop)
 
 
+def with_position(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add ``position``: the 1-based place of each row in an order that tells all rows apart.
+
+    Rows are numbered within ranges of the order, and each range starts after the rows
+    of those before it, so no task sorts the whole table.
+    """
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn("_at", within).join(starts, "_range").select(
+        (F.col("_before") + F.col("_at")).cast("int").alias("position"), *rows.columns)
+
+
 # ---------------------------------------------------------------------------
 # First k rows of the peer frame in (triage_ts, alert_id) order
 # ---------------------------------------------------------------------------

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from triagewatch import schema as S
 from triagewatch.functions.stats import autonomy_level, band_engine, band_report, default_hep, round_half_up, sigmoid
 from triagewatch.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_MINUTE, instant, iso_utc_text, latest_micros
+from triagewatch.operators.frames import with_position
 
 ORDER = ["closure_ts", "triage_ts", "alert_id"]
 CORE_SIGNALS = ["triage_interval", "uninvestigated_closures", "enrichment_depth", "escalation_deviations",
@@ -111,17 +112,8 @@ def shift_kpis(window_rows: DataFrame, window_anomalies: DataFrame) -> DataFrame
 
 
 def distinct_analysts(scored: DataFrame) -> DataFrame:
-    """Distinct analysts in code-point order with their row counts.
-
-    The table has one row per analyst, so the single ordered window is bounded
-    by the analyst count.
-    """
-    per = scored.groupBy("analyst_id").agg(F.count(F.lit(1)).alias("rows"))
-    return per.select(
-        F.row_number().over(Window.orderBy("analyst_id")).cast("int").alias("position"),
-        "analyst_id",
-        F.col("rows").cast("long"),
-    )
+    """Distinct analysts in code-point order with their row counts."""
+    return with_position(scored.groupBy("analyst_id").agg(F.count(F.lit(1)).alias("rows")), F.col("analyst_id"))
 
 
 def colour(score: Column) -> Column:
@@ -136,10 +128,10 @@ def speed_quality(scored: DataFrame) -> DataFrame:
     )
     speed = F.when(F.col("mean_triage") < 180, "fast").otherwise("slow")
     depth = F.when(F.col("mean_enrichment") >= 3.0, "high").otherwise("low")
-    w = Window.orderBy(F.col("mean_enrichment").desc(), F.col("mean_triage").asc(), F.col("analyst_id"))
-    return per.select(
+    ranked = with_position(per, F.col("mean_enrichment").desc(), F.col("mean_triage").asc(), F.col("analyst_id"))
+    return ranked.select(
         "analyst_id",
-        F.row_number().over(w).cast("int").alias("position"),  # one row per analyst
+        "position",
         "mean_triage",
         "mean_enrichment",
         F.col("r.afi_score").alias("last_afi"),
@@ -407,10 +399,10 @@ def anomaly_markers(anomalies: DataFrame, scored: DataFrame) -> DataFrame:
     charts = F.array(*[F.struct(F.lit(label).alias("chart_signal"), F.col(col).cast("double").alias("value"),
                                 F.lit(label.split(" ")[0].lower()).alias("_word"))
                        for label, col in CHART_SIGNALS.items()])
-    points = scored.select(*S.ROW_COLUMNS, iso_utc_text(F.col("closure_ts")).alias("_ts"), F.inline(charts))
     an = anomalies.select(F.col("Analyst").alias("analyst_id"), F.col("Timestamp").alias("_ts"),
                           F.lower("Signal").alias("_sig"), "State")
-    x = points.join(an, ["analyst_id", "_ts"]).where(F.col("_sig").contains(F.col("_word")))
+    found = scored.withColumn("_ts", iso_utc_text(F.col("closure_ts"))).join(an, ["analyst_id", "_ts"])
+    x = found.select(*S.ROW_COLUMNS, "_sig", "State", F.inline(charts)).where(F.col("_sig").contains(F.col("_word")))
     return x.select(*S.ROW_COLUMNS, "chart_signal", "State", "value").dropDuplicates(
         ["alert_id", "analyst_id", "triage_ts", "chart_signal", "State"])
 

@@ -229,9 +229,9 @@ MITRE_WORKLOAD_SQL = _clean_rows(
     ) + " END, 2.0) * 1.0 * 10.0, 2) AS mitre_workload")
 
 
-def prepare_log(clean: DataFrame) -> DataFrame:
+def prepare_log(clean: DataFrame, block_minutes: DataFrame | float | None = None) -> DataFrame:
     """Per-analyst closure order: 1-based position and gap to the previous closure (seconds)."""
-    x = frames.with_previous(clean.select(*S.ROW_COLUMNS), ["closure_ts"])
+    x = frames.with_previous(clean.select(*S.ROW_COLUMNS), ["closure_ts"], block_minutes)
     gap = (F.unix_micros("closure_ts") - F.unix_micros("prev1_closure_ts")) / F.lit(float(MICROS_PER_SECOND))
     return x.select(*S.ROW_COLUMNS, "seq", gap.alias("prev_gap_seconds"))
 
