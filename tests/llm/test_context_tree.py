@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import ODD, corpus
-from triagewatch.llm.context_tree import _CLASS, _log_gamma, learn_tree, score_texts
+from triagewatch.llm.context_tree import _cells, _distinct, _grow, _log_bytes, _log_gamma, score_texts
 
 
 def lower(text):
@@ -42,7 +42,7 @@ def tree_by_definition(texts, depth):
     def bits(text):
         data = lower(text).encode()
         for i, byte in enumerate(data):
-            context = tuple(int(_CLASS[data[i - k]]) if i >= k else 0 for k in range(1, depth + 1))
+            context = tuple(data[i - k] if i >= k else 0 for k in range(1, depth + 1))
             for k in range(8):
                 yield context, (k, byte >> (8 - k)), byte >> (7 - k) & 1
 
@@ -77,11 +77,12 @@ def tree_by_definition(texts, depth):
     return lambda text: sum(math.log10(p if bit else 1 - p) for context, place, bit in bits(text) for p in [one(context, place)])
 
 
-def test_tree_scores_equal_definition(spark):
+@pytest.mark.parametrize("depth", [1, 2, 4])
+def test_tree_scores_equal_definition(spark, depth):
     texts = [t for t in corpus(3, 8, words=12) if t and len(t) < 300][:14]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    score = tree_by_definition(texts[::2], 2)
-    got = score_texts(docs, docs.where("doc_id % 2 = 0"), depth=2).collect()
+    score = tree_by_definition(texts[::2], depth)
+    got = score_texts(docs, docs.where("doc_id % 2 = 0"), depth=depth).collect()
     assert all(abs(r.score - score(texts[r.doc_id])) < 1e-3 * max(1, abs(r.score)) for r in got)
 
 
@@ -90,12 +91,22 @@ def test_tree_is_a_distribution_and_codes_held_out_texts(spark):
     # invented words that never repeat, from syllables that do
     texts = [" ".join("".join(rng.choices(["tion", "ver", "qua", "lor", "mi", "es"], k=5)) for _ in range(60)) for _ in range(80)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    tree = learn_tree(docs.where("doc_id % 2 = 0"))
-    assert np.allclose((10.0 ** tree.astype(np.float64)).sum(axis=1), 1, atol=1e-4)
+    data = np.frombuffer("".join(texts[::2]).encode(), np.uint8)
+    levels = _grow(*_distinct(_cells(data, np.array([0, len(data)]), 3)), 3, 0)
+    contexts = np.array([int.from_bytes(x, "big") for x in (b"oit", b"  m", b"o\0\0", b"xyz", b"axy")], np.uint64)
+    nexts = (contexts[:, None] << np.uint64(8)) | np.arange(256, dtype=np.uint64)
+    assert np.allclose((10.0 ** _log_bytes(nexts.reshape(-1), levels)).reshape(-1, 256).sum(axis=1), 1, atol=1e-9)
     # the syllables' own entropy is 0.85 bits a byte
     assert all(0.8 < r.bits_per_byte < 1.2 for r in score_texts(docs, docs.where("doc_id % 2 = 0")).where("doc_id % 2 = 1").collect())
 
 
+def test_contexts_tell_digits_and_letters_of_all_scripts_apart(spark):
+    # each character follows from the one before it
+    texts = [(cycle * 40)[i:] for i in range(10) for cycle in ("3141592653"[::2] + "8", "жизнь мост", "!?;:")]
+    docs = spark.createDataFrame(list(enumerate(texts * 4)), "doc_id long, text string")
+    assert all(r.bits_per_byte < 0.3 for r in score_texts(docs, docs).collect())
+
+
 def test_odd_texts_and_empty_tables(spark):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
     untrained = score_texts(docs, docs.limit(0)).collect()
