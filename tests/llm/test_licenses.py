@@ -1,5 +1,7 @@
 import random
 import re
+from itertools import product
+from re import _parser
 
 from tests.llm.texts import ODD, prose
 from triagewatch.llm.licenses import PHRASES, read_rules, scan_licenses
@@ -59,6 +61,45 @@ def test_random_texts_equal_brute_force(spark):
     check(spark, [*texts, *ODD, "MIT license", "x MIT license", "cc by" * 3, "cc by " * 40])
 
 
+def spellings(pattern):
+    """Texts that a pattern matches: every choice between words, and repeated parts as few times as allowed and once."""
+    out = [""]
+    for kind, value in pattern:
+        match str(kind):
+            case "LITERAL":
+                parts = [chr(value)]
+            case "ANY":
+                parts = ["x"]
+            case "IN":
+                parts = [chr(x if str(k) == "LITERAL" else x[0]) for k, x in value]
+            case "SUBPATTERN":
+                parts = spellings(value[3])
+            case "BRANCH":
+                parts = [x for branch in value[1] for x in spellings(branch)]
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                parts = [*([] if value[0] else [""]), *spellings(value[2])]
+        out = [a + b for a, b in product(out, parts)]
+    return out
+
+
+def test_each_rule_is_tried_on_its_own_matches(spark):
+    missed = [(keyword, text) for keyword, _, pattern in read_rules() for text in spellings(_parser.parse(pattern)) if keyword not in text.split()]
+    assert missed == []
+    notices = {
+        "Copying and distribution of this file, with or without modification, are permitted in any medium without royalty": ["all-permissive"],
+        "FreeBSD License": ["bsd-2-clause"],
+        "OpenLDAP Public License": ["oldap"],
+        "Educational Community License": ["ecl-2.0"],
+        "Universal Permissive License": ["upl-1.0"],
+        "the Beer-Ware License": ["beerware"],
+        "BigScience Open RAIL-M": ["openrail"],
+        "GPL3 or later": ["gpl-3.0"],
+        "No part of this book may be reproduced": ["proprietary"],
+        "an open rail car, and a server with FreeBSD": [],
+    }
+    assert check(spark, list(notices)) == dict(enumerate(notices.values()))
+
+
 def test_rules_and_empty_table(spark):
     rules = read_rules()
     assert len(rules) > 200
