@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from tests.llm.texts import ODD, prose
-from triagewatch.llm.personal_data import KINDS, find_formats, find_personal_data, learn_potentials
+from triagewatch.llm.personal_data import KINDS, NONE, find_formats, find_personal_data, learn_potentials
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -68,6 +70,21 @@ def test_other_mentions_of_the_same_number_and_name_are_found(spark):
         assert {text[x.start:x.end] for x in r.spans if not x.by_pattern} == (want[r.doc_id] if r.doc_id < len(want) else set())
 
 
+def test_numbers_are_found_in_texts_where_no_pattern_matches(spark):
+    rng = random.Random(2)
+    # made-up phone numbers; order numbers are grouped in another way
+    texts = [f"call +1 (202) 555-{rng.randrange(1000, 9999)} about order {rng.randrange(10**8, 10**9)}" for _ in range(100)]
+    texts += [f"order {rng.randrange(10**8, 10**9)}" for _ in range(100)]
+    texts += ["call (202) 555-0147 today, or call 202 555 0147", "call 202-555-0148", "order 202555014"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    potentials = learn_potentials(docs)
+    # order numbers count as no personal data, those in texts without any phone number too
+    assert np.exp(potentials["groups 9 9"])[NONE] > 200 / 206
+    found = {r.doc_id: [texts[r.doc_id][x.start:x.end] for x in r.spans if not x.by_pattern]
+             for r in docs.select("doc_id", find_personal_data(docs.text, potentials).alias("spans")).collect()}
+    assert {k: v for k, v in found.items() if v} == {200: ["202) 555-0147", "202 555 0147"], 201: ["202-555-0148"]}
+
+
 def test_odd_texts(spark):
     docs = spark.createDataFrame([(t,) for t in ODD], "text string")
     potentials = learn_potentials(docs)

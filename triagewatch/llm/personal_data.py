@@ -7,7 +7,8 @@ those: its variables are the numbers and names that could be such mentions, next
 the spans found by pattern, whose labels are given. Neighbours in the text are linked,
 and so are mentions with the same digits or name, however far apart; loopy belief
 propagation then carries labels over these links until the whole text agrees. The
-potentials are counted from the spans found by pattern in all texts.
+potentials are counted over all texts, from the spans found by pattern and the numbers
+that aren't. Texts without any such span are decided about in the same way.
 """
 
 from __future__ import annotations
@@ -141,9 +142,7 @@ def learn_potentials(docs: DataFrame, text: str = "text") -> dict[str, np.ndarra
         for batch in batches:
             for value in batch.column(0):
                 whole = value.as_py() or ""
-                if not (spans := find_formats(whole)):
-                    continue
-                mentions = _mentions(whole, spans)
+                mentions = _mentions(whole, find_formats(whole))
                 for x in mentions:
                     seen.update((f, NONE if x.label is None else x.label, -1) for f in x.features)
                 # only what patterns found says how linked labels agree
@@ -178,6 +177,8 @@ def _labels(mentions: list[_Mention], potentials: dict[str, np.ndarray]) -> np.n
     for i, x in enumerate(mentions):
         if x.label is not None:
             own[i] = np.where(np.arange(len(LABELS)) == x.label, 0, -1e3)
+    if len(mentions) == 1:
+        return _probable(own)
     kinds, a, b = zip(*_links(mentions), strict=True)
     pair = np.array([potentials[k] for k in kinds])
     source, target = np.array(a + b), np.array(b + a)
@@ -191,6 +192,10 @@ def _labels(mentions: list[_Mention], potentials: dict[str, np.ndarray]) -> np.n
         messages = (messages + new - new.max(axis=1, keepdims=True)) / 2
     belief = own.copy()
     np.add.at(belief, target, messages)
+    return _probable(belief)
+
+
+def _probable(belief: np.ndarray) -> np.ndarray:
     probability = np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
     return np.where(probability.max(axis=1) >= MIN_PROBABILITY, belief.argmax(axis=1), NONE)
 
@@ -200,13 +205,12 @@ def find_personal_data(text: Column, potentials: dict[str, np.ndarray]) -> Colum
     and ``by_pattern``, ordered by start and then by kind as in ``KINDS``.
 
     Spans that the random field adds overlap none that patterns found. Null and empty
-    texts have none, and neither has a text in which no pattern matches.
+    texts have none. A text in which no pattern matches can have some that the field adds.
     """
     kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())])
 
     def find(whole: str) -> list[tuple]:
-        if not (spans := find_formats(whole)):
-            return []
+        spans = find_formats(whole)
         found = [(start, label, end, True) for start, end, label in spans]
         mentions = _mentions(whole, spans)
         if len(mentions) > len(spans):
