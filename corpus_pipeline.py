@@ -20,8 +20,14 @@ from triagewatch.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language, and fill in which one where it isn't given. Texts without letters go."""
-    found = docs.withColumn("_found", identify_language(F.col("text"), learn_prototypes(docs))["lang"])
+    """Keep documents in a language, and fill in which one where it isn't given. Texts without letters go.
+
+    Languages are learned from the documents that have one. If none has, texts with letters stay as they are.
+    """
+    prototypes = learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", identify_language(F.col("text"), prototypes)["lang"])
     kept = found.where(F.col("_found") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 

@@ -1,4 +1,4 @@
-from corpus_pipeline import no_near_copies
+from corpus_pipeline import known_language, no_near_copies
 
 
 def test_copies_with_a_few_other_words_go(spark):
@@ -7,3 +7,8 @@ def test_copies_with_a_few_other_words_go(spark):
     copy = ["other" if i == 30 else "words" if i == 70 else x for i, x in enumerate(words)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, " ".join(words[:60]))], "doc_id long, text string")
     assert sorted(r.doc_id for r in no_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
+def test_texts_with_letters_stay_where_no_language_is_given(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "жизнь", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, known_language(spark, docs, "").collect())) == [(1, "some words", None), (2, "жизнь", None)]
