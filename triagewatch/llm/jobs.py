@@ -16,11 +16,13 @@ from triagewatch.llm.chat import format_conversations, read_turns, trained_texts
 from triagewatch.llm.context_tree import score_texts
 from triagewatch.llm.decontamination import find_benchmark_passages
 from triagewatch.llm.exact_copies import exact_copies
+from triagewatch.llm.fingerprints import fingerprint, likeness
 from triagewatch.llm.language import identify_language, learn_prototypes, part_of
 from triagewatch.llm.licenses import scan_licenses
 from triagewatch.llm.near_copies import near_copies
 from triagewatch.llm.personal_data import KINDS, find_personal_data, learn_potentials
 from triagewatch.llm.repeated_lines import drop_repeated_lines
+from triagewatch.session import materialize
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,3 +114,18 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that are almost the same."""
     return near_copies(read_documents(spark, base_dir))
+
+
+def compared_versions(versions: DataFrame) -> DataFrame:
+    """How alike each document's fingerprint is to those of an edited version and of another document.
+
+    ``versions`` has ``doc_id``, ``text``, ``edited`` and ``next_id``, the id of the other document.
+    """
+    prints = materialize(versions.select(
+        "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), _digest(F.col("edited")).alias("edited_sha256"),
+        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint")))
+    other = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next"))
+    return prints.join(other, "next_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next")).alias("near_next"))
