@@ -15,12 +15,14 @@ from triagewatch.llm.byte_bpe import decoder, encoder, read_vocabulary
 from triagewatch.llm.chat import format_conversations, read_turns, trained_texts
 from triagewatch.llm.context_tree import score_texts
 from triagewatch.llm.decontamination import find_benchmark_passages
+from triagewatch.llm.digests import list_digests
 from triagewatch.llm.exact_copies import exact_copies
 from triagewatch.llm.fingerprints import fingerprint, likeness
 from triagewatch.llm.language import identify_language, learn_prototypes, part_of
 from triagewatch.llm.licenses import scan_licenses
 from triagewatch.llm.near_copies import near_copies
 from triagewatch.llm.personal_data import KINDS, find_personal_data, learn_potentials
+from triagewatch.llm.prefix_trie import prefix_paths, prefix_trie
 from triagewatch.llm.repeated_lines import drop_repeated_lines
 from triagewatch.session import materialize
 
@@ -129,3 +131,12 @@ def compared_versions(versions: DataFrame) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next")).alias("near_next"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each beginning that conversations share, and what is saved by keeping it once, to plan caches and packing."""
+    paths = prefix_paths(turns, conversations)
+    ends = list_digests(paths.where("last"), ["id0", "id1"], "conversation")
+    return prefix_trie(paths).join(ends, ["id0", "id1"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("sha256", _digest(F.lit(""))).alias("ends_sha256"))
