@@ -24,6 +24,7 @@ from triagewatch.llm.near_copies import near_copies
 from triagewatch.llm.personal_data import KINDS, find_personal_data, learn_potentials
 from triagewatch.llm.prefix_trie import prefix_paths, prefix_trie
 from triagewatch.llm.repeated_lines import drop_repeated_lines
+from triagewatch.llm.source_audit import audit_sources
 from triagewatch.session import materialize
 
 
@@ -140,3 +141,8 @@ def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return prefix_trie(paths).join(ends, ["id0", "id1"], "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
         F.coalesce("sha256", _digest(F.lit(""))).alias("ends_sha256"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, to find odd ones and to weigh them."""
+    return audit_sources(read_documents(spark, base_dir))
