@@ -27,7 +27,7 @@ from triagewatch.operators import scoring as SC
 from triagewatch.operators import signals as SG
 from triagewatch.operators import trends as TR
 from triagewatch.operators import validation as V
-from triagewatch.plans import batch_run, ingest, learning, reporting
+from triagewatch.plans import backfill, batch_run, ingest, learning, reporting
 from triagewatch.session import checkpoint_dir, materialize, use_utc
 from triagewatch.sources import exports as EX
 from triagewatch.sources import sinks, tables
@@ -336,6 +336,11 @@ def score_alerts_run(spark, base_dir):
                       "enrichment_depth", "hep_score", "burnout_risk_index")
 
 
+def backfill_scores(spark, base_dir):
+    """Every past alert scored by the 30 days before its own, for history that later alerts don't change."""
+    return backfill.backfill_scores(clean(spark, base_dir), job_dir(spark, "backfill_scores", base_dir))
+
+
 # ---- degradation ------------------------------------------------------------------
 
 def degradation_windows(spark, base_dir):
@@ -408,6 +413,14 @@ def train_fatigue_model(spark, base_dir):
                                         job_dir(spark, "train_fatigue_model", base_dir))
 
 
+def fatigue_early_warning(spark, base_dir):
+    """Alerts of the active shift that precede fatigue within the hour, by a model of earlier ones."""
+    log = clean(spark, base_dir)
+    widths = blocks(log)
+    scores = score_log(log, current_profiles(spark, base_dir), widths)
+    return learning.warn_early(spark, scores, job_dir(spark, "fatigue_early_warning", base_dir), widths)
+
+
 def forecast_summary(spark, base_dir):
     feats = features(spark, base_dir)
     pred = L.predict(L.fit_forest(feats), feats)

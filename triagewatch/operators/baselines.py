@@ -16,6 +16,10 @@ from triagewatch.functions.timefmt import MICROS_PER_DAY, MICROS_PER_HOUR, insta
 from triagewatch.operators import signals as SG
 
 
+#: Spreads of a profile are at least this, also where there is a single row.
+LEAST_SPREAD = 1e-4
+
+
 def current_baselines(stored: DataFrame) -> DataFrame:
     """One current profile per analyst: the version with the latest calibrated_at."""
     latest = F.max(F.struct(F.col("calibrated_at"), *[F.col(f) for f in S.BASELINE_FIELDS])).alias("p")
@@ -75,7 +79,8 @@ def _whole_days(first, last):
     return F.floor((F.unix_micros(last) - F.unix_micros(first)) / F.lit(MICROS_PER_DAY))
 
 
-def _hourly(n, first, last):
+def hourly_closures(n, first, last):
+    """Closures per hour over the whole days between the first and the last one."""
     return n / F.greatest(F.lit(1.0), F.lit(24.0) * _whole_days(first, last))
 
 
@@ -106,7 +111,7 @@ def rate_fallbacks(clean: DataFrame, profiles: DataFrame, global_max: DataFrame
     )
     closure_rate = (
         F.when(F.col("_p_hourly").isNotNull(), F.col("_p_hourly"))
-        .when(F.col("n_old") > 0, _hourly(F.col("n_old"), F.col("first_old"), F.col("last_old")))
+        .when(F.col("n_old") > 0, hourly_closures(F.col("n_old"), F.col("first_old"), F.col("last_old")))
         .otherwise(F.lit(S.DEFAULT_HOURLY_CLOSURES))
     )
     closure_source = (
@@ -167,7 +172,7 @@ def _history_or_all(split: DataFrame) -> DataFrame:
 
 def profiles_from_signals(sig: DataFrame) -> DataFrame:
     def spread(c):
-        return F.greatest(F.lit(1e-4), F.stddev_samp(c))
+        return F.greatest(F.lit(LEAST_SPREAD), F.stddev_samp(c))
 
     return sig.groupBy("analyst_id").agg(
         F.avg("triage_interval").alias("mean_triage_interval"),
@@ -177,7 +182,7 @@ def profiles_from_signals(sig: DataFrame) -> DataFrame:
         F.avg("enrichment_depth").alias("mean_enrichment_depth"),
         spread("enrichment_depth").alias("std_enrichment_depth"),
         F.avg(F.col("escalation_flag").cast("double")).alias("baseline_escalation_rate"),
-        _hourly(F.count(F.lit(1)), F.min("closure_ts"), F.max("closure_ts")).alias("baseline_hourly_closures"),
+        hourly_closures(F.count(F.lit(1)), F.min("closure_ts"), F.max("closure_ts")).alias("baseline_hourly_closures"),
     )
 
 

@@ -28,8 +28,8 @@ HASH_BUCKET_BITS = 20
 MISSING_FEATURE = -1.0
 
 
-def feature_matrix(scores: DataFrame) -> DataFrame:
-    """Fourteen model features per scored alert and the fatigue label."""
+def feature_matrix(scores: DataFrame, *more: str) -> DataFrame:
+    """Fourteen model features per scored alert and the fatigue label, and any ``more`` columns."""
     return scores.select(
         *S.ROW_COLUMNS,
         F.col("triage_interval").cast("double"),
@@ -47,6 +47,7 @@ def feature_matrix(scores: DataFrame) -> DataFrame:
         F.col("afi_lag1").alias("afi_lag_1"),
         F.col("afi_lag2").alias("afi_lag_2"),
         (F.col("afi_score") > S.FATIGUE_LABEL_CUT).cast("int").alias("label"),
+        *more,
     )
 
 
@@ -119,13 +120,12 @@ def stratified_folds(features: DataFrame, k: int = 5, seed: int = S.SPLIT_SEED)
     return ranked.withColumn("fold", F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int")).drop("_rank")
 
 
-def _model_input(features: DataFrame) -> DataFrame:
-    filled = features.fillna(MISSING_FEATURE, subset=[c for c in S.FEATURE_COLUMNS])
-    return filled.withColumns({c: F.col(c).cast("double") for c in S.FEATURE_COLUMNS})
+def _model_input(features: DataFrame, columns: list[str]) -> DataFrame:
+    return features.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_FEATURE)) for c in columns})
 
 
-def forest_pipeline() -> Pipeline:
-    assembler = VectorAssembler(inputCols=S.FEATURE_COLUMNS, outputCol="features")
+def forest_pipeline(columns: list[str]) -> Pipeline:
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
     forest = RandomForestClassifier(
         featuresCol="features",
         labelCol="label_d",
@@ -141,25 +141,22 @@ def forest_pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_forest(train: DataFrame) -> PipelineModel | float:
-    """Fit on weighted rows; a single-class input yields that class's constant probability."""
+def fit_forest(train: DataFrame, columns: list[str] = S.FEATURE_COLUMNS) -> PipelineModel | float:
+    """Fit on weighted rows of the feature ``columns``; a single-class input yields that class's constant probability."""
     labels = [r["label"] for r in train.select("label").distinct().collect()]  # at most two values
     if len(labels) < 2:
         return float(labels[0]) if labels else 0.0
-    data = with_weights(_model_input(train)).withColumn("label_d", F.col("label").cast("double"))
-    return forest_pipeline().fit(data)
+    data = with_weights(_model_input(train, columns)).withColumn("label_d", F.col("label").cast("double"))
+    return forest_pipeline(columns).fit(data)
 
 
-def predict(model: PipelineModel | float, rows: DataFrame) -> DataFrame:
+def predict(model: PipelineModel | float, rows: DataFrame, columns: list[str] = S.FEATURE_COLUMNS) -> DataFrame:
     """risk_prob = P(class 1); risk_pred = 1 when risk_prob > 0.5 (class 0 on ties)."""
     if isinstance(model, float):
         out = rows.withColumn("risk_prob", F.lit(model))
     else:
-        scored = model.transform(_model_input(rows))
-        out = scored.withColumn("risk_prob", vector_to_array("probability")[1]).drop(
-            "features", "rawPrediction", "probability", "prediction"
-        )
-        out = out.select(*rows.columns, "risk_prob")
+        scored = model.transform(_model_input(rows, columns))
+        out = scored.select(*rows.columns, vector_to_array("probability")[1].alias("risk_prob"))
     return out.withColumn("risk_pred", (F.col("risk_prob") > 0.5).cast("int"))
 
 
