@@ -69,4 +69,13 @@ def materialize(df):
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "triagewatch-stages", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table._materialized_at = path
+    return table
+
+
+def discard(*tables) -> None:
+    """Remove tables that ``materialize`` wrote, once nothing that is still to be computed reads them."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(table._materialized_at)
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
