@@ -59,6 +59,15 @@ def test_odd_keys_and_empty_table(spark):
     assert near_copies(spark.createDataFrame([(i, t) for i, t in enumerate(ODD)], docs.schema)).count() == len(ODD)
 
 
+def test_near_copies_without_a_key_and_with_a_repeated_one_link(spark):
+    rng = random.Random(9)
+    base = [prose(rng, 200) for _ in range(3)]
+    rows = [(None, base[0]), (5, edited(rng, base[0], 1)), (8, base[1]), (8, base[2]), (9, edited(rng, base[1], 1)), (10, edited(rng, base[2], 1)),
+            (None, prose(rng, 50)), (11, prose(rng, 50))]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 5), (5, 5), (8, 8), (8, 8), (9, 8), (10, 8), (11, 11)]
+
+
 def test_components_of_random_links(spark):
     rng = random.Random(1)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(160)] + [(1000 + i, 1001 + i) for i in range(150)]

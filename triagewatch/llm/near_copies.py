@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from triagewatch.llm import textbytes as tb
 from triagewatch.llm.columns import most_frequent
 from triagewatch.llm.components import connected_components
-from triagewatch.session import materialize
+from triagewatch.session import discard, materialize
 
 SHINGLE_WORDS = 3
 #: Pairs link when 100 times their overlap is at least this many times their union.
@@ -83,6 +83,12 @@ def _frequent(docs: DataFrame, text: str, size: int, most: int) -> tuple[np.ndar
     return keys[order], top["n"].to_numpy()[order]
 
 
+def _class(grams: np.ndarray) -> np.uint64:
+    """A number that stands for a whole set of shingles."""
+    with np.errstate(over="ignore"):
+        return tb.mix(np.array([tb.mix(grams).sum() + np.uint64(len(grams))], np.uint64))[0] if len(grams) else np.uint64(0)
+
+
 def incidence(docs: DataFrame, key: str, text: str, size: int, percent: int, most: int) -> DataFrame:
     """A row per document: ``key``, ``n_shingles``, ``class`` (of equal sets) and ``rarest``, its first block.
 
@@ -97,8 +103,7 @@ def incidence(docs: DataFrame, key: str, text: str, size: int, percent: int, mos
             for grams in document_shingles(batch.column(1), size):
                 n = len(grams)
                 sizes.append(n)
-                with np.errstate(over="ignore"):
-                    classes.append(tb.mix(np.array([tb.mix(grams).sum() + np.uint64(n)], np.uint64))[0] if n else 0)
+                classes.append(_class(grams))
                 if len(known) and n:
                     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                     grams = grams[np.argsort(np.where(known[at] == grams, counts[at], 0), kind="stable")]
@@ -116,18 +121,24 @@ def incidence(docs: DataFrame, key: str, text: str, size: int, percent: int, mos
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """Whole rows of the matrix for ``wanted`` (``key``, ``class``)."""
+    """Whole rows of the matrix of the documents with the ``wanted`` keys, by their ``class``.
+
+    A key can have several texts, so each row's class is found from its own text.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(document_shingles(batch.column(1), size))
+            sets = list(document_shingles(batch.column(0), size))
             yield pa.record_batch({
-                "class": batch.column(0),
+                "class": np.array([_class(x) for x in sets], np.uint64).view(np.int64),
                 "grams": tb.lists(np.concatenate(sets).view(np.int64) if sets else [], [len(x) for x in sets], pa.int64()),
             })
 
-    few = wanted.count() <= BROADCAST_IDS
-    found = docs.select(key, text).join(F.broadcast(wanted) if few else wanted, key)
-    return found.select("class", text).mapInArrow(rows, "class long, grams array<long>").dropDuplicates(["class"])
+    keys = wanted.where(F.col(key).isNotNull())
+    few = keys.count() <= BROADCAST_IDS
+    found = docs.select(key, text).join(F.broadcast(keys) if few else keys, key, "left_semi")
+    if wanted.where(F.col(key).isNull()).head(1):
+        found = found.unionByName(docs.select(key, text).where(F.col(key).isNull()))
+    return found.select(text).mapInArrow(rows, "class long, grams array<long>").dropDuplicates(["class"])
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
@@ -147,7 +158,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     cells = classes.select("class", "n", F.posexplode("rarest").alias("at", "gram")).where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100)).withColumn(
         "order", F.shiftleft(F.col("at").cast("long"), 40) + F.col("class").bitwiseAND((1 << 40) - 1))
     shared = cells.groupBy("gram").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("first < last")
-    cells = materialize(cells.join(shared.select("gram", "first"), "gram"))
+    shared_cells = cells = materialize(cells.join(shared.select("gram", "first"), "gram"))
 
     def alike(x: DataFrame, y: DataFrame, other: Column) -> DataFrame:
         """Pairs (a, b) of rows that share enough of the first block, if ``other`` holds and their sizes allow it."""
@@ -165,13 +176,15 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         """Those of the pairs (a, b) that are as similar as asked for, by their whole rows."""
         pairs = materialize(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-        owners = rows.where(F.col(key).isNotNull()).join(wanted, "class").groupBy("class").agg(F.min(key).alias(key))
+        owners = rows.join(wanted, "class").groupBy("class").agg(F.min(key).alias(key)).select(key).distinct()
         sets = materialize(_sets(docs, materialize(owners), key, text, size))
         n, m, overlap = F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y"))
-        return materialize(
+        found = materialize(
             pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("y")), "b")
             .where(100 * overlap >= percent * (n + m - overlap)).select("a", "b"))
+        discard(pairs, sets)
+        return found
 
     first = F.col("order") == F.col("first")
     near = links(alike(cells.where(first), cells.where(~first), F.lit(True)))
@@ -182,6 +195,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     cells = materialize(cells.join(mixed, "gram").select("gram", "class", "root", "n", "at"))
     across = alike(cells, cells, F.col("x.root") < F.col("y.root"))
     groups = materialize(connected_components(near.unionByName(links(across))))
+    discard(classes, shared_cells, cells)
 
     members = rows.select(key, "n_shingles", "class").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "root", F.coalesce("root", "class"))

@@ -20,7 +20,7 @@ def line_key(line: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
-                        min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+                        min_documents: int = MIN_DOCUMENTS, groups: DataFrame | None = None) -> DataFrame:
     """Drop lines found in several documents from all but the one with the smallest key.
 
     Returns the rows of ``docs`` with the lines that stay in ``text``, joined in
@@ -28,6 +28,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     columns that had these names are replaced. A null text is one empty line and
     becomes empty. Rows that share a key count as one document. A row with a null
     key stays whole and doesn't count. An empty table gives an empty result.
+
+    ``groups`` (``key`` and ``group``, a key too) names documents that count as one, such as copies: they
+    keep lines that only they have, and lose the same other ones. Documents that it doesn't have are alone.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     # the join below carries each text once, as its lines
@@ -37,10 +40,12 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
              .select("doc", "print", F.posexplode(F.transform("lines", line_key)).alias("at", "line"))
              .where(F.char_length("line") >= min_chars)
              .select("doc", "print", "at", fingerprint(F.col("line")).alias("line")))
-    repeated = (lines.groupBy("line", "doc").agg(F.lit(1).alias("one"))
-                .groupBy("line").agg(F.count("one").alias("documents"), F.min("doc").alias("first"))
+    lines = lines.withColumn("group", F.col("doc")) if groups is None else lines.join(
+        groups.select(F.col(key).alias("doc"), "group"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    repeated = (lines.groupBy("line", "group").agg(F.lit(1).alias("one"))
+                .groupBy("line").agg(F.count("one").alias("documents"), F.min("group").alias("first"))
                 .where(F.col("documents") >= min_documents))
-    dropped = (lines.join(repeated, "line").where("doc != first")
+    dropped = (lines.join(repeated, "line").where(F.col("group") != F.col("first"))
                .groupBy("doc", "print").agg(F.collect_set("at").alias("dropped")))
     stay = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped"), lambda at: F.get("lines", at)))
