@@ -110,3 +110,37 @@ def test_files_without_readable_records_are_rejected(spark):
         "short.csv": ("rejected", 0, 0, "missing_column"), "no_notes.csv": ("rejected", 1, 0, "missing_column"),
         "good.csv": ("accepted", 1, 0, None)}
     assert [r.file_path for r in EX.union_exports(files).orderBy("file_path").collect()] == ["good.csv", "no_notes.csv"]
+
+
+def test_no_body_stops_the_others(spark):
+    """Well-formed bodies with values that no column can hold, made up for the test, next to a good file."""
+    def body(**values):
+        return json.dumps([rec(1), rec(2, **values)])
+
+    bodies = {
+        "digits.json": body(enrichment_actions=0).replace('"enrichment_actions": 0', '"enrichment_actions": ' + "9" * 400),
+        "more_digits.json": body(notes=0).replace('"notes": 0', '"notes": ' + "9" * 5000),
+        "half_pair.json": body(notes="a\ud83d b \ud83e\udd89"), "half_key.json": '[{"\\ud83d": 1, "alert_id": "K"}]',
+        "object.json": json.dumps(rec(3)), "exact.json": body(enrichment_actions=9007199254740993),
+        "numbers.csv": "alert_id,enrichment_actions,ai_accepted\n" + "".join(
+            f"{i},{x},{y}\n" for i, (x, y) in enumerate([("1_000", "1_0"), ("9007199254740993", "1"), ("-2.7", "2.0"), ("1e3", "99999999999"), ("1e999999999", "+1"),
+                                                         ("nan", "x"), ("\u0661", "\u0661"), ("9223372036854775808", "0"), ("1e-999999999", "007")])),
+        "good.csv": HEADER + "\nGOOD,ANALYST_1,,,dismissed,low,low,1,True,ok,Impact\n"}
+    files = spark.createDataFrame([(name, name.rsplit(".")[1], None, text) for name, text in bodies.items()], EXPORT_FILES_SCHEMA)
+    got = {(r.file_path, r.record_no): r for r in EX.union_exports(files).collect()}
+    assert got["good.csv", 1].alert_id == "GOOD"
+    assert got["digits.json", 1].enrichment_actions == 3 and got["digits.json", 2].enrichment_actions is None
+    assert got["more_digits.json", 2].notes == "9" * 5000
+    assert got["half_pair.json", 2].notes == "a\ufffd b \U0001f989"
+    assert got["half_key.json", 1].alert_id == "K" and not any(path == "object.json" for path, _ in got)
+    assert got["exact.json", 2].enrichment_actions == 9007199254740993
+    assert [(got["numbers.csv", i].enrichment_actions, got["numbers.csv", i].ai_accepted) for i in range(1, 10)] == [
+        (None, None), (9007199254740993, 1), (-2, None), (1000, None), (None, 1), (None, None), (None, None), (None, 0), (0, 7)]
+    unreadable = {r.file_path for r in EX.parse_failures(files).collect()}
+    assert unreadable == {"object.json"} == {r.file_path for r in EX.scan_files(files).where("record_no = 0 and file_columns is null").collect()}
+
+
+def test_large_files_come_in_several_batches(spark):
+    files = spark.createDataFrame([("big.csv", "csv", None, "alert_id\n" + "".join(f"{i}\n" for i in range(25_000)))], EXPORT_FILES_SCHEMA)
+    rows = EX.scan_csv_exports(files).select("record_no", "alert_id").collect()
+    assert sorted((r.record_no, int(r.alert_id) + 1) for r in rows) == [(i, i) for i in range(1, 25_001)]

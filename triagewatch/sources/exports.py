@@ -33,85 +33,96 @@ SCAN_COLUMNS = [f.name for f in SCAN_SCHEMA.fields]
 OUTPUT_COLUMNS = ["file_path", "record_no"] + RECORD_COLUMNS
 
 
+#: Records that a task hands on at once, however many a file holds.
+BATCH_RECORDS = 10_000
+
+
 def _make_parser():
     """Self-contained per-partition parser (shipped to Python workers by value)."""
     import csv
     import io
     import json
-    import math
     import re
+    from decimal import Decimal
 
+    number = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,9})?\Z")
     int_text = re.compile(r"[+-]?[0-9]+\Z")
     long_cols = {"enrichment_actions"}
     int_cols = {"ai_accepted", "context_switch_count"}
     bool_cols = {"escalation_flag"}
     columns = RECORD_COLUMNS
 
-    def fits(value, bits):
+    def fits(text, bits):
         """The whole part of a number, or null if it is none or has no room in its column."""
-        if not math.isfinite(value):
+        if not number.match(text):
+            return None
+        value = Decimal(text)
+        if value.adjusted() < 0:
+            return 0
+        if value.adjusted() > 19:
             return None
-        value = math.trunc(value)
+        value = int(value)
         return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
 
     def csv_value(name, text):
         if text is None or text == "":
             return None
         if name in long_cols:
-            try:
-                v = float(text.strip())
-            except ValueError:
-                return None
-            return fits(v, 64)
+            return fits(text.strip(), 64)
         if name in int_cols:
-            t = text.strip()
-            return fits(int(t), 32) if int_text.match(t) and len(t) < 20 else None
+            return fits(text.strip(), 32) if int_text.match(text.strip()) else None
         if name in bool_cols:
             low = text.strip().lower()
             return True if low == "true" else False if low == "false" else None
         return text
 
+    class Number(str):
+        """A JSON number as it is written."""
+
+    def plain(value):
+        """A value with its numbers as Python's own, to write it as JSON again."""
+        if isinstance(value, Number):
+            return float(value) if set(value) & set(".eE") else int(value[:4000])
+        if isinstance(value, list):
+            return [plain(x) for x in value]
+        return {k: plain(x) for k, x in value.items()} if isinstance(value, dict) else value
+
+    def whole(text):
+        """Text as it can be stored: half of a surrogate pair stands for no character."""
+        return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
     def json_value(name, value):
-        if value is None:
-            return None
-        if name in long_cols:
-            if isinstance(value, bool) or not isinstance(value, (int, float)):
-                return None
-            return fits(value, 64)
-        if name in int_cols:
-            if isinstance(value, bool) or not isinstance(value, (int, float)):
-                return None
-            return fits(value, 32)
+        if name in long_cols or name in int_cols:
+            return fits(value, 64 if name in long_cols else 32) if isinstance(value, Number) else None
         if name in bool_cols:
             return value if isinstance(value, bool) else None
-        if isinstance(value, str):
-            return value
-        return json.dumps(value, ensure_ascii=False)
+        if value is None:
+            return None
+        return whole(str(value) if isinstance(value, str) else json.dumps(plain(value), ensure_ascii=False))
+
+    def no_number(text):
+        raise ValueError(f"{text} is no JSON")
 
-    def parse_csv(path, body):
+    def read_csv(body):
         reader = csv.reader(io.StringIO(body, newline=""))
-        header = next(reader, None)
-        if header is None:
-            return [], []
-        rows = []
-        for no, fields in enumerate(reader, start=1):
-            rec = dict(zip(header, fields))
-            rows.append([path, "csv", no] + [csv_value(c, rec.get(c)) for c in columns])
-        return rows, list(header)
-
-    def parse_json(path, body):
-        data = json.loads(body)
-        if not isinstance(data, list):
-            data = [data]
-        named = []
-        rows = []
-        for no, rec in enumerate(data, start=1):
-            rec = rec if isinstance(rec, dict) else {}
-            for k in rec:
-                if k not in named:
-                    named.append(k)
-            rows.append([path, "json", no] + [json_value(c, rec.get(c)) for c in columns])
-        return rows, named
+        header = next(reader, [])
+        return header, ([csv_value(c, rec.get(c)) for c in columns] for rec in (dict(zip(header, fields)) for fields in reader))
+
+    def read_json(body):
+        """Columns are null if the body isn't an array of objects."""
+        try:
+            data = json.loads(body, parse_int=Number, parse_float=Number, parse_constant=no_number)
+        except (ValueError, RecursionError):
+            return None, []
+        if not isinstance(data, list) or not all(isinstance(rec, dict) for rec in data):
+            return None, []
+        named = list(dict.fromkeys(whole(k) for rec in data for k in rec))
+        return named, ([json_value(c, rec.get(c)) for c in columns] for rec in data)
+
+    def frame(rows):
+        out = pd.DataFrame(rows, columns=SCAN_COLUMNS, dtype=object)  # as floats, long integers would lose digits
+        kinds = {"enrichment_actions": "Int64", "escalation_flag": "boolean"}
+        return out.astype(kinds | dict.fromkeys(("ai_accepted", "context_switch_count", "record_no"), "Int32"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(2**31 - 1)  # notes may be longer than the reader's default limit
@@ -119,25 +130,14 @@ def _make_parser():
             out = []
             for path, ext, body in zip(pdf["file_path"], pdf["file_extension"], pdf["body"]):
                 kind = (ext or "").lower()
-                if kind == "csv":
-                    rows, named = parse_csv(path, body or "")
-                elif kind == "json":
-                    try:
-                        rows, named = parse_json(path, body or "[]")
-                    except (ValueError, RecursionError):
-                        rows, named = [], None
-                else:
-                    continue
-                out.append([path, kind, 0] + [None] * len(columns) + [named])
-                for r in rows:
-                    out.append(r + [named])
-            frame = pd.DataFrame(out, columns=SCAN_COLUMNS)
-            for name in ("enrichment_actions",):
-                frame[name] = frame[name].astype("Int64")
-            for name in ("ai_accepted", "context_switch_count", "record_no"):
-                frame[name] = frame[name].astype("Int32")
-            frame["escalation_flag"] = frame["escalation_flag"].astype("boolean")
-            yield frame
+                named, records = read_csv(body or "") if kind == "csv" else read_json(body or "[]")
+                out.append([path, kind, 0, *[None] * len(columns), named])
+                for no, values in enumerate(records, start=1):
+                    out.append([path, kind, no, *values, named])
+                    if len(out) >= BATCH_RECORDS:
+                        yield frame(out)
+                        out = []
+            yield frame(out)
 
     return run
 

@@ -32,8 +32,15 @@ def write_by_date(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def replace_partitions(df: DataFrame, path: str, partition: str, sort: list[str] | None = None) -> None:
-    """Write ``df`` in place of the partitions that it has rows of; others stay."""
+def replace_partitions(df: DataFrame, path: str, partition: str, sort: list[str] | None = None,
+                       touched: DataFrame | None = None) -> None:
+    """Write ``df`` in place of the partitions that it has rows of; others stay.
+
+    An overwrite can't empty a partition, so those of ``touched`` (column ``partition``) that ``df`` has no
+    rows of get one in which all other columns are null. Readers of such a table leave these out.
+    """
+    if touched is not None:
+        df = df.unionByName(touched.select(partition).distinct().join(df.select(partition).distinct(), partition, "left_anti"), allowMissingColumns=True)
     if sort:
         df = df.repartitionByRange(partition, *sort).sortWithinPartitions(partition, *sort)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
