@@ -1,9 +1,11 @@
+import itertools
 import random
 import re
 
 import numpy as np
 
 from tests.llm.texts import ODD, prose
+from triagewatch.llm import personal_data as pd
 from triagewatch.llm.personal_data import KINDS, NONE, find_formats, find_personal_data, learn_potentials
 
 PATTERNS = {
@@ -91,3 +93,40 @@ def test_odd_texts(spark):
     assert all(r[0] == [] for r in docs.select(find_personal_data(docs.text, potentials)).collect())
     one = spark.createDataFrame([("Call +1 202 555 0147 or 202 555 0147",)], "text string")
     assert len(one.select(find_personal_data(one.text, learn_potentials(docs.limit(0)))).first()[0]) >= 1
+
+
+def test_names_are_found_where_a_plain_search_finds_them():
+    rng = random.Random(3)
+    # made-up addresses, and their names between characters that can and can't be part of a name
+    names = ["jo.ann7", "jo.ann7.x", "max_99", "jo.an", "bob-1.2"]
+    for _ in range(300):
+        text = " ".join(f"{n}@site.org" for n in rng.sample(names, 3)) + " "
+        used = {x.split("@")[0] for x in text.split()}
+        text += "".join(rng.choice([*names, *names, " ", " ", ".", ". ", "a", "-", "é", ","]) for _ in range(12))
+        found = {(x.start, x.end) for x in pd._mentions(text, pd.find_formats(text)) if x.label is None and x.features == ("name",)}
+        want, past = set(), 0
+        for start in range(text.index(" ", text.rindex("@")), len(text)):
+            ends = [start + len(n) for n in used if text.startswith(n, start) and text[start - 1] not in pd._NAME
+                    and text[start + len(n):start + len(n) + 1] not in pd._NAME - {"."}]
+            if ends and start >= past:
+                past = max(ends)
+                want.add((start, past))
+        assert found == want, text
+
+
+def test_labels_of_a_chain_equal_exact_enumeration():
+    rng = np.random.default_rng(5)
+    labels = range(len(pd.LABELS))
+    for _ in range(40):
+        potentials = {"next": rng.normal(size=(5, 5)), "same": rng.normal(size=(5, 5)), **{f"f{i}": rng.normal(size=5) * 3 for i in range(6)}}
+        mentions = [pd._Mention(i, i + 1, int(rng.integers(4)) if rng.random() < 0.3 else None, str(i), (f"f{rng.integers(6)}",)) for i in range(5)]
+        total = np.zeros((5, 5))
+        for state in itertools.product(labels, repeat=5):
+            if all(x.label in (None, s) for x, s in zip(mentions, state, strict=True)):
+                weight = np.exp(sum((0 if x.label is not None else potentials[x.features[0]][s]) for x, s in zip(mentions, state, strict=True))
+                                + sum(potentials["next"][a, b] for a, b in itertools.pairwise(state)))
+                total[range(5), state] += weight
+        exact = total / total.sum(axis=1, keepdims=True)
+        want = np.where(exact.max(axis=1) >= pd.MIN_PROBABILITY, exact.argmax(axis=1), pd.NONE)
+        clear = abs(exact.max(axis=1) - pd.MIN_PROBABILITY) > 0.02  # messages are damped, so they only come close
+        assert (pd._labels(mentions, potentials)[clear] == want[clear]).all()

@@ -36,6 +36,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: What might be a phone or card number in another form: seven digits and more.
 _NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
+#: What could hold a name: as far as its characters go. Of these, only a full stop can also follow one.
+_NAME_LIKE = re.compile(r"[A-Za-z0-9._%+-]+")
 _WORD_BEFORE = re.compile(r"(\w+)\W*\Z")
 
 #: Numbers are the same if so many of their last digits are.
@@ -107,14 +109,15 @@ def _mentions(text: str, spans: list[tuple[int, int, int]]) -> list[_Mention]:
     for start, end, kind in spans:
         taken[start:end] = True
         out.append(_Mention(start, end, kind, text[start:text.index("@", start)], ("name",)) if kind == 0 else number(start, end, kind))
-    for name in {x.same for x in out if x.label == 0 and len(x.same) >= NAME_CHARS and not x.same.isalpha()}:
-        at = text.find(name)
-        while at >= 0:
-            end = at + len(name)
-            if not taken[at:end].any() and text[at - 1:at] not in _NAME and text[end:end + 1] not in _NAME - {"."}:
+    names = {x.same for x in out if x.label == 0 and len(x.same) >= NAME_CHARS and not x.same.isalpha()}
+    sizes = sorted({len(x) for x in names}, reverse=True)
+    for run in _NAME_LIKE.finditer(text) if names else ():
+        at, last = run.span()
+        for end in (at + size for size in sizes if at + size <= last):
+            if (end == last or text[end] == ".") and text[at:end] in names and not taken[at:end].any():
                 taken[at:end] = True
-                out.append(_Mention(at, end, None, name, ("name",)))
-            at = text.find(name, end)
+                out.append(_Mention(at, end, None, text[at:end], ("name",)))
+                break
     out += [number(*m.span(), None) for m in _NUMBER.finditer(text) if not taken[m.start():m.end()].any()]
     return sorted(out, key=lambda x: x.start)
 
