@@ -25,9 +25,10 @@ from triagewatch.operators import learning as L
 from triagewatch.operators import reports as R
 from triagewatch.operators import scoring as SC
 from triagewatch.operators import signals as SG
+from triagewatch.operators import simulation
 from triagewatch.operators import trends as TR
 from triagewatch.operators import validation as V
-from triagewatch.plans import backfill, batch_run, ingest, learning, reporting
+from triagewatch.plans import backfill, batch_run, ingest, learning, recalibration, repair, reporting
 from triagewatch.session import checkpoint_dir, materialize, use_utc
 from triagewatch.sources import exports as EX
 from triagewatch.sources import sinks, tables
@@ -114,6 +115,13 @@ def scores_and_anomalies(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     return score_log(log, profiles, widths), log_anomalies(log, profiles, widths)
 
 
+def index_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean log with its fatigue index only, and the time blocks it was computed by."""
+    log = clean(spark, base_dir)
+    widths = blocks(log)
+    return materialize(SC.fatigue_scores(log, current_profiles(spark, base_dir), widths)), widths
+
+
 def features(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.feature_matrix(score_rows(spark, base_dir))
 
@@ -341,6 +349,23 @@ def backfill_scores(spark, base_dir):
     return backfill.backfill_scores(clean(spark, base_dir), job_dir(spark, "backfill_scores", base_dir))
 
 
+def quarantine_replay(spark, base_dir):
+    """The log scored anew after values that are only written differently were mended."""
+    return repair.replay_quarantine(raw_log(spark, base_dir), tables.read_baselines(spark, base_dir),
+                                    job_dir(spark, "quarantine_replay", base_dir))
+
+
+def error_recalibration(spark, base_dir):
+    """How often closures are overturned at each fatigue score, against the predicted error probability."""
+    return recalibration.recalibrate_errors(index_rows(spark, base_dir)[0], C.valid_rows(raw_log(spark, base_dir)),
+                                            job_dir(spark, "error_recalibration", base_dir))
+
+
+def simulator_parameters(spark, base_dir):
+    """How each analyst works, rested and fatigued, as parameters for a simulation."""
+    return simulation.simulator_parameters(*index_rows(spark, base_dir))
+
+
 # ---- degradation ------------------------------------------------------------------
 
 def degradation_windows(spark, base_dir):

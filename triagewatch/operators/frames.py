@@ -132,6 +132,20 @@ def rolling_sums(
     return res.drop(_C, _T, _BLK, _OWN, *[f"_m_{n}" for n in measures])
 
 
+def with_recent_gap(df: DataFrame, window_minutes: float = 60, block_minutes=None,
+                    partition: str = "analyst_id") -> DataFrame:
+    """Add ``gap_us``: micro-seconds since the previous row in (triage_ts, alert_id) order.
+
+    Null for a first row, and where the previous one lies a whole window back or more.
+    """
+    by_triage = df.withColumns({"_closed": F.col("closure_ts"), "closure_ts": F.col("triage_ts")})
+    x = with_halo(by_triage, window_minutes, block_minutes, partition=partition)
+    gap = F.col(_C) - F.lag(_C).over(Window.partitionBy(partition, _BLK).orderBy(_C, "alert_id"))
+    x = x.withColumn("gap_us", gap).where(_OWN).withColumns({
+        "gap_us": F.when(F.col("gap_us") < _window_us(window_minutes), F.col("gap_us")), "closure_ts": F.col("_closed")})
+    return x.drop("_closed", _C, _BLK, _OWN)
+
+
 def with_previous(
     df: DataFrame,
     values: list[str],

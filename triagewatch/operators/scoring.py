@@ -111,12 +111,17 @@ def afi_column():
     return F.when(~F.col("has_profile"), F.lit(0.0)).otherwise(clip(F.lit(100.0) * raw * m, 0.0, 100.0))
 
 
-def hep_column(afi="afi_score", switching="context_switching", bias="automation_bias_index"):
+def error_percent(afi="afi_score", switching="context_switching", bias="automation_bias_index"):
+    """Predicted probability of a wrong closure in percent, not rounded."""
     a, c, b = F.col(afi), F.col(switching), F.col(bias)
     f = F.when(a > 50, F.exp((a - 50) / 25.0)).otherwise(F.lit(1.0))
     g = F.when(c.isNull(), F.lit(1.0)).otherwise(F.lit(1.0) + F.lit(0.08) * F.greatest(F.lit(0.0), c - 3))
     hep = F.lit(100.0) * F.lit(0.02) * F.lit(1.0) * f * g * (F.lit(1.0) + F.lit(0.8) * b)
-    return round_half_up(F.least(F.lit(99.9), hep), 2)
+    return F.least(F.lit(99.9), hep)
+
+
+def hep_column():
+    return round_half_up(error_percent(), 2)
 
 
 def burnout_columns(base_col="p_mean_triage_interval"):
@@ -133,6 +138,13 @@ def burnout_columns(base_col="p_mean_triage_interval"):
     }
 
 
+def fatigue_scores(clean: DataFrame, profiles: DataFrame, block_minutes=None) -> DataFrame:
+    """Clean log with ``has_profile`` and ``afi_score``, for jobs that need no entropy, lags or risks."""
+    x = with_profile(with_rates(frame_signals(clean, block_minutes=block_minutes), clean, profiles), profiles)
+    x = x.withColumns(zscore_columns()).withColumns(sigmoid_columns()).withColumn("night", night_column())
+    return x.withColumn("afi_score", afi_column())
+
+
 def score_table(signals: DataFrame, profiles: DataFrame, block_minutes: float | None = None) -> DataFrame:
     """Signals + z-scores, fatigue index, velocity, lags, HEP, burnout and money at risk."""
     x = with_profile(signals, profiles)
