@@ -161,7 +161,8 @@ def fill_notes(spark, base_dir):
 
 
 def arrival_lateness(spark, base_dir):
-    return R.arrival_lateness(clean(spark, base_dir))
+    log = clean(spark, base_dir)
+    return R.arrival_lateness(log, blocks(log))
 
 
 # ---- exports --------------------------------------------------------------
@@ -508,13 +509,17 @@ def autonomy_level(spark, base_dir):
     return R.autonomy_levels(scored(spark, base_dir))
 
 
+def workload_indices(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = scored(spark, base_dir)
+    return R.ofi_score(rows, current_profiles(spark, base_dir), blocks(rows))
+
+
 def ofi_score(spark, base_dir):
-    o = R.ofi_score(scored(spark, base_dir), current_profiles(spark, base_dir))
-    return o.select(*S.ROW_COLUMNS, "shift_score", "volume_score", "rushing_score", "ofi")
+    return workload_indices(spark, base_dir).select(*S.ROW_COLUMNS, "shift_score", "volume_score", "rushing_score", "ofi")
 
 
 def cwi_score(spark, base_dir):
-    return R.cwi_score(R.ofi_score(scored(spark, base_dir), current_profiles(spark, base_dir)))
+    return R.cwi_score(workload_indices(spark, base_dir))
 
 
 def focus_record(spark, base_dir, mode="8h"):

@@ -70,20 +70,24 @@ def block_widths(df: DataFrame, window_minutes: float, partition: str = "analyst
     return per.select(partition, (k * F.lit(w_us)).alias(_BW), _sub_block_count(rows_per_window, target_rows))
 
 
-def _with_block(df: DataFrame, window_minutes: float, block_minutes, partition: str) -> DataFrame:
-    """Attach ``_c_us``, the block width and the block index.
+def in_blocks(df: DataFrame, micros: str, window_minutes: float, block_minutes, partition: str = "analyst_id") -> DataFrame:
+    """Attach the width of the row's time block and its index, ``_blk``, by a time in micro-seconds.
 
     ``block_minutes`` is a fixed width in minutes (None: the default), or a
     per-analyst width table from ``block_widths`` (computed once per job and
     shared by every frame pass of that job).
     """
-    x = df.withColumn(_C, F.unix_micros("closure_ts"))
     if isinstance(block_minutes, DataFrame):
         # one row per analyst: adaptive execution broadcasts it when it is small
-        x = x.join(block_minutes.select(partition, _BW), partition)
+        df = df.join(block_minutes.select(partition, _BW), partition)
     else:
-        x = x.withColumn(_BW, F.lit(_block_us(window_minutes, block_minutes)))
-    return x.withColumn(_BLK, F.floor(F.col(_C) / F.col(_BW)).cast("long"))
+        df = df.withColumn(_BW, F.lit(_block_us(window_minutes, block_minutes)))
+    return df.withColumn(_BLK, F.floor(F.col(micros) / F.col(_BW)).cast("long"))
+
+
+def _with_block(df: DataFrame, window_minutes: float, block_minutes, partition: str) -> DataFrame:
+    """Attach ``_c_us`` and the block of the closure time."""
+    return in_blocks(df.withColumn(_C, F.unix_micros("closure_ts")), _C, window_minutes, block_minutes, partition)
 
 
 def with_halo(df: DataFrame, window_minutes: float, block_minutes: float | None = None,

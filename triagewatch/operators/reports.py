@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from triagewatch import schema as S
 from triagewatch.functions.stats import autonomy_level, band_engine, band_report, default_hep, round_half_up, sigmoid
 from triagewatch.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_MINUTE, instant, iso_utc_text, latest_micros
-from triagewatch.operators.frames import with_position
+from triagewatch.operators.frames import in_blocks, with_position
 
 ORDER = ["closure_ts", "triage_ts", "alert_id"]
 CORE_SIGNALS = ["triage_interval", "uninvestigated_closures", "enrichment_depth", "escalation_deviations",
@@ -247,12 +247,12 @@ def autonomy_levels(scored: DataFrame) -> DataFrame:
     return scored.select(*S.ROW_COLUMNS, lvl.alias("level"), autonomy_title(lvl).alias("title"))
 
 
-def ofi_score(scored: DataFrame, current: DataFrame) -> DataFrame:
+def ofi_score(scored: DataFrame, current: DataFrame, block_minutes=None) -> DataFrame:
     """Operational fatigue index over each analyst's own last 8 hours."""
     from triagewatch.operators import frames
 
     sl = analyst_shift_slice(scored)
-    n = frames.rolling_sums(sl, peer={"_n": F.lit(1)})
+    n = frames.rolling_sums(sl, peer={"_n": F.lit(1)}, block_minutes=block_minutes)
     base = current.select("analyst_id", F.col("mean_triage_interval").alias("_b"))
     x = n.join(base, "analyst_id", "left").withColumn("_b", F.coalesce("_b", F.lit(180.0)))
     shift = F.least(F.lit(100.0), F.col("hours_into_shift") / 8 * 100)
@@ -426,20 +426,19 @@ def forecast_summary(predicted: DataFrame) -> DataFrame:
     )
 
 
-def arrival_lateness(clean: DataFrame, block_minutes: float = 360) -> DataFrame:
+def arrival_lateness(clean: DataFrame, block_minutes: DataFrame | float | None = None) -> DataFrame:
     """Per analyst and UTC day: rows, late rows (> 1 h), largest delay, out-of-order arrivals.
 
     Out of order = a row closing before some row of the same analyst that was
     ingested earlier: a running maximum of closure time in ingestion order,
     computed per (analyst, ingestion block) and carried across blocks through a
-    small per-block table, so a hot analyst is never one task.
+    small per-block table, so a hot analyst is never one task. With a table of
+    widths per analyst (``frames.block_widths``), busy ones get narrow blocks.
     """
     from triagewatch.functions.timefmt import utc_date
 
-    b_us = int(block_minutes * MICROS_PER_MINUTE)
-    x = clean.select("analyst_id", "closure_ts", "ingested_at",
-                     F.unix_micros("ingested_at").alias("_i"), F.unix_micros("closure_ts").alias("_c"))
-    x = x.withColumn("_blk", F.floor(F.col("_i") / F.lit(b_us)).cast("long"))
+    x = clean.select("analyst_id", "closure_ts", F.unix_micros("ingested_at").alias("_i"), F.unix_micros("closure_ts").alias("_c"))
+    x = in_blocks(x, "_i", 60, block_minutes)
     local = Window.partitionBy("analyst_id", "_blk").orderBy("_i").rangeBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_local_max", F.max("_c").over(local))
     blocks = x.groupBy("analyst_id", "_blk").agg(F.max("_c").alias("_bmax"))
