@@ -28,7 +28,7 @@ from triagewatch.operators import signals as SG
 from triagewatch.operators import simulation
 from triagewatch.operators import trends as TR
 from triagewatch.operators import validation as V
-from triagewatch.plans import backfill, batch_run, ingest, learning, recalibration, repair, reporting
+from triagewatch.plans import backfill, batch_run, ingest, learning, recalibration, repair, reporting, restatements
 from triagewatch.session import checkpoint_dir, materialize, use_utc
 from triagewatch.sources import exports as EX
 from triagewatch.sources import sinks, tables
@@ -362,6 +362,13 @@ def error_recalibration(spark, base_dir):
                                             job_dir(spark, "error_recalibration", base_dir))
 
 
+def score_restatements(spark, base_dir):
+    """Each day's scores as they stood at its end, beside today's: what late and corrected rows changed."""
+    return restatements.audit_restatements(
+        C.valid_rows(raw_log(spark, base_dir)), index_rows(spark, base_dir)[0], current_profiles(spark, base_dir),
+        job_dir(spark, "score_restatements", base_dir))
+
+
 def simulator_parameters(spark, base_dir):
     """How each analyst works, rested and fatigued, as parameters for a simulation."""
     return simulation.simulator_parameters(*index_rows(spark, base_dir))

@@ -90,7 +90,11 @@ def rate_fallbacks(clean: DataFrame, profiles: DataFrame, global_max: DataFrame
     ``profiles`` holds one row per analyst with baseline_escalation_rate and
     baseline_hourly_closures (null fields fall through to the log).
     """
-    agg = _fallback_aggregates(clean, global_max)
+    return resolve_rates(_fallback_aggregates(clean, global_max), profiles)
+
+
+def resolve_rates(agg: DataFrame, profiles: DataFrame, *keys: str) -> DataFrame:
+    """Rates and their sources from profiles, else from counts (``n_all``, ``n_old``, ...) per analyst and ``keys``."""
     prof = profiles.select(
         "analyst_id",
         F.col("baseline_escalation_rate").alias("_p_esc"),
@@ -121,6 +125,7 @@ def rate_fallbacks(clean: DataFrame, profiles: DataFrame, global_max: DataFrame
     )
     return x.select(
         "analyst_id",
+        *keys,
         esc_rate.cast("double").alias("esc_rate"),
         esc_source.alias("esc_source"),
         closure_rate.cast("double").alias("closure_rate"),

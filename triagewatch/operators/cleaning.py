@@ -53,9 +53,11 @@ VERSION_COLUMNS = ["alert_id", "analyst_id", "triage_ts", "closure_ts", "siem_pr
                    "closure_timestamp"]
 
 
-def latest_versions(valid: DataFrame) -> DataFrame:
+def latest_versions(valid: DataFrame, *within: str) -> DataFrame:
     """One row per (alert_id, analyst_id, triage_ts): the winning version, raw notes and time text kept.
 
+    With columns ``within``, one such row for each of their values.
+
     The winner is the ``max`` of a struct led by the ranking fields (latest
     ingested_at, then the greatest texts with nulls lowest, then the remaining
     fields, so the order is total and the pick deterministic).  As an aggregate
@@ -74,8 +76,9 @@ def latest_versions(valid: DataFrame) -> DataFrame:
             F.col("closure_ts").alias("v_closure_ts"),
         )
     ).alias("w")
-    latest = valid.groupBy("alert_id", "analyst_id", "triage_ts").agg(pick)
+    latest = valid.groupBy("alert_id", "analyst_id", "triage_ts", *within).agg(pick)
     return latest.select(
+        *within,
         "alert_id",
         "analyst_id",
         "triage_ts",
@@ -91,9 +94,9 @@ def latest_versions(valid: DataFrame) -> DataFrame:
     )
 
 
-def to_clean(versions: DataFrame) -> DataFrame:
-    """Clean-log columns from winning versions (null notes become '')."""
-    return versions.withColumn("notes", F.coalesce(F.col("notes"), F.lit(""))).select(*CLEAN_COLUMNS)
+def to_clean(versions: DataFrame, *more: str) -> DataFrame:
+    """Clean-log columns, and ``more``, from winning versions (null notes become '')."""
+    return versions.withColumn("notes", F.coalesce(F.col("notes"), F.lit(""))).select(*CLEAN_COLUMNS, *more)
 
 
 def clean_log(raw: DataFrame) -> DataFrame:

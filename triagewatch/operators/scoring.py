@@ -140,7 +140,12 @@ def burnout_columns(base_col="p_mean_triage_interval"):
 
 def fatigue_scores(clean: DataFrame, profiles: DataFrame, block_minutes=None) -> DataFrame:
     """Clean log with ``has_profile`` and ``afi_score``, for jobs that need no entropy, lags or risks."""
-    x = with_profile(with_rates(frame_signals(clean, block_minutes=block_minutes), clean, profiles), profiles)
+    return with_index(with_rates(frame_signals(clean, block_minutes=block_minutes), clean, profiles), profiles)
+
+
+def with_index(signals: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Signals with ``has_profile`` and ``afi_score``."""
+    x = with_profile(signals, profiles)
     x = x.withColumns(zscore_columns()).withColumns(sigmoid_columns()).withColumn("night", night_column())
     return x.withColumn("afi_score", afi_column())
 
