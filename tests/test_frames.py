@@ -119,3 +119,17 @@ def test_sub_blocks_grow_with_row_rate(sample):
     assert all(x > 1 for x in ms.values())
     got = frames.first_k_in_peer_window(df, F.lit(1.0), blocks_per_window=frames.sub_blocks(df, 60, target_rows=2))
     assert got.count() == df.count()
+
+
+@pytest.mark.parametrize("batch", [7, 10_000])
+def test_first_weights_in_the_pass_of_the_sums_match_brute_force(spark, sample, monkeypatch, batch):
+    df, pdf = sample
+    monkeypatch.setattr(frames, "LEAST_PASS_ROWS", batch)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    blocks = frames.rolling_sums(df, peer={"n": F.lit(1)}, block_minutes=120, keep_blocks=True)
+    weight = F.greatest(F.lit(1), F.coalesce(F.col("w"), F.lit(1)))
+    got = frames.own_rows(frames.first_weights(blocks, weight)).select("alert_id", "first_w").toPandas()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    m = brute(pdf)[["alert_id", "first_w"]].merge(got, on="alert_id", suffixes=("", "_got"))
+    assert len(m) == len(got) == len(pdf)
+    assert all(list(a) == list(b) for a, b in zip(m.first_w, m.first_w_got))

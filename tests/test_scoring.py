@@ -9,6 +9,7 @@ from triagewatch.functions import stats
 from triagewatch.operators import baselines as BL
 from triagewatch.operators import cleaning as C
 from triagewatch.operators import scoring as SC
+from triagewatch.operators import signals as SG
 from triagewatch.schema import BASELINES_SCHEMA
 from tests.fixtures import T0, log_frame, log_row
 
@@ -60,3 +61,19 @@ def test_night_factor_hours_and_missing_profile(spark):
     assert [got[f"N{h}"].night for h in hours] == [False, True, True, False]
     assert got["U1"].afi_score == 0.0 and not got["U1"].has_profile
     assert all(0 <= r.afi_score <= 100 for r in got.values())
+
+
+def test_alerts_are_exchanged_once_for_all_signals(spark):
+    clean = C.clean_log(log_frame(spark, [log_row(analyst="A1", alert="X1")])).localCheckpoint()
+    plan = SC.signal_sums(clean)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_scores_of_a_whole_log_match_signals_and_scores_one_by_one(spark):
+    rows = [log_row(analyst=f"A{i % 2}", alert=f"X{i:02d}", closure=T0 + timedelta(minutes=47 * i)) for i in range(40)]
+    clean = C.clean_log(log_frame(spark, rows))
+    prof = _profiles(spark, [("A1", datetime(2026, 1, 1), 180.0, 60.0, 0.05, 0.02, 6.0, 1.0, 0.0, 1.0)])
+    want = SC.scored_alerts(SC.score_table(SC.signal_table(clean, prof), prof)).orderBy("alert_id").collect()
+    stored = SC.score_log(SG.without_notes(clean), prof)
+    assert "notes" not in stored.columns and len(want) == 40
+    assert SC.scored_alerts(stored).orderBy("alert_id").collect() == want

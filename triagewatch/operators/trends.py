@@ -13,7 +13,7 @@ from triagewatch import schema as S
 from triagewatch.functions.timefmt import MICROS_PER_MINUTE, utc_date
 from triagewatch.operators.cleaning import CLEAN_ALERT_LOG_SQL
 from triagewatch.operators.scoring import scored_sql
-from triagewatch.operators.signals import SHORTCUT_FLAG_SQL, is_shortcut
+from triagewatch.operators.signals import SHORTCUT_FLAG_SQL, shortcut_of
 
 #: A score above this one counts as fatigue.
 FATIGUED = 70
@@ -64,7 +64,7 @@ def review_queue(scores: DataFrame) -> DataFrame:
     ``scores`` are rows of the clean log with their scores.
     """
     serious = F.col("severity_verified").isin("high", "critical")
-    return scores.where(is_shortcut() & serious & (F.col("afi_score") > FATIGUED)).select(
+    return scores.where(shortcut_of(scores) & serious & (F.col("afi_score") > FATIGUED)).select(
         *S.ROW_COLUMNS, "severity_verified", "mitre_tactic", "afi_score", "hep_score")
 
 
