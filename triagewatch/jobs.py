@@ -48,7 +48,7 @@ def raw_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean log without its notes, computed once per job (materialized) since most reports read it several times."""
-    return materialize(SG.without_notes(clean_rows(spark, base_dir)))
+    return materialize(SG.without_notes(clean_rows(spark, base_dir)), "zstd")
 
 
 def current_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,7 +330,10 @@ def burnout_risk(spark, base_dir):
 
 
 def scored_alerts(spark, base_dir):
-    return sinks.write_by_date(scored(spark, base_dir), job_dir(spark, "scored_alerts", base_dir))
+    log = clean(spark, base_dir)
+    rows = SC.stored_scores(log, current_profiles(spark, base_dir), blocks(log))
+    return sinks.write_by_date(rows, job_dir(spark, "scored_alerts", base_dir),
+                               lambda x: SC.scored_alerts(SC.finish_scores(x)))
 
 
 def score_alerts_run(spark, base_dir):

@@ -160,14 +160,19 @@ def score_table(signals: DataFrame, profiles: DataFrame, block_minutes: float |
     return with_scores(frames.with_previous(with_index(signals, profiles), ["afi_score"], block_minutes=block_minutes))
 
 
-#: Columns that ``score_log`` doesn't store: inputs of the signals, and what follows from the signals again.
+#: Columns that ``stored_scores`` leaves out: inputs of the signals, and what follows from the signals again.
 NOT_STORED = ["ingested_at", "notes", "severity_assigned", "context_switch_count", "esc_rate", "closure_rate", "_n_arr",
               "_dur_us", "_enr", "_short", "_esc", "_n_peer", "_blind", "_sw_sum", "_sw_n", "_c_us", "_t_us", "_own",
               "night", *[f"{k}_{n}" for k in "zs" for n in ("triage", "uninvestigated", "enrichment", "escalation", "closure")]]
 
 
 def score_log(clean: DataFrame, profiles: DataFrame, block_minutes=None) -> DataFrame:
-    """``signal_table`` and ``score_table`` of a whole log in one: alerts are exchanged and stored once.
+    """``signal_table`` and ``score_table`` of a whole log in one: alerts are exchanged and stored once."""
+    return finish_scores(stored_scores(clean, profiles, block_minutes))
+
+
+def stored_scores(clean: DataFrame, profiles: DataFrame, block_minutes=None) -> DataFrame:
+    """Signals, fatigue index and the two before: what ``finish_scores`` needs of each alert.
 
     Sums, the previous scores and the first five rows of a frame all need an analyst's rows of one
     time block together. What follows from a stored row alone is computed when it is read.
@@ -176,9 +181,12 @@ def score_log(clean: DataFrame, profiles: DataFrame, block_minutes=None) -> Data
     x = x.withColumns(SG.arrival_signals(x)).withColumns(SG.peer_signals())
     x = with_index(with_rates(x, clean, profiles), profiles)
     x = SG.contextual_entropy(clean, frames.previous_in_block(x, ["afi_score"]), block_minutes=block_minutes)
-    stored = materialize(x.where("_own").drop(*NOT_STORED))
-    x = frames.across_blocks(stored, ["afi_score"])
-    x = x.withColumn("mitre_workload", SG.mitre_workload(F.col("mitre_tactic")))
+    return frames.across_blocks(materialize(x.where("_own").drop(*NOT_STORED), "zstd"), ["afi_score"])
+
+
+def finish_scores(stored: DataFrame) -> DataFrame:
+    """All columns of ``score_table`` from rows of ``stored_scores``."""
+    x = stored.withColumn("mitre_workload", SG.mitre_workload(F.col("mitre_tactic")))
     return with_scores(x.withColumns(zscore_columns()).withColumns(sigmoid_columns()).withColumn("night", night_column()))
 
 

@@ -59,7 +59,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "triag
     return use_utc(spark)
 
 
-def materialize(df):
+def materialize(df, compression: str = "snappy"):
     """Compute ``df`` once as a Parquet table in the checkpoint folder and read it back.
 
     Stage outputs that several later branches read (the clean log, the signal
@@ -68,7 +68,7 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "triagewatch-stages", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     table = spark.read.parquet(path)
     table._materialized_at = path
     return table

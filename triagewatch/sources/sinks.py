@@ -9,6 +9,7 @@ return the written table, so that later steps read it instead of computing it ag
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_by_date(df: DataFrame, path: str) -> DataFrame:
-    """Write log rows by the UTC date of their closure, sorted by analyst and closure time."""
+def write_by_date(df: DataFrame, path: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Write log rows by the UTC date of their closure, sorted by analyst and closure time.
+
+    ``finish`` adds what follows from a row alone after rows have been moved to their range.
+    """
     order = ["closure_date", *LOG_ORDER]
-    (df.withColumn("closure_date", utc_date(F.col("closure_ts")))
-     .repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.mode("overwrite").partitionBy("closure_date").parquet(path))
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    table = finish(df)
+    ranges = finish(df.repartitionByRange(utc_date(F.col("closure_ts")), *LOG_ORDER))
+    (ranges.withColumn("closure_date", utc_date(F.col("closure_ts"))).sortWithinPartitions(*order)
+     .write.mode("overwrite").option("compression", "zstd").partitionBy("closure_date").parquet(path))
+    return df.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def replace_partitions(df: DataFrame, path: str, partition: str, sort: list[str] | None = None,
