@@ -1,11 +1,13 @@
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD, corpus, edited, prose
 from triagewatch.llm.components import connected_components
-from triagewatch.llm.near_copies import near_copies
+from triagewatch.llm.near_copies import document_shingles, near_copies
 
 
 def roots(nodes, links):
@@ -74,3 +76,13 @@ def test_components_of_random_links(spark):
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = roots({x for a, b in links for x in (a, b) if a != b}, links)
     assert got == want
+
+
+def test_shingles_of_many_texts_need_little_memory_at_once():
+    texts = pa.array([" ".join(f"word{i * j % 9973}" for j in range(400)) for i in range(1, 1200)])
+    tracemalloc.start()
+    found = sum(map(len, document_shingles(texts, 5)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 400_000
+    assert peak < 20_000_000

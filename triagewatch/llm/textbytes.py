@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at once; a longer text makes a piece of its own.
-PIECE_BYTES = 1 << 20
+#: Work on a piece takes some 40 times its size of memory, in each Python process of an executor.
+PIECE_BYTES = 1 << 18
 
 #: A-Z to a-z, all other bytes unchanged.
 LOWER = np.arange(256, dtype=np.uint8)
