@@ -77,3 +77,14 @@ def test_scores_of_a_whole_log_match_signals_and_scores_one_by_one(spark):
     stored = SC.score_log(SG.without_notes(clean), prof)
     assert "notes" not in stored.columns and len(want) == 40
     assert SC.scored_alerts(stored).orderBy("alert_id").collect() == want
+
+
+def test_scores_leave_behind_what_only_signals_need(spark):
+    rows = [log_row(analyst="A1", alert=f"X{i}", closure=T0 + timedelta(hours=5 * i)) for i in range(4)]
+    clean = C.clean_log(log_frame(spark, rows))
+    prof = _profiles(spark, [("A1", datetime(2026, 1, 1), 180.0, 60.0, 0.05, 0.02, 6.0, 1.0, 0.0, 1.0)])
+    scores = SC.score_table(SC.signal_table(clean, prof), prof)
+    assert not {"notes", "seq", "ingested_at"} & set(scores.columns)
+    got = scores.orderBy("closure_ts").collect()
+    assert [r.afi_lag1 for r in got] == [50.0, *(r.afi_score for r in got[:3])]
+    assert [r.afi_lag2 for r in got] == [50.0, 50.0, *(r.afi_score for r in got[:2])]
