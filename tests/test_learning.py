@@ -1,12 +1,15 @@
 """Split and fold laws, class weights and the forest on a made-up separable feature set."""
 
 import random
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from triagewatch import schema as S
 from triagewatch.operators import learning as L
+from triagewatch.plans.learning import with_risk
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +63,30 @@ def test_single_class_gives_constant_probability(feats):
     only = feats.where(F.col("label") == 0)
     pred = L.predict(L.fit_forest(only), only)
     assert {r.risk_prob for r in pred.select("risk_prob").distinct().collect()} == {0.0}
+
+
+def test_large_tables_are_evaluated_one_fit_at_a_time(feats, monkeypatch):
+    lock, overlaps = threading.Lock(), []
+
+    def fit(train):
+        overlaps.append(not lock.acquire(blocking=False))
+        time.sleep(0.2)
+        if lock.locked():
+            lock.release()
+        return 1.0
+
+    monkeypatch.setattr(L, "fit_forest", fit)
+    monkeypatch.setattr(L, "ROWS_OF_PARALLEL_FITS", 100, raising=False)
+    got = {(r.evaluation, r.metric): r.value for r in L.evaluate(feats).collect()}
+    assert overlaps == [False] * 6
+    assert got["split", "recall"] == got["cv", "recall"] == 1.0
+
+
+def test_rows_get_their_risk_without_being_moved(feats):
+    scores = feats.withColumns({"afi_score": F.col("label") * 90.0, "afi_lag1": F.col("afi_lag_1"), "afi_lag2": F.col("afi_lag_2"),
+                                "enrichment_depth": F.lit(None).cast("double")}).drop("label")
+    rated = with_risk(scores, 0.75)
+    plan = rated._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert rated.columns == [*scores.columns, "label", "risk_prob", "risk_pred"]
+    assert rated.where("enrichment_depth is null and risk_prob = 0.75 and risk_pred = 1").count() == scores.count()
