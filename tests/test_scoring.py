@@ -88,3 +88,14 @@ def test_scores_leave_behind_what_only_signals_need(spark):
     got = scores.orderBy("closure_ts").collect()
     assert [r.afi_lag1 for r in got] == [50.0, *(r.afi_score for r in got[:3])]
     assert [r.afi_lag2 for r in got] == [50.0, 50.0, *(r.afi_score for r in got[:2])]
+
+
+def test_entropy_of_switches_is_computed_in_generated_code(spark):
+    switches = [1, 4, None, 2, 9, 7]
+    rows = [log_row(alert=f"X{i}", closure=T0 + timedelta(minutes=i), switches=s) for i, s in enumerate(switches)]
+    rows.append(log_row(alert="X9", closure=T0 + timedelta(hours=5), switches=0))
+    x = SC.signal_sums(C.clean_log(log_frame(spark, rows)))
+    assert "lambdafunction" not in x._jdf.queryExecution().optimizedPlan().toString()
+    got = [r.contextual_entropy for r in x.orderBy("closure_ts").collect()]
+    # weights 1; 1 4; 1 4 1; 1 4 1 2; then the first five, 1 4 1 2 9; and no switches at all
+    assert got == [0.0, 0.72, 1.25, 1.75, 1.82, 1.82, 0.5]

@@ -11,6 +11,8 @@ from triagewatch.functions.stats import round_half_up
 from triagewatch.operators import frames
 
 BLANK_REGEX = r"(?U)^\s*$"
+#: Rows of a peer frame whose switch weights make its entropy.
+FIRST_ROWS = 5
 
 
 def duration_micros() -> Column:
@@ -131,17 +133,18 @@ def contextual_entropy(clean: DataFrame, blocks: DataFrame, window_minutes: floa
     splits the windows of a busy analyst, a pass with several blocks for a window finds the first five rows.
     """
     if isinstance(block_minutes, DataFrame) and frames.splits_windows(block_minutes):
-        first = frames.first_k_in_peer_window(clean, switch_weight(), k=5, window_minutes=window_minutes,
+        first = frames.first_k_in_peer_window(clean, switch_weight(), k=FIRST_ROWS, window_minutes=window_minutes,
                                               blocks_per_window=block_minutes)
         x = blocks.join(first, on=["analyst_id", "alert_id", "triage_ts"], how="left")
     else:
-        x = frames.first_weights(blocks, switch_weight(), k=5, window_minutes=window_minutes)
-    total = F.aggregate("first_w", F.lit(0.0), lambda acc, w: acc + w)
-    ent = F.aggregate(
-        "first_w", F.lit(0.0), lambda acc, w: acc - (w / total) * F.log2(w / total)
-    )
+        x = frames.first_weights(blocks, switch_weight(), k=FIRST_ROWS, window_minutes=window_minutes)
+    x = x.withColumn("_total", sum((F.coalesce(F.get("first_w", F.lit(i)), F.lit(0.0)) for i in range(1, FIRST_ROWS)),
+                                   F.get("first_w", F.lit(0))))
+    # place by place: a function over the list would run outside generated code, and sum up the list again for each item
+    shares = [F.get("first_w", F.lit(i)) / F.col("_total") for i in range(FIRST_ROWS)]
+    ent = sum((-F.coalesce(p * F.log2(p), F.lit(0.0)) for p in shares[1:]), -(shares[0] * F.log2(shares[0])))
     entropy = F.when(F.coalesce(F.col("_sw_sum"), F.lit(0)) <= 0, F.lit(0.5)).otherwise(round_half_up(ent, 2) + F.lit(0.0))
-    return x.withColumn("contextual_entropy", entropy).drop("first_w")
+    return x.withColumn("contextual_entropy", entropy).drop("first_w", "_total")
 
 
 def mitre_workload(tactic: Column) -> Column:
