@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from triagewatch.operators import cleaning as C
 from triagewatch.operators import validation as V
 from tests.fixtures import T0, log_frame, log_row
@@ -61,3 +63,14 @@ def test_offsets_are_read_as_utc(spark):
     rows = [log_row(alert="Z", closure_text="2026-06-20T12:30:00+02:30", triage_text="2026-06-20T09:59:00Z")]
     r = C.clean_log(log_frame(spark, rows)).collect()[0]
     assert r.closure_ts.strftime("%H:%M") == "10:00"
+
+
+def test_valid_times_are_matched_once_and_read_whatever_their_form(spark):
+    texts = ["2026-06-20T10:00:00Z", "2026-06-20T10:00:00.250Z", "2026-06-20T12:00:00+02:00", "2026-02-30T10:00:00Z",
+             "2026-06-20", "2026-06-20 10:00:00"]
+    rows = [log_row(alert=f"X{i}", closure_text=text) for i, text in enumerate(texts)]
+    valid = C.valid_rows(log_frame(spark, rows))
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
+    got = {r.alert_id: r.micros for r in valid.select("alert_id", F.unix_micros("closure_ts").alias("micros")).collect()}
+    start = int(T0.timestamp()) * 1_000_000
+    assert got == {"X0": start, "X1": start + 250_000, "X2": start}

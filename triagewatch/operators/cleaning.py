@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagewatch.functions.timefmt import parse_instant, parse_instant_sql
+from triagewatch.functions.timefmt import parse_instant_sql
 from triagewatch.operators.validation import is_valid
 
 CLEAN_COLUMNS = [
@@ -42,8 +42,9 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     """Rows passing every validation rule, with both instants parsed."""
     return raw.where(is_valid(raw)).select(
         "*",
-        parse_instant(F.col("triage_timestamp")).alias("triage_ts"),
-        parse_instant(F.col("closure_timestamp")).alias("closure_ts"),
+        # the rules have looked at the form of both texts, which costs more than reading them
+        F.col("triage_timestamp").try_cast("timestamp").alias("triage_ts"),
+        F.col("closure_timestamp").try_cast("timestamp").alias("closure_ts"),
     )
 
 
