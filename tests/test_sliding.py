@@ -24,6 +24,24 @@ def test_each_window_is_made_once_without_expanding_rows_into_an_aggregation(spa
     assert "Aggregate" not in plan[:plan.index("Generate")]
 
 
+def test_totals_follow_the_minutes_that_enter_and_leave_a_window(spark):
+    minutes = [0, 0, 3, 59, 60, 62, 118, 119, 120, 300]
+    rows = [log_row(analyst=a, alert=f"{a}{i}", closure=T0 + timedelta(minutes=m), enrichment=i % 4, triage_seconds=30 + 7 * i)
+            for a in ("A1", "A2") for i, m in enumerate(minutes)]
+    totals = sliding.minute_totals(C.clean_log(log_frame(spark, rows))).localCheckpoint()
+    windows = sliding.windows_from_minutes(totals)
+    want = set()
+    for start in {m - back for m in minutes for back in range(60)}:
+        inside = [i for i, m in enumerate(minutes) if start <= m < start + 60]
+        want |= {(a, start, len(inside), sum(30 + 7 * i for i in inside) / len(inside), sum(i % 4 for i in inside) / len(inside))
+                 for a in ("A1", "A2")}
+    start = F.round((F.unix_micros("window_start") - F.lit(int(T0.timestamp() * 1e6))) / 6e7).cast("int")
+    got = [tuple(r) for r in windows.select("analyst_id", start, "closures", F.round("mean_triage_seconds", 9), "mean_enrichment").collect()]
+    assert len(got) == len(want) and set(got) == {(a, s, n, round(t, 9), e) for a, s, n, t, e in want}
+    # a window's minutes are never held as a list
+    assert "collect_list" not in windows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_columns_are_finished_after_rows_have_moved(spark, tmp_path):
     clean = C.clean_log(log_frame(spark, [log_row(analyst="A1", alert=f"X{i}") for i in range(3)]))
     seen = []
