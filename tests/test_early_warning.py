@@ -31,6 +31,14 @@ def test_outcome_equals_a_plain_search_ahead(spark):
     assert got == want and 0 < sum(want.values()) < len(want)
 
 
+def test_rows_keep_their_scores_while_outcomes_are_found(spark):
+    log = made_up_scores(spark, [(f"X{i}", "A", T0, T0 + timedelta(minutes=i), 60.0 + i) for i in range(20)])
+    ahead = EW.fatigue_ahead(log)
+    assert ahead.columns == [*log.columns, "outcome"]
+    assert sorted(r[:5] for r in ahead.collect()) == sorted(tuple(r) for r in log.where("afi_score <= 70").collect())
+    assert "Join" not in ahead._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_split_leaves_no_outcome_that_the_shift_decides(spark):
     log = made_up_scores(spark, [(f"X{i}", "A", T0, T0 + timedelta(minutes=30 * i), 10.0) for i in range(60)])
     past, shift = EW.split_by_time(EW.fatigue_ahead(log), log)

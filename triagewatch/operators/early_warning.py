@@ -20,14 +20,15 @@ def fatigue_ahead(scores: DataFrame, window_minutes: float = S.WINDOW_MINUTES, b
 
     With time turned around, what lies ahead is the peer frame of a row. A frame holds rows of equal time but
     none a whole window away, and here it is the other way round, so fatigued rows count a microsecond earlier.
+    Rows keep their scores on the way, so that they needn't be joined with their outcome.
     """
     fatigued = F.col("afi_score") > S.FATIGUE_LABEL_CUT
-    turned = scores.select(*S.ROW_KEY, fatigued.alias("_fatigued"), F.timestamp_micros(
-        fatigued.cast("long") - F.unix_micros("closure_ts")).alias("closure_ts"))
+    turned = scores.withColumns({"_fatigued": fatigued, "_closed": F.col("closure_ts"), "closure_ts": F.timestamp_micros(
+        fatigued.cast("long") - F.unix_micros("closure_ts"))})
     ahead = frames.rolling_sums(turned, peer={"_ahead": F.col("_fatigued").cast("long")},
                                 window_minutes=window_minutes, block_minutes=block_minutes)
-    outcome = ahead.where("not _fatigued").select(*S.ROW_KEY, (F.col("_ahead") > 0).cast("int").alias("outcome"))
-    return scores.join(outcome, S.ROW_KEY)
+    rows = ahead.where("not _fatigued").withColumns({"closure_ts": F.col("_closed"), "outcome": (F.col("_ahead") > 0).cast("int")})
+    return rows.select(*scores.columns, "outcome")
 
 
 def split_by_time(rows: DataFrame, log: DataFrame, window_minutes: float = S.WINDOW_MINUTES) -> tuple[DataFrame, DataFrame]:
